@@ -31,3 +31,13 @@ def parquet_checkpoint_reshape_job(spark: SparkSession, tables: str, directory:
     events = load_table(spark, tables, ACTIVATIONS)
     saved = checkpoint_table(events, directory or scratch_path(spark, "activations-checkpoint"))
     return saved.coalesce(1)
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views) --------------------
+
+FIRST_ACTIVATION_SQL = """
+SELECT device_id, activation_id, user_id, activated_at FROM activations
+QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY activated_at, activation_id) = 1
+"""
+
+ACTIVATIONS_SQL = "SELECT * FROM activations"

@@ -64,3 +64,29 @@ def small_file_candidates(
         F.coalesce(F.sum(F.when(small, F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("small_bytes"),
     )
     return per_dir.where(F.col("small_files") >= min_files)
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views) --------------------
+
+DIRECTORY_SIZE_ROLLUP_SQL = """
+SELECT CASE WHEN i = 1 THEN '/' ELSE array_to_string(parts[1:i], '/') END AS dir,
+       count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM (SELECT string_split(path, '/') AS parts, size_bytes FROM file_catalog) f,
+     range(1, len(parts)) r(i)
+GROUP BY 1
+"""
+
+SMALL_FILE_CANDIDATES_SQL = """
+WITH data_files AS (
+  SELECT CASE WHEN regexp_extract(path, '^(.*)/[^/]*$', 1) = '' THEN '/'
+              ELSE regexp_extract(path, '^(.*)/[^/]*$', 1) END AS dir, size_bytes
+  FROM file_catalog
+  WHERE NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+    AND NOT contains(path, '/_temporary/')
+)
+SELECT dir, count(*) AS files, count(*) FILTER (WHERE size_bytes < 16777216) AS small_files,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE size_bytes < 16777216), 0) AS BIGINT) AS small_bytes
+FROM data_files GROUP BY dir
+HAVING count(*) FILTER (WHERE size_bytes < 16777216) >= 2
+"""

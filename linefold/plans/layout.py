@@ -117,3 +117,13 @@ def incremental_word_count_merge(
     if result is None:
         return spark.createDataFrame([], "word string, cnt bigint")
     return result
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views) --------------------
+
+TEXT_LINES_SQL = "SELECT * FROM text_lines"
+
+FIRST_DELIVERIES_SQL = """
+SELECT * FROM text_lines
+QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY arrived_at, line_id) = 1
+"""

@@ -18,3 +18,8 @@ def list_last_element_job(spark: SparkSession, tables: str, strict: bool = False
     """
     lists = load_table(spark, tables, INT_LISTS).select("list_id", "items")
     return lists.select("list_id", last_element("items", strict).alias("last"))
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views) --------------------
+
+LAST_ELEMENT_SQL = "SELECT list_id, CASE WHEN len(items) = 0 THEN NULL ELSE items[-1] END AS last FROM int_lists"

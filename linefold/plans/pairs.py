@@ -257,3 +257,72 @@ def secondary_sort_write(
     pairs = valid_pairs(spark, tables)
     write_sharded(pairs, "k", "v", n, dest, order=["k", "v"], mode="errorifexists")
     return _pairs_back(spark, dest)
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views) --------------------
+# Validity pattern and field extraction for a key/value line (RE2 syntax).
+_PAIR_RE = r"^([+-]?[0-9]+)[ \t\n\x0B\f\r]+([+-]?[0-9]+)([ \t\n\x0B\f\r]|$)"
+# Every pair_lines row with valid, k, v (k, v NULL when invalid).
+MARKED_PAIRS_SQL = f"""
+SELECT line_id, file_path, valid, CASE WHEN valid THEN k END AS k, CASE WHEN valid THEN v END AS v
+FROM (
+  SELECT line_id, file_path, k, v,
+         coalesce(regexp_matches(line, '{_PAIR_RE}') AND k IS NOT NULL AND v IS NOT NULL, false) AS valid
+  FROM (SELECT *, TRY_CAST(regexp_extract(line, '{_PAIR_RE}', 1) AS BIGINT) AS k,
+                  TRY_CAST(regexp_extract(line, '{_PAIR_RE}', 2) AS BIGINT) AS v
+        FROM pair_lines)
+)
+"""
+VALID_PAIRS_SQL = f"SELECT line_id, k, v FROM ({MARKED_PAIRS_SQL}) WHERE valid"
+
+PARSE_PAIRS_LENIENT_SQL = f"SELECT line_id, valid, k, v FROM ({MARKED_PAIRS_SQL})"
+
+PAIR_BAD_LINE_REPORT_SQL = f"""
+SELECT file_path, count(*) AS lines, count(*) FILTER (WHERE NOT valid) AS invalid
+FROM ({MARKED_PAIRS_SQL}) GROUP BY file_path
+"""
+
+SUM_BY_KEY_SQL = f"""
+SELECT k, CAST(sum(CAST(v AS HUGEINT)) AS DECIMAL(38,0)) AS total, count(*) AS rows
+FROM ({VALID_PAIRS_SQL}) GROUP BY k
+"""
+
+MIN_BY_KEY_SQL = f"SELECT k, min(v) AS v FROM ({VALID_PAIRS_SQL}) GROUP BY k"
+
+GROUP_VALUES_SQL = f"SELECT k, list(v ORDER BY v) AS vs FROM ({VALID_PAIRS_SQL}) GROUP BY k"
+
+AGGREGATION_STATS_SQL = f"SELECT count(*) AS records, count(DISTINCT k) AS groups FROM ({VALID_PAIRS_SQL})"
+
+COUNT_BY_BUCKET_SQL = f"SELECT v % 3 AS bucket, count(*) AS cnt FROM ({VALID_PAIRS_SQL}) GROUP BY 1"
+
+FLAG_VALUES_ABOVE_SQL = f"SELECT line_id, k, v > 4 AS flag FROM ({VALID_PAIRS_SQL})"
+
+PAIR_KEY_STATS_SQL = f"""
+SELECT k, count(*) AS rows, count(DISTINCT v) AS distinct_v, min(v) AS min_v, max(v) AS max_v,
+       CAST(sum(CAST(v AS HUGEINT)) AS DECIMAL(38,0)) AS total
+FROM ({VALID_PAIRS_SQL}) GROUP BY k
+"""
+
+PAIR_REPEAT_COUNTS_SQL = f"SELECT k, v, count(*) AS cnt FROM ({VALID_PAIRS_SQL}) GROUP BY k, v"
+
+PAIR_KEY_SKEW_REPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, k) AS INTEGER) AS rank, k, rows,
+       rows / sum(rows) OVER () AS share
+FROM (SELECT k, count(*) AS rows FROM ({VALID_PAIRS_SQL}) GROUP BY k)
+QUALIFY rank <= 20
+"""
+
+ROWS_PER_KEY_SQL = f"SELECT k, count(*) AS rows FROM ({VALID_PAIRS_SQL}) GROUP BY k"
+
+VALID_LINE_COUNT_SQL = f"SELECT count(*) AS rows FROM ({VALID_PAIRS_SQL})"
+
+BUCKET_FLAGS_SQL = f"SELECT bucket, cnt > 4 AS over_threshold FROM ({COUNT_BY_BUCKET_SQL})"
+
+VALID_KV_SQL = f"SELECT k, v FROM ({VALID_PAIRS_SQL})"
+
+DISTINCT_KV_SQL = f"SELECT DISTINCT k, v FROM ({VALID_PAIRS_SQL})"
+
+FIRST_PER_KEY_SQL = f"""
+SELECT k, v, line_id FROM ({VALID_PAIRS_SQL})
+QUALIFY row_number() OVER (PARTITION BY k ORDER BY v, line_id) = 1
+"""

@@ -276,3 +276,111 @@ def cache_shared_result(spark: SparkSession, tables: str) -> DataFrame:
         tokens = kept.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint")).first()[0]
         words = kept.count()
     return spark.createDataFrame([(int(tokens), int(words))], "tokens bigint, words bigint")
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views) --------------------
+# Whitespace tokens of ``line``: runs of characters other than space, tab, LF, CR, FF.
+_WS_TOKENS_SQL = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
+# Single-space tokens of ``line``: trailing spaces removed, then split at each space.
+_SPACE_TOKENS_SQL = (
+    "CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN []::VARCHAR[] "
+    "ELSE string_split(rtrim(line, ' '), ' ') END"
+)
+
+ROW_COUNT_SQL = "SELECT count(*) AS rows FROM text_lines"
+
+TOKENS_WHITESPACE_SQL = f"SELECT line_id, {_WS_TOKENS_SQL} AS tokens FROM text_lines"
+
+TOKENS_SPACE_SQL = f"SELECT line_id, {_SPACE_TOKENS_SQL} AS tokens FROM text_lines"
+
+TOKENS_NONEMPTY_SQL = "SELECT line_id, regexp_extract_all(line, '[^ ]+') AS tokens FROM text_lines"
+
+TOKEN_ROWS_SQL = f"""
+SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, tokens[pos] AS token
+FROM (SELECT line_id, {_WS_TOKENS_SQL} AS tokens FROM text_lines) t,
+     range(1, len(tokens) + 1) r(pos)
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest({_WS_TOKENS_SQL}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+WORD_COUNT_BY_FILE_SQL = f"""
+SELECT file_path, word, count(*) AS cnt
+FROM (SELECT file_path, unnest({_WS_TOKENS_SQL}) AS word FROM text_lines)
+GROUP BY file_path, word
+"""
+
+SPACE_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest({_SPACE_TOKENS_SQL}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+WORDCOUNT_REPORT_SQL = f"SELECT word, cnt, word || ': ' || cnt AS report_line FROM ({SPACE_WORD_COUNT_SQL})"
+
+WORDCOUNT_TUPLE_REPORT_SQL = f"SELECT word, cnt, '(' || word || ',' || cnt || ')' AS report_line FROM ({SPACE_WORD_COUNT_SQL})"
+
+WORD_BIGRAM_COUNT_SQL = f"""
+SELECT t[i] AS first, t[i + 1] AS second, count(*) AS cnt
+FROM (SELECT {_WS_TOKENS_SQL} AS t FROM text_lines) x, range(1, len(t)) r(i)
+GROUP BY first, second
+"""
+
+WORD_FILE_FREQUENCY_SQL = f"""
+SELECT word, count(DISTINCT file_path) AS files, count(*) AS cnt
+FROM (SELECT file_path, unnest({_WS_TOKENS_SQL}) AS word FROM text_lines)
+GROUP BY word
+"""
+
+TOKEN_LENGTH_HISTOGRAM_SQL = f"""
+SELECT CAST(length(word) AS INTEGER) AS length, count(*) AS cnt
+FROM (SELECT unnest({_WS_TOKENS_SQL}) AS word FROM text_lines)
+GROUP BY 1
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM ({WORD_COUNT_SQL})
+QUALIFY rank <= 100
+"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY cnt DESC, word) AS INTEGER) AS rank, word, cnt
+FROM ({WORD_COUNT_BY_FILE_SQL})
+QUALIFY rank <= 10
+"""
+
+FILE_TEXT_PROFILE_SQL = f"""
+WITH per_line AS (
+  SELECT file_path, {_WS_TOKENS_SQL} AS toks, octet_length(encode(line)) AS n_bytes FROM text_lines
+), words AS (
+  SELECT file_path, count(DISTINCT w) AS distinct_words
+  FROM (SELECT file_path, unnest(toks) AS w FROM per_line) GROUP BY file_path
+)
+SELECT p.file_path, count(*) AS lines, count(*) FILTER (WHERE len(toks) = 0) AS blank_lines,
+       CAST(sum(len(toks)) AS BIGINT) AS tokens, CAST(coalesce(any_value(w.distinct_words), 0) AS BIGINT) AS distinct_words,
+       CAST(sum(n_bytes) AS BIGINT) AS bytes
+FROM per_line p LEFT JOIN words w ON p.file_path = w.file_path
+GROUP BY p.file_path
+"""
+
+REPEATED_LINE_GROUPS_SQL = r"""
+SELECT line, count(DISTINCT file_path) AS files, count(*) AS rows
+FROM text_lines
+WHERE regexp_matches(line, '[^ \t\n\r\f]')
+GROUP BY line
+HAVING count(DISTINCT file_path) >= 2
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT file_path, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(written_at) > 3600000000) AS late_rows,
+       CAST(floor(max(epoch_us(arrived_at) - epoch_us(written_at)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM text_lines
+GROUP BY file_path
+"""
+
+CACHE_SHARED_RESULT_SQL = f"SELECT CAST(sum(cnt) AS BIGINT) AS tokens, count(*) AS words FROM ({WORD_COUNT_SQL})"

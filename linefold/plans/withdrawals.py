@@ -88,3 +88,25 @@ def parquet_glob_view_preview_job(spark: SparkSession, tables: str, n: int = 20)
     by_path = query_files(spark, glob)
     rows = query_view(by_path, VIEW_NAME, f"SELECT * FROM {VIEW_NAME}")
     return rows.limit(n)
+
+
+# --- reference SQL (DuckDB dialect, tables registered as views) --------------------
+
+LATEST_STATE_SQL = """
+SELECT withdraw_id, account_id, amount, currency, channel, upper(trim(status)) AS status,
+       requested_at, updated_at, remark
+FROM (SELECT DISTINCT * FROM withdraw_records)
+QUALIFY row_number() OVER (
+  PARTITION BY withdraw_id
+  ORDER BY updated_at DESC NULLS LAST, account_id, amount, currency, channel, status, requested_at, remark) = 1
+"""
+
+TOTALS_BY_ACCOUNT_SQL = f"""
+SELECT account_id, count(*) AS withdrawals, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+FROM ({LATEST_STATE_SQL}) WHERE status = 'SUCCESS' GROUP BY account_id
+"""
+
+STATUS_COUNTS_ORACLE_SQL = """
+SELECT status, count(*) AS rows, count(DISTINCT withdraw_id) AS withdrawals
+FROM withdraw_records GROUP BY status
+"""
