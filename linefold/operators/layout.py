@@ -98,3 +98,19 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
     files = list_files(spark, path)
     return spark.createDataFrame(files, "path string, length bigint")
+
+
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread ``df`` by ``key`` when it has fewer partitions than cores.
+
+    A small or unsplittable input (one file, one row group) is scanned by a
+    single task; CPU-heavy steps after it (tokenizing, JSON parsing) would
+    then run on one core. Only in that case are rows spread over
+    ``min_partitions`` (default: the cluster's parallelism) by a hash of
+    ``key``, which stays deterministic if a task is retried. A large input
+    already split into many tasks is returned unchanged, with no shuffle.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, key)

@@ -19,7 +19,7 @@ from linefold.functions.tokens import (
     tokens_space,
     tokens_whitespace,
 )
-from linefold.operators import aggregate, approx, ordering, reuse, text
+from linefold.operators import aggregate, approx, layout, ordering, reuse, text
 from linefold.sinks.text import read_key_values, write_sharded, write_sorted_key_values
 from linefold.workspace import load_table, scratch_path
 
@@ -27,8 +27,11 @@ TEXT_LINES = "text_lines"
 
 
 def _lines(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
+    """``text_lines`` (only ``cols``), spread over all cores when the scan is narrow."""
     df = load_table(spark, tables, TEXT_LINES)
-    return df.select(*cols) if cols else df
+    if cols:
+        df = df.select(*cols, *([] if "line_id" in cols else ["line_id"]))
+    return layout.spread(df, "line_id").select(*(cols or df.columns))
 
 
 # --- tokens -------------------------------------------------------------
@@ -64,7 +67,7 @@ def token_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def row_count(spark: SparkSession, tables: str) -> DataFrame:
     """One row: the number of text lines, every delivery counted."""
-    return aggregate.row_count(_lines(spark, tables, "line_id"), "rows")
+    return aggregate.row_count(load_table(spark, tables, TEXT_LINES).select("line_id"), "rows")
 
 
 # --- word counts ----------------------------------------------------------
