@@ -1,7 +1,7 @@
 """Approximate distinct counts, frequent items and quantiles.
 
 All three are partial aggregates: each task builds a small summary
-(HyperLogLog++ registers, per-word partial counts, a quantile summary) and
+(HyperLogLog++ registers, per-word partial counts, KLL quantile sketches) and
 only summaries cross the shuffle, so hot keys and huge inputs cost little.
 """
 
@@ -40,14 +40,17 @@ def quantiles_by_key(
     value: str,
     probs: Sequence[float] = (0.5, 0.9),
     names: Sequence[str] = ("p50", "p90"),
-    accuracy: int = 10_000,
+    k: int = 2000,
 ) -> DataFrame:
-    """Per key, approximate quantiles that are actual input values.
+    """Per key, approximate quantiles of a ``bigint`` column that are actual values.
 
-    ``percentile_approx`` keeps a mergeable summary per key and task; its
-    rank error is at most ``n / accuracy``.
+    Each task builds a KLL sketch per key (which retains real input items,
+    unlike a summary kept in doubles) and sketches merge across tasks. With
+    ``k`` = 2000 the normalized rank error is about 0.2% at 99% confidence;
+    keys with fewer than about ``k`` values are answered exactly. The
+    quantile for ``p`` is the smallest value whose rank reaches ``p * n``.
     """
-    q = F.percentile_approx(value, list(probs), accuracy).alias("_q")
-    return df.groupBy(key).agg(q).select(
-        key, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
+    sketch = F.kll_sketch_agg_bigint(F.col(value).cast("bigint"), F.lit(k)).alias("_s")
+    return df.groupBy(key).agg(sketch).select(
+        key, *[F.kll_sketch_get_quantile_bigint("_s", F.lit(float(p))).alias(name) for p, name in zip(probs, names)]
     )

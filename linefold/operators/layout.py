@@ -35,8 +35,15 @@ def repartition_table(df: DataFrame, n: int, *cols: str) -> DataFrame:
 
 
 def coalesce_table(df: DataFrame, n: int = 1) -> DataFrame:
-    """Merge partitions down to at most ``n`` without a shuffle."""
-    return df.coalesce(n)
+    """Merge partitions down to at most ``n`` without a shuffle.
+
+    An input that already has ``n`` or fewer partitions is returned as is:
+    Catalyst folds stacked coalesces into the outermost one, which could
+    otherwise raise the count.
+    """
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    return df if df.rdd.getNumPartitions() <= n else df.coalesce(n)
 
 
 def split_settings(hint: int = 0, cap: int = 0, floor: int = 0) -> dict[str, str]:
