@@ -60,3 +60,12 @@ def split_pairs(df: DataFrame, col: str = "line", keep: Sequence[str] = ()) -> S
     valid = marked.where("_p.valid").select(*keep, "_p.k", "_p.v")
     invalid = marked.where(~F.col("_p.valid")).drop("_p")
     return SplitPairs(valid, invalid)
+
+
+def key_by(df: DataFrame, key_expr, value_expr=None, key: str = "k", value: str = "v") -> DataFrame:
+    """Project each row to a key and a weight (1 unless ``value_expr`` is given)."""
+    k = F.col(key_expr) if isinstance(key_expr, str) else key_expr
+    v = F.lit(1).cast("bigint") if value_expr is None else (
+        F.col(value_expr) if isinstance(value_expr, str) else value_expr
+    )
+    return df.select(k.alias(key), v.alias(value))

@@ -143,35 +143,36 @@ def top_words_per_file(spark: SparkSession, tables: str, k: int = 10) -> DataFra
 def file_text_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per file: lines, blank lines, tokens, distinct words and UTF-8 bytes.
 
-    Line-level totals and the distinct-word count are two aggregations
-    keyed by file; they are joined on the (small) per-file results.
+    One pass over the text: each line emits one statistics row (token NULL)
+    and one row per distinct token. A (file, token) aggregation then
+    collapses repeats map-side, and a per-file aggregation adds up the
+    statistics and counts the distinct tokens. No join, one scan.
     """
     df = _lines(spark, tables, "file_path", "line")
-    per_line = df.select(
-        "file_path",
-        F.size(tokens_whitespace("line")).alias("n_tokens"),
-        F.octet_length("line").alias("n_bytes"),
+    toks = tokens_whitespace("line")
+    n_tokens = F.size(toks)
+    stats = F.struct(
+        F.lit(None).cast("string").alias("token"),
+        F.lit(1).cast("bigint").alias("lines"),
+        F.when(n_tokens == 0, 1).otherwise(0).cast("bigint").alias("blank_lines"),
+        n_tokens.cast("bigint").alias("tokens"),
+        F.octet_length("line").cast("bigint").alias("bytes"),
     )
-    totals = per_line.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("n_tokens") == 0, 1)).alias("blank_lines"),
-        F.sum("n_tokens").cast("bigint").alias("tokens"),
-        F.sum("n_bytes").cast("bigint").alias("bytes"),
+    words = F.transform(
+        F.array_distinct(toks),
+        lambda t: F.struct(
+            t.alias("token"), F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast("bigint").alias("blank_lines"),
+            F.lit(0).cast("bigint").alias("tokens"), F.lit(0).cast("bigint").alias("bytes"),
+        ),
     )
-    words = (
-        text.explode_tokens(df, "line", "whitespace", keep=["file_path"])
-        .distinct()
-        .groupBy("file_path")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    rows = df.select("file_path", F.inline(F.concat(F.array(stats), words)))
+    per_token = rows.groupBy("file_path", "token").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "blank_lines", "tokens", "bytes")]
     )
-    joined = totals.join(words, "file_path", "left")
-    return joined.select(
-        "file_path",
-        "lines",
-        "blank_lines",
-        "tokens",
-        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
-        "bytes",
+    return per_token.groupBy("file_path").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "blank_lines", "tokens")],
+        F.count("token").alias("distinct_words"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.operators.aggregate import last_by_order
+from linefold.operators.ordering import preview
 from linefold.sinks import snapshots
 from linefold.sources.parquet import query_files, query_view
 from linefold.workspace import load_table, scratch_path, table_path
@@ -87,7 +88,7 @@ def parquet_glob_view_preview_job(spark: SparkSession, tables: str, n: int = 20)
     glob = table_path(tables, "withdraw_record*")
     by_path = query_files(spark, glob)
     rows = query_view(by_path, VIEW_NAME, f"SELECT * FROM {VIEW_NAME}")
-    return rows.limit(n)
+    return preview(rows, n)
 
 
 # --- reference SQL (DuckDB dialect, tables registered as views) --------------------
