@@ -85,14 +85,17 @@ def compact_files(
 ) -> int:
     """Rewrite the dataset at ``src`` into about ``total / target_bytes`` files.
 
-    Rows are spread evenly (round robin) over that many tasks, one file
-    each. Returns the number of files aimed at.
+    Rows are spread evenly over that many tasks, one file each, by a hash
+    of each row's scan position (``monotonically_increasing_id``): as even
+    as round robin, but without the full sort Spark adds before a
+    round-robin shuffle, and deterministic because the input is a file
+    scan. Returns the number of files aimed at.
     """
     guard_destination(spark, dst, [src])
     total = sum(length for _, length in list_files(spark, src))
     n = max(1, math.ceil(total / target_bytes))
     df = spark.read.format(fmt).load(src)
-    df.repartition(n).write.mode(mode).format(fmt).save(dst)
+    df.repartition(n, F.monotonically_increasing_id()).write.mode(mode).format(fmt).save(dst)
     return n
 
 
