@@ -12,6 +12,8 @@ leave invalid lines out; the sorting jobs take ``on_error``:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from linefold.sinks.text import (
 from linefold.workspace import load_table, scratch_path
 
 PAIR_LINES = "pair_lines"
+log = logging.getLogger(__name__)
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
@@ -174,6 +177,7 @@ def bucket_flag_cache_checkpoint_job(
         second_rows = second.count()
     if first_rows != second_rows:
         raise RuntimeError(f"consumers disagree: {first_rows} vs {second_rows} buckets")
+    log.info("bucket flags: disk-persisted consumer %d rows, checkpointed consumer %d rows", first_rows, second_rows)
     return second.select("bucket", "over_threshold")
 
 
