@@ -181,8 +181,8 @@ def run_windowed_word_count(
     """Word counts per event-time window, dropping lines behind the watermark.
 
     The watermark trails the latest event time seen by ``watermark``; lines
-    older than that are dropped and the state of closed windows is evicted,
-    so state stays bounded. Changed (window, word) counts are appended to
+    older than the watermark of the previous micro-batch are dropped and the
+    state of closed windows is evicted, so state stays bounded. Changed (window, word) counts are appended to
     ``target`` every micro-batch.
     """
     timed = lines.withColumn("_t", wall_clock_instant(event_time)) if dict(lines.dtypes)[event_time] == "timestamp_ntz" \
