@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linefold.functions.pairs import pair_fields
-from linefold.operators.aggregate import EXACT_SUM_TYPE, first_by_order
+from linefold.operators.aggregate import EXACT_SUM_TYPE
 from linefold.operators.text import explode_tokens
 from linefold.streaming.batches import read_batches, write_batch
 
@@ -81,16 +81,6 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 # --- first deliveries -------------------------------------------------------------------
 
 
-def _first_deliveries_batch(
-    batch: DataFrame, batch_id: int, target: str, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> None:
-    carry = [c for c in columns if c not in keys and c not in order]
-    first = first_by_order(batch, list(keys), list(order), carry=carry).select(*columns)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.select(*columns).schema.fields)
-    seen = read_batches(batch.sparkSession, target, schema, before=batch_id).select(*keys)
-    write_batch(first.join(seen, list(keys), "left_anti"), target, batch_id)
-
-
 def run_first_deliveries(
     rows: DataFrame,
     target: str,
@@ -102,18 +92,34 @@ def run_first_deliveries(
 ) -> StreamingQuery:
     """Pass on only the first delivery of each key to ``target``.
 
-    Within a micro-batch the earliest row per key (by ``order``) is kept;
-    keys already written by earlier batches are dropped with an anti-join
-    against the target, so no watermark limits how late a repeat may come.
+    A streaming aggregation keeps, per key in the state store, the earliest
+    row by ``order`` and the first and last micro-batch time the key was
+    seen (``current_timestamp()`` is fixed per micro-batch and logged, so a
+    replayed batch sees the same value). Only keys first seen in the current
+    batch are written, so every key is written once, with its earliest
+    delivery even when repeats share a batch, and no watermark limits how
+    late a repeat may come. Each batch costs work in proportion to its own
+    rows, not to the history.
     """
     columns = rows.columns
-    writer = rows.writeStream.foreachBatch(
-        lambda df, batch_id: _first_deliveries_batch(df, batch_id, target, keys, order, columns)
+    carry = [c for c in columns if c not in keys and c not in order]
+    stamped = rows.withColumn("_seen", F.current_timestamp())
+    state = stamped.groupBy(*keys).agg(
+        F.min(F.struct(*order, *carry)).alias("_first"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
+    new_keys = state.where(F.col("_first_seen") == F.col("_last_seen")).select(
+        *keys, *[F.col(f"_first.{c}").alias(c) for c in (*order, *carry)]
+    ).select(*columns)
+    writer = new_keys.writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: write_batch(df, target, batch_id)
     )
     return _start(writer, checkpoint, processing_time, wait)
 
 
 def read_first_deliveries(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The first-delivery table written so far."""
     return read_batches(spark, target, schema).drop("batch_id")
 
 
