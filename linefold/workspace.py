@@ -71,6 +71,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(path, length) of every file below ``path``, hidden names included.
 
+    Local files are reported as plain absolute paths, others as full URIs.
+
     A checksumming file system (the local one) hides its ``.crc`` side
     files; the listing goes to the raw file system below it so that every
     stored file is reported.
@@ -84,7 +86,9 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     it = fs.listFiles(jpath, True)
     while it.hasNext():
         status = it.next()
-        out.append((str(status.getPath().toString()), int(status.getLen())))
+        uri = status.getPath().toUri()
+        name = str(uri.getPath()) if str(uri.getScheme()) == "file" else str(status.getPath().toString())
+        out.append((name, int(status.getLen())))
     return out
 
 

@@ -9,6 +9,7 @@ from linefold.functions import format_pair, last_element, pair_fields, tokens_no
 
 VT, NBSP, BOM = "\x0b", " ", "﻿"
 
+# Lines made up for the test: odd whitespace, a byte-order mark, CR endings, emoji.
 TOKEN_CASES = [
     # line, whitespace tokens, space tokens, non-empty tokens
     (" a  b ", ["a", "b"], ["", "a", "", "b"], ["a", "b"]),
@@ -40,6 +41,7 @@ def test_null_line_gives_null_tokens(spark):
     assert row.w is None
 
 
+# Key/value lines made up for the test, many deliberately malformed.
 PAIR_CASES = [
     ("3    1", (3, 1)),
     ("3\t1", (3, 1)),

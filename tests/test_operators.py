@@ -99,6 +99,7 @@ def test_top_k_and_per_group(spark):
 
 
 def test_parse_pairs_modes(spark):
+    # made-up lines; the second is malformed on purpose
     df = spark.createDataFrame([(1, "3 1"), (2, " 3 1"), (3, "5\t-2")], "id bigint, line string")
     with pytest.raises(Exception, match="invalid key/value line"):
         parse_pairs(df, "line", keep=["id"], on_error="fail").collect()

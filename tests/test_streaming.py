@@ -30,6 +30,7 @@ def row(i, path, no, line, written_min, arrived_min):
     return (i, path, no, line, T0 + timedelta(minutes=written_min), T0 + timedelta(minutes=arrived_min))
 
 
+# Arrival batches made up for the test.
 BATCHES = [
     [row(1, "f1", 1, "a b", 0, 1), row(2, "f1", 2, "b  c\t", 0, 2), row(3, "f2", 1, "", 0, 3)],
     # a re-delivery of f1:1 inside the batch and an early duplicate with a later line_id
