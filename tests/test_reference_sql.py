@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linefold.plans import activations, files, layout, lists, pairs, text, withdrawals
+from linefold.plans import activations, documents, files, layout, lists, pairs, text, withdrawals
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -55,6 +55,10 @@ CASES = [
     ("list_last_element_job", lists.list_last_element_job, lists.LAST_ELEMENT_SQL),
     ("directory_size_rollup", files.directory_size_rollup, files.DIRECTORY_SIZE_ROLLUP_SQL),
     ("small_file_candidates", files.small_file_candidates, files.SMALL_FILE_CANDIDATES_SQL),
+    ("document_word_count", documents.document_word_count, documents.DOCUMENT_WORD_COUNT_SQL),
+    ("document_word_count_by_language", documents.document_word_count_by_language,
+     documents.DOCUMENT_WORD_COUNT_BY_LANGUAGE_SQL),
+    ("document_word_count_space", documents.document_word_count_space, documents.DOCUMENT_WORD_COUNT_SPACE_SQL),
 ]
 
 
