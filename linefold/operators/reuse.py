@@ -66,6 +66,8 @@ def checkpoint_table(df: DataFrame, directory: str | None = None) -> DataFrame:
     and the checkpoint job compute it once, and released right after.
     """
     spark = df.sparkSession
+    if directory is not None and not directory.strip():
+        raise ValueError("checkpoint directory must not be empty")
     if directory:
         spark.sparkContext.setCheckpointDir(directory)
     elif spark.sparkContext.getCheckpointDir() is None:

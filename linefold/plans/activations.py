@@ -29,7 +29,8 @@ def parquet_checkpoint_reshape_job(spark: SparkSession, tables: str, directory:
     merges the checkpointed partitions without a shuffle.
     """
     events = load_table(spark, tables, ACTIVATIONS)
-    saved = checkpoint_table(events, directory or scratch_path(spark, "activations-checkpoint"))
+    target = directory if directory is not None else scratch_path(spark, "activations-checkpoint")
+    saved = checkpoint_table(events, target)
     return saved.coalesce(1)
 
 

@@ -155,7 +155,7 @@ def checkpoint_result(spark: SparkSession, tables: str, directory: str | None =
     Returns the checkpointed table, which no longer depends on the input.
     """
     per_key = valid_pairs(spark, tables).groupBy("k").agg(F.count(F.lit(1)).alias("rows"))
-    return reuse.checkpoint_table(per_key, directory or scratch_path(spark, "checkpoint"))
+    return reuse.checkpoint_table(per_key, directory if directory is not None else scratch_path(spark, "checkpoint"))
 
 
 def bucket_flag_cache_checkpoint_job(
@@ -173,7 +173,9 @@ def bucket_flag_cache_checkpoint_job(
         flagged = aggregate.flag_above(kept, "cnt", threshold, name="over_threshold")
         with reuse.persisted(flagged, "disk_only") as on_disk:
             first_rows = on_disk.count()
-        second = reuse.checkpoint_table(flagged, directory or scratch_path(spark, "bucket-flags"))
+        second = reuse.checkpoint_table(
+            flagged, directory if directory is not None else scratch_path(spark, "bucket-flags")
+        )
         second_rows = second.count()
     if first_rows != second_rows:
         raise RuntimeError(f"consumers disagree: {first_rows} vs {second_rows} buckets")

@@ -138,3 +138,8 @@ def test_persisted_releases_and_checkpoint_writes_to_directory(spark):
     written = [os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs]
     assert written
     assert "Exchange" not in saved._jdf.queryExecution().executedPlan().toString()
+
+
+def test_checkpoint_refuses_an_empty_directory(spark):
+    with pytest.raises(ValueError, match="empty"):
+        reuse.checkpoint_table(spark.range(3), "")
