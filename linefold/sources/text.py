@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
