@@ -200,8 +200,11 @@ def pair_sort_by_key_job(
     read back from the files.
     """
     dest = dest or scratch_path(spark, "pairs-by-key")
-    pairs = _checked_pairs(spark, tables, on_error, quarantine)
-    write_sorted_key_values(pairs, "k", "v", dest, order=["k"], mode="overwrite")
+    pairs = _checked_pairs(spark, tables, on_error, quarantine, keep=("line_id",))
+    # Order within a key is open: a hash of line_id breaks ties, so the range
+    # partitioner can split a hot key over several tasks instead of one.
+    tied = pairs.withColumn("_tie", F.xxhash64("line_id"))
+    write_sorted_key_values(tied, "k", "v", dest, order=["k", "_tie"], mode="overwrite")
     return _pairs_back(spark, dest)
 
 
