@@ -92,13 +92,21 @@ def compact_files(
     scan. Returns the number of files aimed at.
     """
     guard_destination(spark, dst, [src])
-    total = sum(length for _, length in list_files(spark, src))
-    n = max(1, math.ceil(total / target_bytes))
     df = spark.read.format(fmt).load(src)
+    n = max(1, math.ceil(stored_bytes(df) / target_bytes))
     df.repartition(n, F.monotonically_increasing_id()).write.mode(mode).format(fmt).save(dst)
     return n
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """Bytes of the data files behind a file-source DataFrame.
+
+    Taken from the size statistics of Spark's own file index (built when
+    the source was listed), so no second listing is needed.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """Every file below ``path``, at any depth, with its ``length`` in bytes.
 
@@ -111,16 +119,18 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread ``df`` by ``key`` when it has fewer partitions than cores.
-
-    A small or unsplittable input (one file, one row group) is scanned by a
-    single task; CPU-heavy steps after it (tokenizing, JSON parsing) would
-    then run on one core. Only in that case are rows spread over
-    ``min_partitions`` (default: the cluster's parallelism) by a hash of
-    ``key``, which stays deterministic if a task is retried. A large input
-    already split into many tasks is returned unchanged, with no shuffle.
+    """Hash-spread ``df`` by ``key`` when its scan would leave most cores idle.
+
+    A small or unsplittable input (one file, one row group, one compressed
+    text file) is scanned by very few tasks; CPU-heavy steps after it
+    (tokenizing, JSON parsing) would then run on a few cores. Only when the
+    input has at most a quarter of ``min_partitions`` (default: the
+    cluster's parallelism) partitions are rows spread over
+    ``min_partitions`` by a hash of ``key``, which stays deterministic if a
+    task is retried. An input already split into many tasks is returned
+    unchanged, with no shuffle.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    if df.rdd.getNumPartitions() * 4 > wanted:
         return df
     return df.repartition(wanted, key)

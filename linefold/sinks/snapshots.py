@@ -29,14 +29,14 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
 
 
-def latest_version(spark: SparkSession, root: str, part: str = "data") -> int | None:
-    """Number of the newest complete snapshot below ``root``, if any."""
-    versions = sorted(
-        (int(m.group(1)) for m in (_VERSION.match(n) for n in _children(spark, root)) if m),
-        reverse=True,
-    )
-    for v in versions:
-        if _complete(spark, f"{root}/v={v:06d}/{part}"):
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(m.group(1)) for m in (_VERSION.match(n) for n in _children(spark, root)) if m)
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest snapshot whose ``data`` part finished, if any."""
+    for v in reversed(_versions(spark, root)):
+        if _complete(spark, snapshot_path(root, v, "data")):
             return v
     return None
 
@@ -46,15 +46,23 @@ def snapshot_path(root: str, version: int, part: str = "data") -> str:
 
 
 def read_latest(spark: SparkSession, root: str, part: str = "data") -> DataFrame | None:
-    """The newest complete snapshot of ``part``, or None for a new table."""
-    v = latest_version(spark, root, part)
+    """``part`` of the newest complete snapshot, or None for a new table.
+
+    All parts are read from the same snapshot, the newest one whose
+    ``data`` part finished, so they always agree with each other.
+    """
+    v = latest_version(spark, root)
     return None if v is None else spark.read.parquet(snapshot_path(root, v, part))
 
 
 def write_next(root: str, parts: dict[str, DataFrame], spark: SparkSession) -> int:
-    """Write ``parts`` as the next snapshot; the ``data`` part is written last."""
-    current = latest_version(spark, root) or 0
-    version = current + 1
+    """Write ``parts`` as a new snapshot; the ``data`` part is written last.
+
+    The new number follows every existing snapshot folder, complete or
+    not, so a snapshot left half-written by a failure is never reused.
+    """
+    existing = _versions(spark, root)
+    version = (existing[-1] if existing else 0) + 1
     ordered = [p for p in parts if p != "data"] + (["data"] if "data" in parts else [])
     for part in ordered:
         parts[part].write.mode("errorifexists").parquet(snapshot_path(root, version, part))

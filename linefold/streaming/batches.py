@@ -51,16 +51,24 @@ def complete_batches(spark: SparkSession, target: str) -> dict[int, str]:
     return out
 
 
+def _has_complete_attempt(spark: SparkSession, batch_dir: str) -> bool:
+    return any(
+        _ATTEMPT.match(a) and _complete(spark, f"{batch_dir}/{a}") for a in _dirs(spark, batch_dir)
+    )
+
+
 def write_batch(df: DataFrame, target: str, batch_id: int) -> bool:
     """Write one micro-batch's output unless a complete attempt exists.
 
-    The rows carry ``batch_id`` so readers can order updates. Returns
-    whether anything was written.
+    Only this batch's folder is inspected, so the check does not grow with
+    the stream's history. The rows carry ``batch_id`` so readers can order
+    updates. Returns whether anything was written.
     """
     spark = df.sparkSession
-    if batch_id in complete_batches(spark, target):
+    batch_dir = f"{target}/batch={batch_id:09d}"
+    if _has_complete_attempt(spark, batch_dir):
         return False
-    path = f"{target}/batch={batch_id:09d}/attempt={uuid.uuid4().hex}"
+    path = f"{batch_dir}/attempt={uuid.uuid4().hex}"
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
     return True
 

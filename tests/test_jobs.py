@@ -48,3 +48,18 @@ def test_word_count_merge_ignores_a_repeated_batch(spark):
     from linefold.operators.text import word_count
 
     assert before == rows_of(word_count(lines, "line"))
+
+
+def test_half_written_snapshot_is_skipped(spark):
+    target = fresh()
+    lines = load_table(spark, scale_dir("sf0.001"), "text_lines").select("line", "arrived_at")
+    assert layout.merge_word_counts(spark, lines, "all", target)
+    good = rows_of(snapshots.read_latest(spark, target))
+    # a failed merge that wrote its batch list but no data
+    spark.createDataFrame([("all",), ("other",)], "batch_id string").write.parquet(
+        snapshots.snapshot_path(target, 2, "batches")
+    )
+    assert rows_of(snapshots.read_latest(spark, target)) == good
+    assert {r.batch_id for r in snapshots.read_latest(spark, target, "batches").collect()} == {"all"}
+    assert layout.merge_word_counts(spark, lines.limit(5), "other", target)
+    assert snapshots.latest_version(spark, target) == 3
