@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.workspace import guard_destination, list_files, session_settings
+from linefold.workspace import guard_destination, list_files, session_settings, total_bytes
 
 DEFAULT_SPLIT_CAP = 32 * 1024 * 1024
 DEFAULT_SPLIT_FLOOR = 1
@@ -93,20 +93,11 @@ def compact_files(
     """
     guard_destination(spark, dst, [src])
     df = spark.read.format(fmt).load(src)
-    n = max(1, math.ceil(stored_bytes(df) / target_bytes))
+    n = max(1, math.ceil(total_bytes(spark, src) / target_bytes))
     df.repartition(n, F.monotonically_increasing_id()).write.mode(mode).format(fmt).save(dst)
     return n
 
 
-def stored_bytes(df: DataFrame) -> int:
-    """Bytes of the data files behind a file-source DataFrame.
-
-    Taken from the size statistics of Spark's own file index (built when
-    the source was listed), so no second listing is needed.
-    """
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """Every file below ``path``, at any depth, with its ``length`` in bytes.
 

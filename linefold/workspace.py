@@ -92,6 +92,12 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below ``path`` (one summary call on HDFS)."""
+    fs, jpath = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 def overlaps(spark: SparkSession, dest: str, sources: list[str]) -> str | None:
     """The first source that ``dest`` equals, contains or lies inside, if any."""
     d = qualify(spark, dest)
