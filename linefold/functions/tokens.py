@@ -36,7 +36,7 @@ def tokens_whitespace(line: Column | str) -> Column:
 def tokens_space(line: Column | str) -> Column:
     """``array<string>`` of single-space tokens, trailing empties removed."""
     c = _col(line)
-    trimmed = F.regexp_replace(c, r" +\z", "")
+    trimmed = F.rtrim(c)  # removes trailing U+0020 only
     only_spaces = (c != F.lit("")) & (trimmed == F.lit(""))
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(
         F.split(trimmed, " ", -1)

@@ -115,13 +115,16 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
     A small or unsplittable input (one file, one row group, one compressed
     text file) is scanned by very few tasks; CPU-heavy steps after it
     (tokenizing, JSON parsing) would then run on a few cores. Only when the
-    input has at most a quarter of ``min_partitions`` (default: the
-    cluster's parallelism) partitions are rows spread over
+    input has at most half as many partitions as ``min_partitions``
+    (default: the cluster's parallelism) are rows spread over
     ``min_partitions`` by a hash of ``key``, which stays deterministic if a
-    task is retried. An input already split into many tasks is returned
-    unchanged, with no shuffle.
+    task is retried. Split counts overstate a narrow scan (a file with one
+    large row group yields several splits but only one holds rows), hence
+    the margin. Inputs of more than a few hundred megabytes per core are
+    split into at least one partition per core by Spark itself and are
+    returned unchanged, with no shuffle.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 > wanted:
+    if df.rdd.getNumPartitions() * 2 > wanted:
         return df
     return df.repartition(wanted, key)
