@@ -5,6 +5,11 @@ in the checkpoint), so its output is the same. Each batch is written to
 ``<target>/batch=<id>/attempt=<uuid>``; a batch that already has a
 complete attempt is skipped, and readers take exactly one complete attempt
 per batch. Nothing is ever overwritten or deleted.
+
+Jobs whose batches carry updated values per key can fold everything up to
+a batch into ``<target>/base=<id>/attempt=<uuid>`` (:func:`compact_updates`);
+readers then take the newest complete base plus the batches after it, so
+reading does not grow with the stream's history.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BATCH = re.compile(r"^batch=(\d+)$")
+_BASE = re.compile(r"^base=(\d+)$")
 _ATTEMPT = re.compile(r"^attempt=[0-9a-f]+$")
 
 
@@ -36,21 +42,26 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def complete_batches(spark: SparkSession, target: str) -> dict[int, str]:
-    """Batch id -> path of its first complete attempt."""
+def _complete_attempts(spark: SparkSession, target: str, pattern: re.Pattern) -> dict[int, str]:
+    """Folder id -> path of its first complete attempt, for folders matching ``pattern``."""
     out: dict[int, str] = {}
     for name in _dirs(spark, target):
-        m = _BATCH.match(name)
+        m = pattern.match(name)
         if not m:
             continue
-        batch_dir = f"{target}/{name}"
-        for attempt in _dirs(spark, batch_dir):
-            if _ATTEMPT.match(attempt) and _complete(spark, f"{batch_dir}/{attempt}"):
-                out[int(m.group(1))] = f"{batch_dir}/{attempt}"
+        folder = f"{target}/{name}"
+        for attempt in _dirs(spark, folder):
+            if _ATTEMPT.match(attempt) and _complete(spark, f"{folder}/{attempt}"):
+                out[int(m.group(1))] = f"{folder}/{attempt}"
                 break
     return out
 
 
+def complete_batches(spark: SparkSession, target: str) -> dict[int, str]:
+    """Batch id -> path of its first complete attempt."""
+    return _complete_attempts(spark, target, _BATCH)
+
+
 def _has_complete_attempt(spark: SparkSession, batch_dir: str) -> bool:
     return any(
         _ATTEMPT.match(a) and _complete(spark, f"{batch_dir}/{a}") for a in _dirs(spark, batch_dir)
@@ -76,10 +87,53 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> bool:
 def read_batches(
     spark: SparkSession, target: str, schema: str, before: int | None = None
 ) -> DataFrame:
-    """All complete batch outputs (one attempt per batch), optionally only
-    batches before ``before``. ``schema`` lists the output columns."""
-    paths = [p for b, p in sorted(complete_batches(spark, target).items()) if before is None or b < before]
+    """Batch outputs (one complete attempt per batch), optionally only those
+    before ``before``. When a base covers some of them, the newest such base
+    stands in for every batch up to it. ``schema`` lists the output columns.
+    """
+    bases = {b: p for b, p in _complete_attempts(spark, target, _BASE).items() if before is None or b < before}
+    base_id = max(bases) if bases else None
+    paths = [bases[base_id]] if base_id is not None else []
+    paths += [
+        p for b, p in sorted(complete_batches(spark, target).items())
+        if (before is None or b < before) and (base_id is None or b > base_id)
+    ]
     full_schema = f"{schema}, batch_id bigint"
     if not paths:
         return spark.createDataFrame([], full_schema)
     return spark.read.schema(full_schema).parquet(*paths)
+
+
+def latest_values(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of its latest update (greatest ``batch_id``)."""
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_latest")
+    )
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in (*values, "batch_id")])
+
+
+def compact_updates(spark: SparkSession, target: str, schema: str, keys: list[str], batch_id: int) -> bool:
+    """Fold all updates up to ``batch_id`` into a base of latest values.
+
+    Skipped when a complete base for this batch exists (a replay). Returns
+    whether a base was written.
+    """
+    folder = f"{target}/base={batch_id:09d}"
+    if _has_complete_attempt(spark, folder):
+        return False
+    latest = latest_values(read_batches(spark, target, schema, before=batch_id + 1), keys)
+    latest.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    return True
+
+
+def update_sink(target: str, schema: str, keys: list[str], compact_every: int):
+    """A ``foreachBatch`` function: write the batch's updates, and every
+    ``compact_every`` batches fold them into a base."""
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, target, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_updates(df.sparkSession, target, schema, keys, batch_id)
+
+    return sink

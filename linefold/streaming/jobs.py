@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linefold.functions.pairs import pair_fields
 from linefold.operators.aggregate import EXACT_SUM_TYPE
 from linefold.operators.text import explode_tokens
-from linefold.streaming.batches import read_batches, write_batch
+from linefold.streaming.batches import latest_values, read_batches, update_sink, write_batch
 
 
 def _start(writer, checkpoint: str, processing_time: str | None, wait: bool) -> StreamingQuery:
@@ -35,27 +35,34 @@ def _start(writer, checkpoint: str, processing_time: str | None, wait: bool) ->
 # --- running word counts --------------------------------------------------------------
 
 
+WORD_COUNT_SCHEMA = "word string, cnt bigint"
+PAIR_SUMS_SCHEMA = f"k bigint, total {EXACT_SUM_TYPE}, rows bigint"
+COMPACT_EVERY = 50
+
+
 def run_word_count(
-    lines: DataFrame, target: str, checkpoint: str, processing_time: str | None = None, wait: bool = True
+    lines: DataFrame, target: str, checkpoint: str, processing_time: str | None = None, wait: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Maintain whitespace word counts over a stream of ``line`` rows.
 
     The running counts live in the query's state store; every micro-batch
-    appends the words whose count changed (update mode) to ``target``.
+    appends the words whose count changed (update mode) to ``target``, and
+    every ``compact_every`` batches the updates are folded into a base.
     """
     counts = explode_tokens(lines, "line", "whitespace", token_col="word").groupBy("word").agg(
         F.count(F.lit(1)).alias("cnt")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, target, batch_id)
+        update_sink(target, WORD_COUNT_SCHEMA, ["word"], compact_every)
     )
     return _start(writer, checkpoint, processing_time, wait)
 
 
 def read_word_count(spark: SparkSession, target: str) -> DataFrame:
     """Current counts: for each word, its value from the latest update."""
-    updates = read_batches(spark, target, "word string, cnt bigint")
-    return updates.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    updates = read_batches(spark, target, WORD_COUNT_SCHEMA)
+    return latest_values(updates, ["word"]).select("word", "cnt")
 
 
 # --- exactly-once ingest ---------------------------------------------------------------
@@ -128,7 +135,7 @@ def read_first_deliveries(spark: SparkSession, target: str, schema: str) -> Data
 
 def run_pair_sums(
     lines: DataFrame, target: str, quarantine: str, checkpoint: str,
-    processing_time: str | None = None, wait: bool = True,
+    processing_time: str | None = None, wait: bool = True, compact_every: int = COMPACT_EVERY,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Running exact sums per key over arriving key/value lines.
 
@@ -147,7 +154,7 @@ def run_pair_sums(
     )
     bad = marked.where(~F.col("_p.valid")).drop("_p")
     q_sums = _start(
-        sums.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, target, b)),
+        sums.writeStream.outputMode("update").foreachBatch(update_sink(target, PAIR_SUMS_SCHEMA, ["k"], compact_every)),
         f"{checkpoint}/sums", processing_time, wait,
     )
     q_bad = _start(
@@ -158,9 +165,8 @@ def run_pair_sums(
 
 
 def read_pair_sums(spark: SparkSession, target: str) -> DataFrame:
-    updates = read_batches(spark, target, f"k bigint, total {EXACT_SUM_TYPE}, rows bigint")
-    latest = updates.groupBy("k").agg(F.max_by(F.struct("total", "rows"), "batch_id").alias("s"))
-    return latest.select("k", "s.total", "s.rows")
+    """Current per-key ``total`` and ``rows``: the latest update of each key."""
+    return latest_values(read_batches(spark, target, PAIR_SUMS_SCHEMA), ["k"]).select("k", "total", "rows")
 
 
 # --- event-time windows ------------------------------------------------------------------
@@ -182,7 +188,7 @@ def instant_wall_clock(col: F.Column) -> F.Column:
 def run_windowed_word_count(
     lines: DataFrame, target: str, checkpoint: str, event_time: str = "written_at",
     window: str = "1 hour", watermark: str = "6 hours",
-    processing_time: str | None = None, wait: bool = True,
+    processing_time: str | None = None, wait: bool = True, compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Word counts per event-time window, dropping lines behind the watermark.
 
@@ -195,13 +201,18 @@ def run_windowed_word_count(
         else lines.withColumn("_t", F.col(event_time))
     words = explode_tokens(timed.withWatermark("_t", watermark), "line", "whitespace", keep=["_t"], token_col="word")
     counts = words.groupBy(F.window("_t", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("cnt"))
+    time_type = dict(lines.dtypes)[event_time]
+    back = instant_wall_clock if time_type == "timestamp_ntz" else (lambda c: c)
     flat = counts.select(
-        instant_wall_clock(F.col("w.start")).alias("window_start"),
-        instant_wall_clock(F.col("w.end")).alias("window_end"),
+        back(F.col("w.start")).alias("window_start"),
+        back(F.col("w.end")).alias("window_end"),
         "word",
         "cnt",
     )
-    writer = flat.writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, target, b))
+    schema = f"window_start {time_type}, window_end {time_type}, word string, cnt bigint"
+    writer = flat.writeStream.outputMode("update").foreachBatch(
+        update_sink(target, schema, ["window_start", "window_end", "word"], compact_every)
+    )
     return _start(writer, checkpoint, processing_time, wait)
 
 
@@ -210,4 +221,5 @@ def read_windowed_word_count(spark: SparkSession, target: str, time_type: str =
     updates = read_batches(
         spark, target, f"window_start {time_type}, window_end {time_type}, word string, cnt bigint"
     )
-    return updates.groupBy("window_start", "window_end", "word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    keys = ["window_start", "window_end", "word"]
+    return latest_values(updates, keys).select(*keys, "cnt")

@@ -7,6 +7,8 @@ import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from linefold.operators.text import word_count
 from linefold.streaming import jobs
 from linefold.streaming.sources import file_stream
@@ -52,10 +54,13 @@ def all_rows(spark):
     return spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA)
 
 
-def test_word_count_survives_restart(spark):
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_word_count_survives_restart(spark, compact_every):
     target, ckpt = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/c"
-    run_all(spark, lambda s: jobs.run_word_count(s.select("line"), target, ckpt))
+    run_all(spark, lambda s: jobs.run_word_count(s.select("line"), target, ckpt, compact_every=compact_every))
     assert rows_of(jobs.read_word_count(spark, target)) == rows_of(word_count(all_rows(spark), "line"))
+    bases = [n for n in os.listdir(target) if n.startswith("base=")]
+    assert len(bases) == (0 if not compact_every else len(BATCHES) // compact_every)
 
 
 def test_ingest_exactly_once(spark):
@@ -73,7 +78,7 @@ def test_first_deliveries(spark):
 
 def test_pair_sums_with_quarantine(spark):
     target, ckpt, bad = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/c", tempfile.mkdtemp() + "/q"
-    run_all(spark, lambda s: jobs.run_pair_sums(s.select("line_id", "line"), target, bad, ckpt))
+    run_all(spark, lambda s: jobs.run_pair_sums(s.select("line_id", "line"), target, bad, ckpt, compact_every=2))
     assert rows_of(jobs.read_pair_sums(spark, target)) == rows_of(
         spark.createDataFrame([(3, Decimal(4), 1)], "k bigint, total decimal(38,0), rows bigint")
     )
