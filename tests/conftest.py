@@ -41,7 +41,9 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="linefold-shared-"))
+        shared = tempfile.mkdtemp(prefix="linefold-shared-")
+        session.conf.set("spark.checkpoint.dir", shared)
+        session.sparkContext.setCheckpointDir(shared)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
