@@ -78,3 +78,18 @@ def test_glob_view_preview(spark):
     table = rows_of(spark.read.parquet(f"{folder}/withdraw_records.parquet"))
     assert all(table[k] > 0 for k in rows_of(out))
     assert spark.table("withdraw_record").count() == sum(table.values())
+
+
+def test_whitespace_word_count_files_sorted_by_code_point(spark):
+    from linefold.plans import text
+
+    dest = fresh()
+    out = text.wordcount_whitespace_job(spark, scale_dir("odd"), dest=dest)
+    words = []
+    for name in sorted(n for n in os.listdir(dest) if n.startswith("part-")):
+        with open(os.path.join(dest, name), encoding="utf-8", newline="") as fh:
+            words += [line.rsplit("\t", 1)[0] for line in fh.read().split("\n")[:-1]]
+    assert words == sorted(words, key=lambda w: [ord(c) for c in w])
+    assert len(words) == out.count() == len(set(words))
+    again = text.wordcount_whitespace_job(spark, scale_dir("sf0.001"), dest=dest)
+    assert again.count() == text.word_count(spark, scale_dir("sf0.001")).count()
