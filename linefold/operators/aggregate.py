@@ -40,6 +40,15 @@ def min_by_key(df: DataFrame, keys: str | Sequence[str] = "k", value: str = "v")
     return df.groupBy(*_keys(keys)).agg(F.min(value).alias(value))
 
 
+def min_by_composite_key(df: DataFrame, key: str = "k", value: str = "v") -> DataFrame:
+    """Minimum ``value`` per whole (key, value) pair.
+
+    The value is part of the grouping key, so the minimum is the value
+    itself: the result is the distinct pairs.
+    """
+    return df.groupBy(key, value).agg(F.min(value).alias("_min")).select(key, F.col("_min").alias(value))
+
+
 def key_stats(df: DataFrame, key: str = "k", value: str = "v") -> DataFrame:
     """Per key: rows, distinct values, min, max and exact sum of ``value``.
 

@@ -208,10 +208,10 @@ def pair_sort_by_key_job(
     return _pairs_back(spark, dest)
 
 
-def _distinct_pairs_job(spark, tables, on_error, dest, quarantine, label) -> DataFrame:
+def _sorted_pairs_job(spark, tables, on_error, dest, quarantine, label, reduce) -> DataFrame:
     dest = dest or scratch_path(spark, label)
     pairs = _checked_pairs(spark, tables, on_error, quarantine)
-    write_sorted_key_values(pairs.distinct(), "k", "v", dest, order=["k", "v"], mode="overwrite")
+    write_sorted_key_values(reduce(pairs), "k", "v", dest, order=["k", "v"], mode="overwrite")
     return _pairs_back(spark, dest)
 
 
@@ -220,7 +220,7 @@ def pair_distinct_sorted_job(
     quarantine: str | None = None,
 ) -> DataFrame:
     """Write each distinct pair once as ``k<TAB>v``, ordered by k then v."""
-    return _distinct_pairs_job(spark, tables, on_error, dest, quarantine, "pairs-distinct")
+    return _sorted_pairs_job(spark, tables, on_error, dest, quarantine, "pairs-distinct", lambda p: p.distinct())
 
 
 def pair_composite_min_job(
@@ -230,10 +230,12 @@ def pair_composite_min_job(
     """Minimum value per whole (k, v) key, sorted by k then v.
 
     Because the value is part of the grouping key, the minimum is the value
-    itself and the result equals the sorted distinct pairs; it is computed
-    as such (one distinct aggregation, one range-partitioned sort).
+    itself and the result equals the sorted distinct pairs: one aggregation
+    on (k, v), then one range-partitioned sort.
     """
-    return _distinct_pairs_job(spark, tables, on_error, dest, quarantine, "pairs-composite-min")
+    return _sorted_pairs_job(
+        spark, tables, on_error, dest, quarantine, "pairs-composite-min", aggregate.min_by_composite_key
+    )
 
 
 def pair_first_per_key_job(

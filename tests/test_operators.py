@@ -143,3 +143,10 @@ def test_persisted_releases_and_checkpoint_writes_to_directory(spark):
 def test_checkpoint_refuses_an_empty_directory(spark):
     with pytest.raises(ValueError, match="empty"):
         reuse.checkpoint_table(spark.range(3), "")
+
+
+def test_composite_minimum_equals_distinct_pairs(spark):
+    dup = spark.createDataFrame([(1, 5), (1, 5), (1, 2), (4294967296, 0), (0, 0)], "k bigint, v bigint")
+    assert sorted(map(tuple, aggregate.min_by_composite_key(dup).collect())) == sorted(
+        map(tuple, ordering.distinct_sorted(dup).collect())
+    ) == [(0, 0), (1, 2), (1, 5), (4294967296, 0)]
