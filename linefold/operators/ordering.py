@@ -14,15 +14,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_by_key(df: DataFrame, key: str | Sequence[str] = "k") -> DataFrame:
-    """Ascending by ``key``; duplicates kept, order within a key open."""
+def _sorted(df: DataFrame, cols: list, n: int | None) -> DataFrame:
+    if n is None:
+        return df.orderBy(*cols)
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+
+
+def sort_by_key(df: DataFrame, key: str | Sequence[str] = "k", n: int | None = None) -> DataFrame:
+    """Ascending by ``key``; duplicates kept, order within a key open.
+
+    With ``n``, exactly ``n`` range partitions (so ``n`` sorted output
+    files when written), each sorted; partitions follow one another in
+    key order.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.orderBy(*keys)
+    return _sorted(df, keys, n)
 
 
-def sort_by_composite_key(df: DataFrame, cols: Sequence[str] = ("k", "v")) -> DataFrame:
-    """Ascending by each column in turn (true signed 64-bit order)."""
-    return df.orderBy(*cols)
+def sort_by_composite_key(df: DataFrame, cols: Sequence[str] = ("k", "v"), n: int | None = None) -> DataFrame:
+    """Ascending by each column in turn (true signed 64-bit order); ``n`` as in :func:`sort_by_key`."""
+    return _sorted(df, list(cols), n)
 
 
 def distinct_sorted(df: DataFrame, cols: Sequence[str] = ("k", "v")) -> DataFrame:

@@ -150,3 +150,11 @@ def test_composite_minimum_equals_distinct_pairs(spark):
     assert sorted(map(tuple, aggregate.min_by_composite_key(dup).collect())) == sorted(
         map(tuple, ordering.distinct_sorted(dup).collect())
     ) == [(0, 0), (1, 2), (1, 5), (4294967296, 0)]
+
+
+def test_sort_into_a_fixed_number_of_parts(spark):
+    df = spark.createDataFrame([(k % 50, k) for k in range(1000)], "k bigint, v bigint")
+    parts = ordering.sort_by_composite_key(df, ("k", "v"), n=4).rdd.glom().collect()
+    assert len(parts) == 4
+    flat = [tuple(r) for p in parts for r in p]
+    assert flat == sorted(flat)
