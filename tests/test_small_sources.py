@@ -15,8 +15,8 @@ from linefold.sources.json import read_json
 from linefold.sources.memory import from_range, from_values
 from linefold.sources.text import read_lines
 
-# Seven short lines of one or two words, as in the classic word-count sample.
-SAMPLE_TEXT = "spark\nstreaming structured\nstreaming\nspark sql\nmapreduce map\nreduce dataframe\napache spark"
+# The seven-line word-count sample: one or two words per line, no final newline.
+SAMPLE_TEXT = "apache spark\nspark streaming\nstructured streaming\ndataframe\nspark sql\nmapreduce\nmap reduce"
 # Three JSON records, the first without an age (a made-up sample).
 SAMPLE_JSON = '{"name":"Michael"}\n{"name":"Andy", "age":30}\n{"name":"Justin", "age":19}\n'
 
