@@ -1,8 +1,10 @@
 """Command-line runner for the table jobs.
 
-    spark-submit --py-files linefold.zip -m linefold top_words \\
+    spark-submit --py-files linefold.zip linefold/cli.py top_words \\
         --tables hdfs:///warehouse/linefold --out hdfs:///out/top_words --param k=50
 
+or ``python -m linefold ...`` where PySpark is installed.
+
 Runs one job from :mod:`linefold.plans` over a folder of tables and writes
 its result as Parquet to ``--out`` (or shows the first rows when no output
 is given). ``--param name=value`` passes job parameters; values are read as
@@ -76,3 +78,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result.show(args.show, truncate=False)
     return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
