@@ -123,6 +123,10 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
     the margin. Inputs of more than a few hundred megabytes per core are
     split into at least one partition per core by Spark itself and are
     returned unchanged, with no shuffle.
+
+    Use it right after a scan (and projections): the partition count is
+    then known from the file splits, whereas on a plan with shuffles
+    adaptive execution would run them to learn the count.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 > wanted:
