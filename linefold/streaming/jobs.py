@@ -21,14 +21,22 @@ from linefold.operators.text import explode_tokens
 from linefold.streaming.batches import latest_values, read_batches, update_sink, write_batch
 
 
-def _start(writer, checkpoint: str, processing_time: str | None, wait: bool) -> StreamingQuery:
+def _launch(writer, checkpoint: str, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
-    query = writer.start()
+    return writer.start()
+
+
+def _wait(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _start(writer, checkpoint: str, processing_time: str | None, wait: bool) -> StreamingQuery:
+    query = _launch(writer, checkpoint, processing_time)
     if wait:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        _wait(query)
     return query
 
 
@@ -153,14 +161,17 @@ def run_pair_sums(
         )
     )
     bad = marked.where(~F.col("_p.valid")).drop("_p")
-    q_sums = _start(
+    q_sums = _launch(
         sums.writeStream.outputMode("update").foreachBatch(update_sink(target, PAIR_SUMS_SCHEMA, ["k"], compact_every)),
-        f"{checkpoint}/sums", processing_time, wait,
+        f"{checkpoint}/sums", processing_time,
     )
-    q_bad = _start(
+    q_bad = _launch(
         bad.writeStream.format("parquet").outputMode("append").option("path", quarantine),
-        f"{checkpoint}/quarantine", processing_time, wait,
+        f"{checkpoint}/quarantine", processing_time,
     )
+    if wait:
+        _wait(q_sums)
+        _wait(q_bad)
     return q_sums, q_bad
 
 
