@@ -99,3 +99,23 @@ def test_windowed_counts_drop_lines_behind_the_watermark(spark):
     got = {(r.window_start.hour if r.window_start.day == 1 else 24, r.word): r.cnt
            for r in jobs.read_windowed_word_count(spark, target).collect()}
     assert got == {(0, "a"): 2, (0, "b"): 1, (0, "late"): 1, (24, "a"): 2}
+
+
+def test_continuous_trigger(spark):
+    landing = tempfile.mkdtemp(prefix="linefold-landing-")
+    for i, batch in enumerate(BATCHES):
+        land(spark, landing, batch, i)
+    target, ckpt = tempfile.mkdtemp() + "/t", tempfile.mkdtemp() + "/c"
+    bad, ckpt2 = tempfile.mkdtemp() + "/q", tempfile.mkdtemp() + "/c2"
+    stream = file_stream(spark, landing, SCHEMA, max_files_per_trigger=1)
+    wc = jobs.run_word_count(stream.select("line"), target, ckpt, processing_time="200 milliseconds", wait=False)
+    sums = jobs.run_pair_sums(stream.select("line_id", "line"), tempfile.mkdtemp() + "/s", bad, ckpt2,
+                              processing_time="200 milliseconds", wait=False)
+    try:
+        for q in (wc, *sums):
+            q.processAllAvailable()
+    finally:
+        for q in (wc, *sums):
+            q.stop()
+    assert rows_of(jobs.read_word_count(spark, target)) == rows_of(word_count(all_rows(spark), "line"))
+    assert spark.read.parquet(bad).count() == 8
