@@ -39,11 +39,15 @@ def valid_pairs(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()) ->
     return parse_pairs(_raw(spark, tables).select(*keep, "line"), "line", keep=keep, on_error="drop")
 
 
-def _checked_pairs(
-    spark: SparkSession, tables: str, on_error: str, quarantine: str | None, keep: tuple[str, ...] = ()
+def checked_pairs(
+    raw: DataFrame, on_error: str = "fail", quarantine: str | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Pairs for the sorting jobs, failing or quarantining invalid lines."""
-    raw = _raw(spark, tables)
+    """Pairs parsed from the ``line`` column, failing or quarantining invalid lines.
+
+    In quarantine mode the invalid rows are written as Parquet to
+    ``quarantine`` (a fresh shared location when not given).
+    """
+    spark = raw.sparkSession
     if on_error == "fail":
         return parse_pairs(raw.select(*keep, "line"), "line", keep=keep, on_error="fail")
     if on_error == "quarantine":
@@ -53,6 +57,12 @@ def _checked_pairs(
     raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
 
 
+def _checked_pairs(
+    spark: SparkSession, tables: str, on_error: str, quarantine: str | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    return checked_pairs(_raw(spark, tables), on_error, quarantine, keep)
+
+
 # --- parsing ---------------------------------------------------------------------
 
 
@@ -199,13 +209,28 @@ def pair_sort_by_key_job(
     Repeated pairs stay. Replaces an existing destination. Returns the rows
     read back from the files.
     """
-    dest = dest or scratch_path(spark, "pairs-by-key")
-    pairs = _checked_pairs(spark, tables, on_error, quarantine, keep=("line_id",))
-    # Order within a key is open: a hash of line_id breaks ties, so the range
-    # partitioner can split a hot key over several tasks instead of one.
-    tied = pairs.withColumn("_tie", F.xxhash64("line_id"))
+    return sort_pairs_by_key(_raw(spark, tables), dest or scratch_path(spark, "pairs-by-key"), on_error, quarantine)
+
+
+def sort_pairs_by_key(
+    lines: DataFrame, dest: str, on_error: str = "fail", quarantine: str | None = None
+) -> DataFrame:
+    """Parse the ``line`` column and write ``k<TAB>v`` lines in ascending key order.
+
+    Order within a key is open: a hash of each row's position breaks ties
+    (``line_id`` when present), so the range partitioner can split a hot key
+    over several tasks instead of one. Replaces an existing destination.
+    Returns the rows read back from the files.
+    """
+    if "line_id" in lines.columns:
+        pairs = checked_pairs(lines, on_error, quarantine, keep=("line_id",))
+        tie = F.xxhash64("line_id")
+    else:
+        pairs = checked_pairs(lines, on_error, quarantine)
+        tie = F.xxhash64(F.monotonically_increasing_id())
+    tied = pairs.withColumn("_tie", tie)
     write_sorted_key_values(tied, "k", "v", dest, order=["k", "_tie"], mode="overwrite")
-    return _pairs_back(spark, dest)
+    return _pairs_back(lines.sparkSession, dest)
 
 
 def _sorted_pairs_job(spark, tables, on_error, dest, quarantine, label, reduce) -> DataFrame:
