@@ -109,7 +109,7 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(files, "path string, length bigint")
 
 
-def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, key: str | None, min_partitions: int | None = None) -> DataFrame:
     """Hash-spread ``df`` by ``key`` when its scan would leave most cores idle.
 
     A small or unsplittable input (one file, one row group, one compressed
@@ -117,8 +117,8 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
     (tokenizing, JSON parsing) would then run on a few cores. Only when the
     input has at most half as many partitions as ``min_partitions``
     (default: the cluster's parallelism) are rows spread over
-    ``min_partitions`` by a hash of ``key``, which stays deterministic if a
-    task is retried. Split counts overstate a narrow scan (a file with one
+    ``min_partitions`` by a hash of ``key`` (or, without a key, of each
+    row's scan position), which stays deterministic if a task is retried. Split counts overstate a narrow scan (a file with one
     large row group yields several splits but only one holds rows), hence
     the margin. Inputs of more than a few hundred megabytes per core are
     split into at least one partition per core by Spark itself and are
@@ -131,4 +131,9 @@ def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFr
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 > wanted:
         return df
+    if key is None:
+        # No key column: hash each row's scan position, which a retried scan
+        # task reproduces exactly.
+        positioned = df.withColumn("_pos", F.monotonically_increasing_id())
+        return positioned.repartition(wanted, "_pos").drop("_pos")
     return df.repartition(wanted, key)

@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.operators import aggregate, approx, ordering, reuse
+from linefold.operators import aggregate, approx, layout, ordering, reuse
 from linefold.operators.pairs import mark_pairs, parse_pairs, split_pairs
 from linefold.sinks.text import (
     read_key_values,
@@ -223,10 +223,12 @@ def sort_pairs_by_key(
     Returns the rows read back from the files.
     """
     if "line_id" in lines.columns:
-        pairs = checked_pairs(lines, on_error, quarantine, keep=("line_id",))
+        spread = layout.spread(lines.select("line_id", "line"), "line_id")
+        pairs = checked_pairs(spread, on_error, quarantine, keep=("line_id",))
         tie = F.xxhash64("line_id")
     else:
-        pairs = checked_pairs(lines, on_error, quarantine)
+        spread = layout.spread(lines.select("line"), None)
+        pairs = checked_pairs(spread, on_error, quarantine)
         tie = F.xxhash64(F.monotonically_increasing_id())
     tied = pairs.withColumn("_tie", tie)
     write_sorted_key_values(tied, "k", "v", dest, order=["k", "_tie"], mode="overwrite")
