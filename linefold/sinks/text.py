@@ -33,12 +33,17 @@ def write_lines(df: DataFrame, col: str | Column, path: str, mode: str = "errori
 def key_value_line(key: str | Column, value: str | Column) -> Column:
     """``key<TAB>value`` with both sides as decimal/plain strings, unquoted.
 
-    A NULL key or value cannot be written as text and fails the write.
+    A NULL key or value cannot be written as text, and a key or value
+    holding LF would read back as two lines; either fails the write.
     """
     k = (F.col(key) if isinstance(key, str) else key).cast("string")
     v = (F.col(value) if isinstance(value, str) else value).cast("string")
     line = F.concat(k, F.lit("\t"), v)
-    return F.when(k.isNull() | v.isNull(), F.raise_error(F.lit("cannot write a NULL key or value"))).otherwise(line)
+    return (
+        F.when(k.isNull() | v.isNull(), F.raise_error(F.lit("cannot write a NULL key or value")))
+        .when(line.contains("\n"), F.raise_error(F.concat(F.lit("cannot write a line break in a key: "), k)))
+        .otherwise(line)
+    )
 
 
 def write_key_values(

@@ -169,3 +169,13 @@ def test_space_sharded_job_refuses_existing_destination(spark, sf0001):
     assert out.count() > 0
     with pytest.raises(Exception):
         text.wordcount_space_sharded_job(spark, sf0001, dest=dest)
+
+
+def test_line_breaks_in_keys_are_refused(spark):
+    bad = spark.createDataFrame([("a\nb", 1)], "k string, v bigint")
+    with pytest.raises(Exception, match="line break"):
+        write_key_values(bad, "k", "v", fresh())
+    ok = spark.createDataFrame([("a\rb", 1), ("c\td", 2)], "k string, v bigint")
+    dest = fresh()
+    write_key_values(ok, "k", "v", dest)
+    assert sorted(map(tuple, read_key_values(spark, dest, "string", "bigint").collect())) == [("a\rb", 1), ("c\td", 2)]
