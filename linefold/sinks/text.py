@@ -23,10 +23,18 @@ def _guard(df: DataFrame, path: str) -> None:
 
 
 def write_lines(df: DataFrame, col: str | Column, path: str, mode: str = "errorifexists") -> None:
-    """Write one line per row of a string column; NULL lines are refused."""
+    """Write one line per row of a string column.
+
+    NULL values and values holding LF (which would become two lines) are
+    refused.
+    """
     c = F.col(col) if isinstance(col, str) else col
     _guard(df, path)
-    checked = F.when(c.isNull(), F.raise_error(F.lit("cannot write a NULL text line"))).otherwise(c)
+    checked = (
+        F.when(c.isNull(), F.raise_error(F.lit("cannot write a NULL text line")))
+        .when(c.contains("\n"), F.raise_error(F.lit("cannot write a line break inside a line")))
+        .otherwise(c)
+    )
     df.select(checked.alias("value")).write.mode(_check_mode(mode)).text(path)
 
 
