@@ -15,13 +15,16 @@ FILE_CATALOG = "file_catalog"
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 
-def ancestors(path: str = "path") -> F.Column:
-    """Every ancestor folder of an absolute path; the root is ``/``."""
-    parts = F.split(F.col(path), "/", -1)
-    return F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1),
-        lambda i: F.when(i == 1, F.lit("/")).otherwise(F.array_join(F.slice(parts, 1, i), "/")),
-    )
+def with_ancestors(files: DataFrame, path: str = "path", name: str = "dir") -> DataFrame:
+    """One row per (file, ancestor folder) of an absolute path; the root is ``/``.
+
+    The i-th ancestor is the text before the i-th ``/``; exploding the
+    positions keeps the step inside generated code.
+    """
+    depth = F.size(F.split(F.col(path), "/", -1)) - 1
+    exploded = files.withColumn("_i", F.explode(F.sequence(F.lit(1), depth)))
+    folder = F.when(F.col("_i") == 1, F.lit("/")).otherwise(F.expr(f"substring_index({path}, '/', _i)"))
+    return exploded.withColumn(name, folder).drop("_i")
 
 
 def directory_size_rollup(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,8 +34,7 @@ def directory_size_rollup(spark: SparkSession, tables: str) -> DataFrame:
     map-side, so the root (an ancestor of everything) costs one row per task.
     """
     files = load_table(spark, tables, FILE_CATALOG).select("path", "size_bytes")
-    per_dir = files.select(F.explode(ancestors("path")).alias("dir"), "size_bytes")
-    return per_dir.groupBy("dir").agg(
+    return with_ancestors(files).groupBy("dir").agg(
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes")
     )
 

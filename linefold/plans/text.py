@@ -143,36 +143,35 @@ def top_words_per_file(spark: SparkSession, tables: str, k: int = 10) -> DataFra
 def file_text_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per file: lines, blank lines, tokens, distinct words and UTF-8 bytes.
 
-    One pass over the text: each line emits one statistics row (token NULL)
-    and one row per distinct token. A (file, token) aggregation then
-    collapses repeats map-side, and a per-file aggregation adds up the
-    statistics and counts the distinct tokens. No join, one scan.
+    One pass over the text: each line emits one statistics row (token NULL,
+    carrying the line's token and byte counts) and one row per distinct
+    token. A (file, token) aggregation then collapses repeats map-side, and
+    a per-file aggregation adds up the statistics and counts the distinct
+    tokens. No join, one scan, and every step stays in generated code.
     """
     df = _lines(spark, tables, "file_path", "line")
-    toks = tokens_whitespace("line")
-    n_tokens = F.size(toks)
-    stats = F.struct(
-        F.lit(None).cast("string").alias("token"),
-        F.lit(1).cast("bigint").alias("lines"),
-        F.when(n_tokens == 0, 1).otherwise(0).cast("bigint").alias("blank_lines"),
-        n_tokens.cast("bigint").alias("tokens"),
-        F.octet_length("line").cast("bigint").alias("bytes"),
+    per_line = df.select(
+        "file_path", tokens_whitespace("line").alias("toks"), F.octet_length("line").alias("n_bytes")
     )
-    words = F.transform(
-        F.array_distinct(toks),
-        lambda t: F.struct(
-            t.alias("token"), F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast("bigint").alias("blank_lines"),
-            F.lit(0).cast("bigint").alias("tokens"), F.lit(0).cast("bigint").alias("bytes"),
-        ),
+    rows = per_line.select(
+        "file_path",
+        F.size("toks").alias("n_tokens"),
+        "n_bytes",
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("toks"))).alias("token"),
     )
-    rows = df.select("file_path", F.inline(F.concat(F.array(stats), words)))
+    stats = F.col("token").isNull()
     per_token = rows.groupBy("file_path", "token").agg(
-        *[F.sum(c).alias(c) for c in ("lines", "blank_lines", "tokens", "bytes")]
+        F.count(F.when(stats, 1)).alias("lines"),
+        F.count(F.when(stats & (F.col("n_tokens") == 0), 1)).alias("blank_lines"),
+        F.sum(F.when(stats, F.col("n_tokens"))).alias("tokens"),
+        F.sum(F.when(stats, F.col("n_bytes"))).alias("bytes"),
     )
     return per_token.groupBy("file_path").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("lines", "blank_lines", "tokens")],
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("blank_lines").cast("bigint").alias("blank_lines"),
+        F.coalesce(F.sum("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
         F.count("token").alias("distinct_words"),
-        F.sum("bytes").cast("bigint").alias("bytes"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
     )
 
 
