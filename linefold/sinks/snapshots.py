@@ -2,8 +2,8 @@
 
 A target folder holds numbered snapshots ``v=000001``, ``v=000002``, ...
 Each merge writes a complete new snapshot next to the old ones and the
-reader takes the highest-numbered snapshot whose write finished (Spark's
-committer leaves ``_SUCCESS`` last). A failed or interrupted merge therefore
+reader takes the highest-numbered snapshot whose write finished (each part
+gets a commit marker once its write has completed). A failed or interrupted merge therefore
 never leaves a half-written table behind, and nothing is deleted.
 """
 
@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linefold.workspace import is_committed, mark_committed
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
@@ -25,8 +27,7 @@ def _children(spark: SparkSession, root: str) -> list[str]:
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+    return is_committed(spark, path)
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -65,5 +66,7 @@ def write_next(root: str, parts: dict[str, DataFrame], spark: SparkSession) -> i
     version = (existing[-1] if existing else 0) + 1
     ordered = [p for p in parts if p != "data"] + (["data"] if "data" in parts else [])
     for part in ordered:
-        parts[part].write.mode("errorifexists").parquet(snapshot_path(root, version, part))
+        path = snapshot_path(root, version, part)
+        parts[part].write.mode("errorifexists").parquet(path)
+        mark_committed(spark, path)
     return version

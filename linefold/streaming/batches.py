@@ -2,8 +2,8 @@
 
 A micro-batch replayed after a failure has the same input (the offsets are
 in the checkpoint), so its output is the same. Each batch is written to
-``<target>/batch=<id>/attempt=<uuid>``; a batch that already has a
-complete attempt is skipped, and readers take exactly one complete attempt
+``<target>/batch=<id>/attempt=<uuid>`` and marked committed once the write
+has finished; a batch that already has a complete attempt is skipped, and readers take exactly one complete attempt
 per batch. Nothing is ever overwritten or deleted.
 
 Jobs whose batches carry updated values per key can fold everything up to
@@ -20,6 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefold.workspace import is_committed, mark_committed
+
 _BATCH = re.compile(r"^batch=(\d+)$")
 _BASE = re.compile(r"^base=(\d+)$")
 _ATTEMPT = re.compile(r"^attempt=[0-9a-f]+$")
@@ -38,8 +40,7 @@ def _dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path + "/_SUCCESS")
-    return bool(fs.exists(jpath))
+    return is_committed(spark, path)
 
 
 def _complete_attempts(spark: SparkSession, target: str, pattern: re.Pattern) -> dict[int, str]:
@@ -81,6 +82,7 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> bool:
         return False
     path = f"{batch_dir}/attempt={uuid.uuid4().hex}"
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+    mark_committed(spark, path)
     return True
 
 
@@ -123,7 +125,9 @@ def compact_updates(spark: SparkSession, target: str, schema: str, keys: list[st
     if _has_complete_attempt(spark, folder):
         return False
     latest = latest_values(read_batches(spark, target, schema, before=batch_id + 1), keys)
-    latest.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    path = f"{folder}/attempt={uuid.uuid4().hex}"
+    latest.write.mode("errorifexists").parquet(path)
+    mark_committed(spark, path)
     return True
 
 

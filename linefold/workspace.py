@@ -92,6 +92,25 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return out
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Leave an empty commit marker in ``folder`` after a write has finished.
+
+    The marker is the library's own, so it does not depend on whether the
+    cluster's output committer writes ``_SUCCESS`` files. Readers skip names
+    starting with ``_``.
+    """
+    fs, jpath = _fs(spark, f"{folder}/{COMMIT_MARKER}")
+    fs.create(jpath, True).close()
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    fs, jpath = _fs(spark, f"{folder}/{COMMIT_MARKER}")
+    return bool(fs.exists(jpath))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Total size of the files below ``path`` (one summary call on HDFS)."""
     fs, jpath = _fs(spark, path)

@@ -63,3 +63,17 @@ def test_half_written_snapshot_is_skipped(spark):
     assert {r.batch_id for r in snapshots.read_latest(spark, target, "batches").collect()} == {"all"}
     assert layout.merge_word_counts(spark, lines.limit(5), "other", target)
     assert snapshots.latest_version(spark, target) == 3
+
+
+def test_merges_do_not_rely_on_success_files(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    key = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf.set(key, "false")
+    try:
+        records = load_table(spark, scale_dir("odd"), "withdraw_records")
+        target = fresh()
+        first = rows_of(withdrawals.upsert_latest(spark, records, target))
+        assert rows_of(snapshots.read_latest(spark, target)) == first
+        assert not os.path.exists(os.path.join(snapshots.snapshot_path(target, 1), "_SUCCESS"))
+    finally:
+        conf.set(key, "true")
