@@ -284,6 +284,21 @@ def pair_first_per_key_job(
     return result
 
 
+def pair_sort_by_key_quarantined(spark: SparkSession, tables: str) -> DataFrame:
+    """:func:`pair_sort_by_key_job` for dirty input: invalid lines are quarantined."""
+    return pair_sort_by_key_job(spark, tables, on_error="quarantine")
+
+
+def pair_distinct_sorted_quarantined(spark: SparkSession, tables: str) -> DataFrame:
+    """:func:`pair_distinct_sorted_job` for dirty input: invalid lines are quarantined."""
+    return pair_distinct_sorted_job(spark, tables, on_error="quarantine")
+
+
+def pair_first_per_key_quarantined(spark: SparkSession, tables: str) -> DataFrame:
+    """:func:`pair_first_per_key_job` for dirty input: invalid lines are quarantined."""
+    return pair_first_per_key_job(spark, tables, on_error="quarantine")
+
+
 def secondary_sort_write(
     spark: SparkSession, tables: str, n: int = 8, dest: str | None = None
 ) -> DataFrame:

@@ -47,6 +47,9 @@ CASES = [
     ("checkpoint_result", pairs.checkpoint_result, pairs.ROWS_PER_KEY_SQL),
     ("bucket_flag_cache_checkpoint_job", pairs.bucket_flag_cache_checkpoint_job, pairs.BUCKET_FLAGS_SQL),
     ("secondary_sort_write", pairs.secondary_sort_write, pairs.VALID_KV_SQL),
+    ("pair_sort_by_key_quarantined", pairs.pair_sort_by_key_quarantined, pairs.VALID_KV_SQL),
+    ("pair_distinct_sorted_quarantined", pairs.pair_distinct_sorted_quarantined, pairs.DISTINCT_KV_SQL),
+    ("pair_first_per_key_quarantined", pairs.pair_first_per_key_quarantined, pairs.FIRST_PER_KEY_SQL),
     ("withdraw_latest_state", withdrawals.withdraw_latest_state, withdrawals.LATEST_STATE_SQL),
     ("withdraw_totals_by_account", withdrawals.withdraw_totals_by_account, withdrawals.TOTALS_BY_ACCOUNT_SQL),
     ("withdraw_view_status_counts", withdrawals.withdraw_view_status_counts, withdrawals.STATUS_COUNTS_ORACLE_SQL),
