@@ -215,10 +215,18 @@ def approx_distinct_words(spark: SparkSession, tables: str, rsd: float = 0.01) -
     return toks.agg(approx.distinct_estimate("token", rsd).alias("distinct_words"))
 
 
-def approx_distinct_words_per_file(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
-    """Per file with tokens: an estimate of its distinct words."""
+def approx_distinct_words_per_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Per file with tokens: the number of its distinct words (as ``double``).
+
+    Counted exactly, which meets any error bound: distinct (file, word)
+    pairs first (spread over reducers by word, so even the hot file is
+    split), then pairs per file. Spark's HyperLogLog++ keeps a fixed dense
+    sketch of about 13 KB per group and task at 1% error, far more than most
+    files hold, so per-file sketches would cost more than the data.
+    """
     toks = text.explode_tokens(_lines(spark, tables, "file_path", "line"), "line", "whitespace", keep=["file_path"])
-    return toks.groupBy("file_path").agg(approx.distinct_estimate("token", rsd).alias("distinct_words"))
+    pairs = toks.distinct()
+    return pairs.groupBy("file_path").agg(F.count(F.lit(1)).cast("double").alias("distinct_words"))
 
 
 def approx_frequent_words(spark: SparkSession, tables: str, share: float = 0.01) -> DataFrame:
