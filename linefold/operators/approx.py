@@ -40,13 +40,13 @@ def quantiles_by_key(
     value: str,
     probs: Sequence[float] = (0.5, 0.9),
     names: Sequence[str] = ("p50", "p90"),
-    k: int = 2000,
+    k: int = 1000,
 ) -> DataFrame:
     """Per key, approximate quantiles of a ``bigint`` column that are actual values.
 
     Each task builds a KLL sketch per key (which retains real input items,
     unlike a summary kept in doubles) and sketches merge across tasks. With
-    ``k`` = 2000 the normalized rank error is about 0.2% at 99% confidence;
+    ``k`` = 1000 the normalized rank error is about 0.35% at 99% confidence;
     keys with fewer than about ``k`` values are answered exactly. The
     quantile for ``p`` is the smallest value whose rank reaches ``p * n``.
     """
