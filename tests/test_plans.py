@@ -80,3 +80,25 @@ def test_no_python_evaluation_in_table_jobs(spark):
                 continue
             plan = optimized_physical(fn(spark, folder))
             assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+CODEGEN_JOBS = [
+    text.word_count, text.word_count_by_file, text.file_text_profile, text.word_bigram_count,
+    text.top_words_per_file, text.repeated_line_groups, text.late_arrival_profile,
+    pairs.sum_by_key, pairs.pair_key_stats, pairs.count_by_bucket, pairs.pair_bad_line_report,
+]
+
+
+@pytest.mark.parametrize("job", CODEGEN_JOBS, ids=[j.__name__ for j in CODEGEN_JOBS])
+def test_row_steps_stay_in_generated_code(spark, job):
+    import re
+
+    df = job(spark, scale_dir("sf0.001"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    outside = [
+        m.group(2)
+        for line in final.splitlines()
+        if (m := re.match(r"^[\s:+-]*(\*\(\d+\) )?(Project|Filter|Generate|HashAggregate)\b", line)) and not m.group(1)
+    ]
+    assert not outside, outside
