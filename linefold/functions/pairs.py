@@ -30,8 +30,11 @@ def pair_fields(line: Column | str) -> Column:
     ``k`` and ``v`` are NULL unless ``valid``; a NULL line is invalid.
     """
     c = F.col(line) if isinstance(line, str) else line
-    k = F.regexp_extract(c, PAIR_PATTERN, 1).try_cast("bigint")
-    v = F.regexp_extract(c, PAIR_PATTERN, 2).try_cast("bigint")
+    # On a line that matches the pattern, the first two pieces of a split at
+    # whitespace runs are exactly the two numbers.
+    pieces = F.split(c, PAIR_SEPARATOR + "+", 3)
+    k = F.get(pieces, 0).try_cast("bigint")
+    v = F.get(pieces, 1).try_cast("bigint")
     valid = F.coalesce(c.rlike(PAIR_PATTERN) & k.isNotNull() & v.isNotNull(), F.lit(False))
     return F.struct(
         valid.alias("valid"),
