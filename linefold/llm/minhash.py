@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.llm.components import connected_components
@@ -18,8 +18,13 @@ from linefold.workspace import load_table
 
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
-SLOTS = BANDS * BAND_ROWS
-#: Rounds in which a document is compared with one leader of its buckets only.
+SLOTS = 128
+#: Of two texts with the least similarity asked for, more slots differ in their last
+#: two bits about once in ten thousand pairs.
+MOST_DIFFERENT = 34
+#: The same for longer signatures, made only of texts that have candidates.
+LONG_SLOTS, LONG_DIFFERENT = 512, 107
+#: Rounds in which a document is compared with the likeliest leader of its buckets only.
 LEADER_ROUNDS = 3
 
 
@@ -48,27 +53,46 @@ def bag_signatures(bags: list[tuple[np.ndarray, np.ndarray]], slots: int = SLOTS
     bag, count = bag[row], count[row]
     seed = mix(element[row] + mix(level.astype(np.uint64) + np.uint64(1)))
     time = np.zeros(len(row))
-    while len(row := np.arange(len(time))):
+    turn = look = 1
+    while len(time):
         seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
         time = time - np.log(((seed >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) / width
         where = mix(seed)
         slot = (where % np.uint64(slots)).astype(np.int64)
         owned = lower + 1 + ((where >> np.uint64(20)) % width.astype(np.uint64)).astype(np.int64) <= count
         np.minimum.at(signature.reshape(-1), bag[owned] * slots + slot[owned], time[owned])
-        going = time < signature.max(axis=1)[bag]
-        seed, time, width, lower, bag, count = (x[going] for x in (seed, time, width, lower, bag, count))
+        if turn >= look:  # later points can't change anything, so looking less often only costs a few of them
+            going = time < signature.max(axis=1)[bag]
+            seed, time, width, lower, bag, count = (x[going] for x in (seed, time, width, lower, bag, count))
+            look = turn + 1 + turn // 4
+        turn += 1
     return signature
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of each signature."""
-    bits = signature.view(np.uint64).reshape(len(signature), BANDS, BAND_ROWS)
+    bits = signature.view(np.uint64)[:, : BANDS * BAND_ROWS].reshape(len(signature), BANDS, BAND_ROWS)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bits.shape[:2])
     for k in range(BAND_ROWS):
         keys = mix(keys * np.uint64(3) + bits[:, :, k])
     return keys.view(np.int64)
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """Two bits of each slot, 32 slots in a 64-bit number."""
+    bits = (mix(signature.view(np.uint64)) >> np.uint64(62)).reshape(len(signature), -1, 32)
+    return np.bitwise_or.reduce(bits << np.arange(0, 64, 2, dtype=np.uint64), axis=2).view(np.int64)
+
+
+def different_slots(a: str, b: str, slots: int = SLOTS) -> Column:
+    """How many slots differ between two sketch columns (array<bigint>)."""
+    total = F.lit(0)
+    for k in range(slots // 32):
+        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        total += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(0x5555555555555555))
+    return total
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         row = 0
@@ -81,7 +105,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("id").slice(row, len(group)),
                 pa.array([hashlib.sha256(text).digest()[:16] for text in group], pa.binary(), mask=empty),
                 bands,
-            ], ["id", "digest", "bands"])
+                pa.array(list(sketches(signature)), pa.list_(pa.int64())),
+            ], ["id", "digest", "bands", "sketch"])
             row += len(group)
 
 
@@ -90,22 +115,22 @@ def _shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = 0
         for group in byte_groups(batch.column("text")):
             found = [shingles(text) for text in group]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id").slice(row, len(group)),
-                pa.array([e.tobytes() for e, _ in found], pa.binary()),
-                pa.array([c.astype(np.int32).tobytes() for _, c in found], pa.binary()),
-            ], ["id", "elements", "counts"])
+            bags = [np.repeat(elements, counts).astype(np.uint32).tobytes() for elements, counts in found]
+            sketch = sketches(bag_signatures(found, LONG_SLOTS))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").slice(row, len(group)), pa.array(bags, pa.binary()), pa.array(list(sketch), pa.list_(pa.int64()))],
+                ["id", "bag", "sketch"],
+            )
             row += len(group)
 
 
 def _verify(threshold: float):
-    def bag(elements, counts):
-        return np.frombuffer(elements.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.int32)
+    def bag(value: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(np.frombuffer(value.as_buffer(), np.uint32), return_counts=True)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch.column(c) for c in ("e1", "c1", "e2", "c2")), strict=True)
-            similar = [overlap(bag(e1, c1), bag(e2, c2)) >= threshold for e1, c1, e2, c2 in rows]
+            similar = [overlap(bag(x), bag(y)) >= threshold for x, y in zip(batch.column("bag1"), batch.column("bag2"), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     return verify
@@ -117,54 +142,61 @@ def near_duplicate_documents(documents: DataFrame, id_col: str, text_col: str, t
     Two texts are linked if the multisets of their five-word shingles have a
     weighted Jaccard similarity of at least ``threshold``; a class is
     everything connected by links. Equal texts count as one. Texts that agree
-    in a band of their signatures are candidates, and each link is verified on
-    the whole multisets. Rather than all pairs of a bucket, documents are first
-    compared with one leader of their buckets, for a few rounds; then exactly
-    those pairs are left that share a bucket and lie in different classes.
+    in a band of their signatures are candidates unless the signatures as a whole
+    rule it out, and each link is verified on the whole multisets (of 32-bit
+    shingle numbers). Rather than all pairs of a bucket, documents are first
+    compared with the likeliest of their buckets' leaders, for a few rounds; only
+    candidates that are then still in different classes are compared pair by pair.
 
     Null texts, texts without words and rows without an id are alone. Texts of
     one to four words match only texts with the same words. Rows that repeat
     an id share a class.
     """
     rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    signed = written(rows.where("id is not null").mapInArrow(_sign, "id bigint, digest binary, bands array<bigint>"), "signatures")
-    texts = signed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"), F.min("bands").alias("bands"))
+    signed = written(
+        rows.where("id is not null").mapInArrow(_sign, "id bigint, digest binary, bands array<bigint>, sketch array<bigint>"), "signatures"
+    )
+    texts = signed.where("digest is not null").groupBy("digest").agg(
+        F.min("id").alias("first"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+    )
     texts = written(texts, "distinct-texts")
-    member = texts.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
+    member = texts.select(F.col("first").alias("id"), "sketch", F.explode("bands").alias("bucket"))
     shared = member.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
     member = written(member.join(shared, "bucket"), "buckets")
-    bags = written(rows.join(member.select("id").distinct(), "id").mapInArrow(_shingle, "id bigint, elements binary, counts binary"), "shingles")
+    bags = written(rows.join(member.select("id").distinct(), "id").mapInArrow(_shingle, "id bigint, bag binary, sketch array<bigint>"), "shingles")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        first = bags.select(F.col("id").alias("a"), F.col("elements").alias("e1"), F.col("counts").alias("c1"))
-        second = bags.select(F.col("id").alias("b"), F.col("elements").alias("e2"), F.col("counts").alias("c2"))
-        both = pairs.join(first, "a").join(second, "b").select("a", "b", "e1", "c1", "e2", "c2")
+        first = bags.select(F.col("id").alias("a"), F.col("bag").alias("bag1"))
+        second = bags.select(F.col("id").alias("b"), F.col("bag").alias("bag2"))
+        both = pairs.join(first, "a").join(second, "b").select("a", "b", "bag1", "bag2")
         return written(both.mapInArrow(_verify(threshold), "a bigint, b bigint"), "verified")
 
     links = None
     classed = member.withColumn("class", F.col("id"))
     for turn in range(LEADER_ROUNDS + 1):
+        one = F.struct("id", "class", "sketch")
         mixed = classed.groupBy("bucket").agg(
-            F.min("class").alias("low"), F.max("class").alias("high"), F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("leader"),
-            F.min_by("class", F.xxhash64("id", F.lit(turn))).alias("led"),
+            F.min("class").alias("low"), F.max("class").alias("high"), F.min_by(one, F.xxhash64("id", "bucket", F.lit(turn))).alias("leader")
         ).where("low < high")
         if turn < LEADER_ROUNDS:
-            pairs = (
-                classed.join(mixed, "bucket").where("class <> led").groupBy("id", "leader").count()
-                .groupBy("id").agg(F.max_by("leader", F.struct("count", "leader")).alias("b")).withColumnRenamed("id", "a")
-            )
+            led = mixed.select("bucket", F.col("leader.id").alias("b"), F.col("leader.class").alias("other"), F.col("leader.sketch").alias("theirs"))
+            near = classed.join(led, "bucket").where("class <> other").withColumn("differ", different_slots("sketch", "theirs"))
+            pairs = near.where(F.col("differ") <= MOST_DIFFERENT).groupBy(F.col("id").alias("a")).agg(F.min_by("b", F.struct("differ", "b")).alias("b"))
         else:
-            open_members = written(classed.join(mixed.select("bucket"), "bucket"), "open-buckets")
-            other = open_members.select("bucket", F.col("id").alias("b"), F.col("class").alias("other"))
-            pairs = open_members.withColumnRenamed("id", "a").join(other, "bucket").where("class < other").select("a", "b").distinct()
+            left = classed.join(mixed.select("bucket"), "bucket").select("id", "bucket", "class")
+            left = left.join(bags.select("id", "sketch").join(texts.select(F.col("first").alias("id"), "bands"), "id"), "id")
+            left = written(left, "open-buckets")
+            right = left.withColumnsRenamed({"id": "b", "class": "other", "sketch": "theirs", "bands": "buckets"})
+            near = (F.col("class") < F.col("other")) & (different_slots("sketch", "theirs", LONG_SLOTS) <= LONG_DIFFERENT)
+            # A pair with several buckets in common is taken in the first of them.
+            once = F.array_min(F.array_intersect("bands", "buckets")) == F.col("own")
+            pairs = left.withColumnsRenamed({"id": "a", "bucket": "own"}).join(right, (F.col("own") == F.col("bucket")) & near & once).select("a", "b")
         pairs = written(pairs, "candidates")
-        if links is not None and pairs.isEmpty():
-            break
         found = verified(pairs)
         links = found if links is None else links.unionByName(found)
         classes = written(connected_components(links), "classes")
         classed = member.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
-            "id", "bucket", F.coalesce("component", "id").alias("class")
+            "id", "bucket", "sketch", F.coalesce("component", "id").alias("class")
         )
     of_text = texts.select("digest", "first").join(classes, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first").alias("class_id")
