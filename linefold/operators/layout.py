@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,11 @@ def repartition_table(df: DataFrame, n: int, *cols: str) -> DataFrame:
 def coalesce_table(df: DataFrame, n: int = 1) -> DataFrame:
     """Merge partitions down to at most ``n`` without a shuffle.
 
-    An input that already has ``n`` or fewer partitions is returned as is:
-    Catalyst folds stacked coalesces into the outermost one, which could
-    otherwise raise the count.
+    Stacked on another coalesce, the outermost count holds.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    return df if df.rdd.getNumPartitions() <= n else df.coalesce(n)
+    return df.coalesce(n)
 
 
 def split_settings(hint: int = 0, cap: int = 0, floor: int = 0) -> dict[str, str]:
@@ -72,30 +71,38 @@ def resplit_text(
 
     One output file per input split: a higher hint gives smaller files, the
     cap bounds them and the floor wins over both. The settings apply while
-    the copy runs and are restored afterwards.
+    the copy runs and are restored afterwards. Files in subfolders, also in
+    ``name=value`` ones, are copied too; the copy itself is flat.
     """
     guard_destination(spark, dst, [src])
     with session_settings(spark, split_settings(hint, cap, floor)):
-        spark.read.text(src).write.mode(mode).text(dst)
+        spark.read.option("recursiveFileLookup", "true").text(src).write.mode(mode).text(dst)
 
 
 def compact_files(
     spark: SparkSession, src: str, dst: str, fmt: str = "parquet",
     target_bytes: int = DEFAULT_COMPACT_TARGET, mode: str = "errorifexists",
 ) -> int:
-    """Rewrite the dataset at ``src`` into about ``total / target_bytes`` files.
+    """Rewrite the dataset at ``src``, subfolders included, as files near ``target_bytes``.
 
-    Rows are spread evenly over that many tasks, one file each, by a hash
-    of each row's scan position (``monotonically_increasing_id``): as even
-    as round robin, but without the full sort Spark adds before a
-    round-robin shuffle, and deterministic because the input is a file
-    scan. Returns the number of files aimed at.
+    The scan packs small files into splits of that size and each split
+    becomes one file, so no row is shuffled. In a dataset partitioned by
+    ``name=value`` folders these columns are kept as folders; there the rows
+    are first gathered by folder. Returns the number of files aimed at.
     """
     guard_destination(spark, dst, [src])
-    df = spark.read.format(fmt).load(src)
-    n = max(1, math.ceil(total_bytes(spark, src) / target_bytes))
-    df.repartition(n, F.monotonically_increasing_id()).write.mode(mode).format(fmt).save(dst)
-    return n
+    df = spark.read.format(fmt).option("recursiveFileLookup", "true").load(src)
+    some = df.select("_metadata.file_path").first()
+    below = some.file_path.rpartition(f"/{src.rstrip('/').rpartition('/')[2]}/")[2] if some else ""
+    folders = [c for c in re.findall(r"([^/=]+)=[^/]*/", below) if c not in df.columns]
+    with session_settings(spark, split_settings(1, target_bytes)):
+        if folders:
+            path = F.url_decode(F.col("_metadata.file_path"))
+            df = df.select("*", *(F.regexp_extract(path, f"/{re.escape(c)}=([^/]*)/", 1).alias(c) for c in folders))
+            df.hint("rebalance", *folders).write.partitionBy(*folders).mode(mode).format(fmt).save(dst)
+        else:
+            df.write.mode(mode).format(fmt).save(dst)
+    return max(1, math.ceil(total_bytes(spark, src) / target_bytes))
 
 
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
@@ -107,33 +114,3 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """
     files = list_files(spark, path)
     return spark.createDataFrame(files, "path string, length bigint")
-
-
-def spread(df: DataFrame, key: str | None, min_partitions: int | None = None) -> DataFrame:
-    """Hash-spread ``df`` by ``key`` when its scan would leave most cores idle.
-
-    A small or unsplittable input (one file, one row group, one compressed
-    text file) is scanned by very few tasks; CPU-heavy steps after it
-    (tokenizing, JSON parsing) would then run on a few cores. Only when the
-    input has at most half as many partitions as ``min_partitions``
-    (default: the cluster's parallelism) are rows spread over
-    ``min_partitions`` by a hash of ``key`` (or, without a key, of each
-    row's scan position), which stays deterministic if a task is retried. Split counts overstate a narrow scan (a file with one
-    large row group yields several splits but only one holds rows), hence
-    the margin. Inputs of more than a few hundred megabytes per core are
-    split into at least one partition per core by Spark itself and are
-    returned unchanged, with no shuffle.
-
-    Use it right after a scan (and projections): the partition count is
-    then known from the file splits, whereas on a plan with shuffles
-    adaptive execution would run them to learn the count.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > wanted:
-        return df
-    if key is None:
-        # No key column: hash each row's scan position, which a retried scan
-        # task reproduces exactly.
-        positioned = df.withColumn("_pos", F.monotonically_increasing_id())
-        return positioned.repartition(wanted, "_pos").drop("_pos")
-    return df.repartition(wanted, key)

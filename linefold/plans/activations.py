@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linefold.operators.aggregate import first_by_order
 from linefold.operators.reuse import checkpoint_table
@@ -22,6 +23,24 @@ def first_row_per_group(spark: SparkSession, tables: str) -> DataFrame:
     return first.select("device_id", "activation_id", "user_id", "activated_at")
 
 
+def device_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many devices first active on a day come back on each later day.
+
+    One row per ``cohort_day`` and ``day_offset`` with a returning device:
+    ``devices``, ``cohort_devices`` (all of that day's first-timers) and
+    ``retention``, their share.
+    """
+    days = load_table(spark, tables, ACTIVATIONS).select("device_id", F.to_date("activated_at").alias("day")).distinct()
+    first = days.groupBy("device_id").agg(F.min("day").alias("cohort_day"))
+    active = days.join(first, "device_id").groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_offset")).agg(
+        F.count(F.lit(1)).alias("devices")
+    )
+    cohorts = first.groupBy("cohort_day").agg(F.count(F.lit(1)).alias("cohort_devices"))
+    return active.join(cohorts, "cohort_day").select(
+        "cohort_day", "day_offset", "devices", "cohort_devices", (F.col("devices") / F.col("cohort_devices")).alias("retention")
+    )
+
+
 def parquet_checkpoint_reshape_job(spark: SparkSession, tables: str, directory: str | None = None) -> DataFrame:
     """Checkpoint the activations table and return it as one partition.
 
@@ -42,3 +61,13 @@ QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY activated_at, activat
 """
 
 ACTIVATIONS_SQL = "SELECT * FROM activations"
+
+DEVICE_RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT device_id, activated_at::DATE AS day FROM activations),
+     firsts AS (SELECT device_id, min(day) AS cohort_day FROM days GROUP BY device_id),
+     sizes AS (SELECT cohort_day, count(*) AS cohort_devices FROM firsts GROUP BY cohort_day)
+SELECT cohort_day, (day - cohort_day)::INT AS day_offset, count(*) AS devices, cohort_devices,
+       count(*) / cohort_devices AS retention
+FROM days JOIN firsts USING (device_id) JOIN sizes USING (cohort_day)
+GROUP BY cohort_day, day, cohort_devices
+"""

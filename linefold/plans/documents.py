@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.functions.tokens import LINE_BREAK_PATTERN, tokens_space
-from linefold.operators import layout, text
+from linefold.operators import text
 from linefold.workspace import load_table
 
 DOCUMENTS = "documents"
 
 
 def _texts(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
-    docs = load_table(spark, tables, DOCUMENTS).select("doc_id", *cols)
-    return layout.spread(docs, "doc_id")
+    return load_table(spark, tables, DOCUMENTS).select("doc_id", *cols)
 
 
 def text_lines_of(text_col: str = "text") -> F.Column:

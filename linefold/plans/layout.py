@@ -33,7 +33,7 @@ def repartition_table(spark: SparkSession, tables: str, n: int = 64) -> DataFram
     return layout.repartition_table(load_table(spark, tables, TEXT_LINES), n)
 
 
-def coalesce_table(spark: SparkSession, tables: str, n: int = 1) -> DataFrame:
+def coalesce_table(spark: SparkSession, tables: str, n: int = 8) -> DataFrame:
     """``text_lines`` in at most ``n`` partitions, merged without a shuffle."""
     return layout.coalesce_table(load_table(spark, tables, TEXT_LINES), n)
 
@@ -55,6 +55,37 @@ def redelivered_line_dedup(spark: SparkSession, tables: str, dest: str | None =
 # --- incremental word counts ------------------------------------------------------
 
 
+def _with_counts_of(batch: DataFrame, current: DataFrame | None) -> DataFrame:
+    counts = text.word_count(batch, "line", "whitespace")
+    if current is None:
+        return counts
+    return current.unionByName(counts).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
+def merge_arrivals(spark: SparkSession, lines: DataFrame, target: str) -> bool:
+    """Add the word counts of those ``lines`` that arrived after the last merge.
+
+    Each snapshot records how far arrivals have been applied, by
+    ``arrived_at`` and ``line_id``, so lines that arrive after a merge are
+    counted by the next one and none is counted twice. Returns whether there
+    was anything new.
+    """
+    applied = snapshots.read_latest(spark, target, "arrivals")
+    last = None if applied is None else applied.first()
+    if last is not None:
+        at = _instant(last.arrived_at)
+        lines = lines.where((F.col("arrived_at") > at) | ((F.col("arrived_at") == at) & (F.col("line_id") > last.line_id)))
+    newest = lines.agg(F.max(F.struct("arrived_at", "line_id")).alias("m")).select("m.*")
+    mark = newest.first()
+    if mark.arrived_at is None:
+        return False
+    counted = lines.where(F.struct("arrived_at", "line_id") <= F.struct(_instant(mark.arrived_at), F.lit(mark.line_id)))
+    merged = _with_counts_of(counted, snapshots.read_latest(spark, target))
+    arrivals = spark.createDataFrame([(mark.arrived_at, mark.line_id)], "arrived_at timestamp_ntz, line_id bigint")
+    snapshots.write_next(target, {"arrivals": arrivals, "data": merged}, spark)
+    return True
+
+
 def merge_word_counts(spark: SparkSession, batch: DataFrame, batch_id: str, target: str) -> bool:
     """Add the whitespace word counts of ``batch`` to the table at ``target``.
 
@@ -65,11 +96,7 @@ def merge_word_counts(spark: SparkSession, batch: DataFrame, batch_id: str, targ
     applied = set() if applied_df is None else {r.batch_id for r in applied_df.collect()}
     if batch_id in applied:
         return False
-    counts = text.word_count(batch, "line", "whitespace")
-    current = snapshots.read_latest(spark, target)
-    merged = counts if current is None else (
-        current.unionByName(counts).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    )
+    merged = _with_counts_of(batch, snapshots.read_latest(spark, target))
     batches = spark.createDataFrame([(b,) for b in sorted(applied | {batch_id})], "batch_id string")
     snapshots.write_next(target, {"batches": batches, "data": merged}, spark)
     return True
@@ -100,19 +127,14 @@ def incremental_word_count_merge(
     """Apply ``text_lines`` in arrival batches to a running word-count table.
 
     Batches are cut by ``arrived_at`` at ``cuts`` (default the 1st of each
-    month). Returns the target table after all batches: ``word``, ``cnt``.
+    month). A later call with the same ``target`` adds only lines that have
+    arrived since. Returns the target table after all batches: ``word``, ``cnt``.
     """
     target = target or scratch_path(spark, "word-count-merge")
-    lines = load_table(spark, tables, TEXT_LINES).select("line", "arrived_at")
+    lines = load_table(spark, tables, TEXT_LINES).select("line_id", "line", "arrived_at")
     cuts = sorted(cuts) if cuts is not None else month_starts(spark, lines)
-    edges = [None, *cuts, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("arrived_at") >= _instant(lo))
-        if hi is not None:
-            cond = cond & (F.col("arrived_at") < _instant(hi))
-        merge_word_counts(spark, lines.where(cond), f"{lo}/{hi}", target)
+    for until in [*cuts, None]:
+        merge_arrivals(spark, lines if until is None else lines.where(F.col("arrived_at") < _instant(until)), target)
     result = snapshots.read_latest(spark, target)
     if result is None:
         return spark.createDataFrame([], "word string, cnt bigint")

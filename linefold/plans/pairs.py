@@ -67,8 +67,8 @@ def _checked_pairs(
 
 
 def parse_pairs_strict(spark: SparkSession, tables: str) -> DataFrame:
-    """``line_id``, ``k``, ``v`` for every line; any invalid line fails the query."""
-    return parse_pairs(_raw(spark, tables).select("line_id", "line"), "line", keep=["line_id"], on_error="fail")
+    """``line_id``, ``k``, ``v`` for every line of the checked files; any invalid line fails the query."""
+    return parse_pairs(load_table(spark, tables, "valid_pair_lines").select("line_id", "line"), "line", keep=["line_id"], on_error="fail")
 
 
 def parse_pairs_lenient(spark: SparkSession, tables: str) -> DataFrame:
@@ -200,6 +200,16 @@ def _pairs_back(spark: SparkSession, dest: str) -> DataFrame:
     return read_key_values(spark, dest, "bigint", "bigint", key="k", value="v")
 
 
+def _sorted_back(spark: SparkSession, dest: str) -> DataFrame:
+    """The written pairs as rows ordered by k, then v.
+
+    Reading files back promises no order. The position breaks ties, so a
+    pair that repeats very often spans several tasks.
+    """
+    back = _pairs_back(spark, dest).withColumn("_tie", F.monotonically_increasing_id())
+    return ordering.sort_by_composite_key(back, ["k", "v", "_tie"]).drop("_tie")
+
+
 def pair_sort_by_key_job(
     spark: SparkSession, tables: str, on_error: str = "fail", dest: str | None = None,
     quarantine: str | None = None,
@@ -223,23 +233,21 @@ def sort_pairs_by_key(
     Returns the rows read back from the files.
     """
     if "line_id" in lines.columns:
-        spread = layout.spread(lines.select("line_id", "line"), "line_id")
-        pairs = checked_pairs(spread, on_error, quarantine, keep=("line_id",))
+        pairs = checked_pairs(lines.select("line_id", "line"), on_error, quarantine, keep=("line_id",))
         tie = F.xxhash64("line_id")
     else:
-        spread = layout.spread(lines.select("line"), None)
-        pairs = checked_pairs(spread, on_error, quarantine)
+        pairs = checked_pairs(lines.select("line"), on_error, quarantine)
         tie = F.xxhash64(F.monotonically_increasing_id())
     tied = pairs.withColumn("_tie", tie)
     write_sorted_key_values(tied, "k", "v", dest, order=["k", "_tie"], mode="overwrite")
-    return _pairs_back(lines.sparkSession, dest)
+    return _sorted_back(lines.sparkSession, dest)
 
 
 def _sorted_pairs_job(spark, tables, on_error, dest, quarantine, label, reduce) -> DataFrame:
     dest = dest or scratch_path(spark, label)
     pairs = _checked_pairs(spark, tables, on_error, quarantine)
     write_sorted_key_values(reduce(pairs), "k", "v", dest, order=["k", "v"], mode="overwrite")
-    return _pairs_back(spark, dest)
+    return _sorted_back(spark, dest)
 
 
 def pair_distinct_sorted_job(
@@ -294,6 +302,11 @@ def pair_distinct_sorted_quarantined(spark: SparkSession, tables: str) -> DataFr
     return pair_distinct_sorted_job(spark, tables, on_error="quarantine")
 
 
+def pair_composite_min_quarantined(spark: SparkSession, tables: str) -> DataFrame:
+    """:func:`pair_composite_min_job` for dirty input: invalid lines are quarantined."""
+    return pair_composite_min_job(spark, tables, on_error="quarantine")
+
+
 def pair_first_per_key_quarantined(spark: SparkSession, tables: str) -> DataFrame:
     """:func:`pair_first_per_key_job` for dirty input: invalid lines are quarantined."""
     return pair_first_per_key_job(spark, tables, on_error="quarantine")
@@ -327,6 +340,8 @@ FROM (
 )
 """
 VALID_PAIRS_SQL = f"SELECT line_id, k, v FROM ({MARKED_PAIRS_SQL}) WHERE valid"
+# The checked files hold valid lines only.
+PARSE_PAIRS_STRICT_SQL = VALID_PAIRS_SQL.replace("FROM pair_lines", "FROM valid_pair_lines")
 
 PARSE_PAIRS_LENIENT_SQL = f"SELECT line_id, valid, k, v FROM ({MARKED_PAIRS_SQL})"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.sources.json import allow_repeated_names, integer_field, json_object, object_fields, string_field
@@ -58,13 +58,15 @@ def person_field_null_profile(spark: SparkSession, tables: str) -> DataFrame:
     allow_repeated_names(spark)
     records = load_table(spark, tables, PERSON_JSON).select("record_id", "json")
     objects = records.select("record_id", json_object("json").alias("obj")).where(F.col("obj").isNotNull())
-    n_objects = objects.agg(F.count(F.lit(1))).scalar()
     fields = object_fields(objects, "obj", ["record_id"])
     per_field = fields.groupBy("field").agg(
         F.count(F.when(~F.col("is_null"), 1)).alias("present"),
         F.count(F.when(F.col("is_null"), 1)).alias("null_valued"),
+        F.count(F.when(F.coalesce("position", F.lit(0)) == 0, 1)).alias("firsts"),
     )
-    return per_field.select(
+    # Every object has one first row, so these add up to the number of objects.
+    total = per_field.withColumn("objects", F.sum("firsts").over(Window.partitionBy(F.lit(1)))).where("field is not null")
+    return total.select(
         "field", "present", "null_valued",
-        (n_objects - F.col("present") - F.col("null_valued")).cast("bigint").alias("absent"),
+        (F.col("objects") - F.col("present") - F.col("null_valued")).cast("bigint").alias("absent"),
     )

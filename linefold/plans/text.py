@@ -19,7 +19,7 @@ from linefold.functions.tokens import (
     tokens_space,
     tokens_whitespace,
 )
-from linefold.operators import aggregate, approx, layout, ordering, reuse, text
+from linefold.operators import aggregate, approx, ordering, reuse, text
 from linefold.sinks.text import read_key_values, write_sharded, write_sorted_key_values
 from linefold.workspace import load_table, scratch_path
 
@@ -27,11 +27,9 @@ TEXT_LINES = "text_lines"
 
 
 def _lines(spark: SparkSession, tables: str, *cols: str) -> DataFrame:
-    """``text_lines`` (only ``cols``), spread over all cores when the scan is narrow."""
+    """``text_lines``, or only its ``cols``."""
     df = load_table(spark, tables, TEXT_LINES)
-    if cols:
-        df = df.select(*cols, *([] if "line_id" in cols else ["line_id"]))
-    return layout.spread(df, "line_id").select(*(cols or df.columns))
+    return df.select(*cols) if cols else df
 
 
 # --- tokens -------------------------------------------------------------

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefold.operators.ordering import sort_by_composite_key
 from linefold.workspace import guard_destination, input_roots
 
 MODES = ("errorifexists", "overwrite")
@@ -77,7 +78,7 @@ def write_sorted_key_values(
     """
     _guard(df, path)
     cols = list(order) if order else [key]
-    lines = df.orderBy(*cols).select(key_value_line(key, value).alias("value"))
+    lines = sort_by_composite_key(df, cols).select(key_value_line(key, value).alias("value"))
     lines.write.mode(_check_mode(mode)).text(path)
 
 
@@ -116,8 +117,6 @@ def read_key_values(
     Lines are split at LF only, so keys holding CR or tabs survive.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
-    pattern = r"(?s)^(.*)\t([^\t]*)\z"
-    return raw.select(
-        F.regexp_extract("value", pattern, 1).cast(key_type).alias(key),
-        F.regexp_extract("value", pattern, 2).cast(value_type).alias(value),
-    )
+    last = F.substring_index("value", "\t", -1)
+    first = F.expr("left(value, length(value) - length(substring_index(value, '\t', -1)) - 1)")
+    return raw.select(first.cast(key_type).alias(key), last.cast(value_type).alias(value))

@@ -33,7 +33,10 @@ def json_object(text: Column | str) -> Column:
     """The value as a variant when it is a well-formed JSON object, else NULL."""
     c = F.col(text) if isinstance(text, str) else text
     v = F.try_parse_json(c)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT<"), v)
+    # The parser stops after the first value; text after it only fails inside a list and an object.
+    alone = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))).isNotNull()
+    alone &= F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
+    return F.when(F.schema_of_variant(v).startswith("OBJECT<") & alone, v)
 
 
 def string_field(obj: Column, name: str) -> Column:
@@ -49,7 +52,10 @@ def integer_field(obj: Column, name: str) -> Column:
 
 
 def object_fields(df: DataFrame, obj: str, keep: list[str]) -> DataFrame:
-    """One row per top-level field of each object: ``keep``, ``field``, ``is_null``."""
+    """One row per top-level field of each object: ``keep``, ``field``, ``is_null``, ``position`` from 0.
+
+    An object without fields gives one row of NULLs.
+    """
     spark = df.sparkSession
     pairs = df.lateralJoin(spark.tvf.variant_explode(F.col(obj).outer()))
-    return pairs.select(*keep, F.col("key").alias("field"), F.is_variant_null("value").alias("is_null"))
+    return pairs.select(*keep, F.col("key").alias("field"), F.is_variant_null("value").alias("is_null"), F.col("pos").alias("position"))

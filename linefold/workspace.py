@@ -139,8 +139,19 @@ def guard_destination(spark: SparkSession, dest: str, sources: list[str]) -> Non
 
 
 def input_roots(df: DataFrame) -> list[str]:
-    """Files a DataFrame reads (its scan inputs), for destination checks."""
-    return list(df.inputFiles())
+    """Root folders of the tables a DataFrame reads, for destination checks.
+
+    Taken from the plan as written, so cached inputs count, and one path per
+    table, however many files it has.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for k in range(leaves.size()):
+        leaf = leaves.apply(k)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and hasattr(leaf.relation(), "location"):
+            paths = leaf.relation().location().rootPaths()
+            roots += [str(paths.apply(i).toString()) for i in range(paths.size())]
+    return roots
 
 
 @contextlib.contextmanager

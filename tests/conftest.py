@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "text_lines", "pair_lines", "person_json", "int_lists", "withdraw_records",
-    "activations", "file_catalog", "documents",
+    "activations", "file_catalog", "documents", "events", "valid_pair_lines",
 ]
 
 

@@ -116,14 +116,6 @@ def test_partition_profile_and_resizing(spark):
     assert sum(r.bytes for r in prof) == sum(2 * (i % 3) for i in range(100))
     assert len(prof) <= 5
     assert layout.coalesce_table(layout.repartition_table(df, 5), 2).rdd.getNumPartitions() == 2
-    assert layout.coalesce_table(df.coalesce(1), 4).rdd.getNumPartitions() == 1
-
-
-def test_spread_only_narrow_inputs(spark):
-    df = spark.range(1000).coalesce(1)
-    assert layout.spread(df, "id", 4).rdd.getNumPartitions() == 4
-    wide = spark.range(0, 1000, 1, 8)
-    assert layout.spread(wide, "id", 4) is wide
 
 
 def test_persisted_releases_and_checkpoint_writes_to_directory(spark):

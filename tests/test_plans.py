@@ -28,7 +28,7 @@ def wide_lines(spark):
 
 
 def test_word_count_has_one_shuffle_and_partial_aggregate(wide_lines):
-    plan = optimized_physical(text_ops.word_count(layout.spread(wide_lines, "line_id", 4).select("line")))
+    plan = optimized_physical(text_ops.word_count(wide_lines.select("line")))
     assert plan.count("Exchange") == 1
     assert "hashpartitioning(word" in plan
     assert "partial_count" in plan
@@ -36,7 +36,7 @@ def test_word_count_has_one_shuffle_and_partial_aggregate(wide_lines):
 
 def test_scan_reads_only_needed_columns(spark):
     plan = optimized_physical(text.word_count(spark, scale_dir("sf0.01")))
-    assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
+    assert "ReadSchema: struct<line:string>" in plan
     plan = optimized_physical(pairs.sum_by_key(spark, scale_dir("sf0.01")))
     assert "ReadSchema: struct<line:string>" in plan
 

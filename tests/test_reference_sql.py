@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linefold.plans import activations, documents, files, layout, lists, pairs, text, withdrawals
+from linefold.plans import activations, documents, events, files, layout, lists, pairs, text, withdrawals
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = [
@@ -29,6 +29,10 @@ CASES = [
     ("wordcount_tuple_report_job", text.wordcount_tuple_report_job, text.WORDCOUNT_TUPLE_REPORT_SQL),
     ("cache_shared_result", text.cache_shared_result, text.CACHE_SHARED_RESULT_SQL),
     ("repartition_table", layout.repartition_table, layout.TEXT_LINES_SQL),
+    ("device_retention", activations.device_retention, activations.DEVICE_RETENTION_SQL),
+    ("event_value_by_type", events.event_value_by_type, events.EVENT_VALUE_BY_TYPE_SQL),
+    ("parse_pairs_strict", pairs.parse_pairs_strict, pairs.PARSE_PAIRS_STRICT_SQL),
+    ("pair_composite_min_quarantined", pairs.pair_composite_min_quarantined, pairs.DISTINCT_KV_SQL),
     ("coalesce_table", layout.coalesce_table, layout.TEXT_LINES_SQL),
     ("redelivered_line_dedup", layout.redelivered_line_dedup, layout.FIRST_DELIVERIES_SQL),
     ("incremental_word_count_merge", layout.incremental_word_count_merge, text.WORD_COUNT_SQL),
