@@ -66,14 +66,14 @@ def judge_hosts(counts: DataFrame) -> DataFrame:
     host with a few documents isn't judged by them alone.
     """
     hosts = counts.groupBy("host").agg(F.count("*").alias("documents"), F.count_if("breaks").alias("broken"))
-    share = F.col("broken") / F.col("documents")
-    total = hosts.agg(
-        (F.sum("broken") / F.sum("documents")).alias("mean"), F.var_pop(share).alias("spread"), F.avg(1 / F.col("documents")).alias("chance")
-    ).first()
-    mean, spread, chance = (float(x or 0) for x in total)
+    n, k = F.col("documents").cast("double"), F.col("broken")
+    sums = hosts.agg(F.count("*"), F.sum(n), F.sum(k), F.sum(n * n), F.sum(k * k / n)).first()
+    count, total, broken, squares, spread = (float(x or 0) for x in sums)
+    mean = broken / max(total, 1)
     noise = mean * (1 - mean)
-    beyond = max(spread - noise * chance, noise * 1e-4)
-    weight = max((noise - spread) / beyond, 1.0) if beyond else 1.0
+    # What the hosts' rates vary beyond the variance that equal hosts would show.
+    beyond = (spread - mean * mean * total - (count - 1) * noise) / max(total - squares / max(total, 1), 1)
+    weight = max(noise / max(beyond, noise * 1e-4) - 1, 1.0) if noise else 1.0
     rate = (F.col("broken") + weight * mean) / (F.col("documents") + weight)
     return hosts.withColumn("rate", rate).withColumn("host_failed", F.col("rate") > HOST_LIMIT)
 
