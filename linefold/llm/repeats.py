@@ -21,7 +21,9 @@ INNER = 16
 #: Windows in one run at most.
 RUN = 32
 BUCKET_BYTES = 16_000_000
-GROUP_BYTES = 1_000_000
+#: Texts worked on at a time, small enough for the processor's cache, and names sent on at a time.
+GROUP_BYTES = 250_000
+PACK_NAMES = 500_000
 
 
 def doubled_names(data: np.ndarray, length: int, names: np.ndarray | None = None, known: int = 1) -> np.ndarray:
@@ -37,9 +39,11 @@ def doubled_names(data: np.ndarray, length: int, names: np.ndarray | None = None
         step = min(known, length - known)
         if len(names) <= step:
             return names[:0]
-        names = (names[:-step] * np.uint64(0x9E3779B97F4A7C15)) ^ (names[step:] + np.uint64(0x2545F4914F6CDD1D))
-        names = (names ^ (names >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        names ^= names >> np.uint64(32)
+        # Another factor at each length; the parts stay in order.
+        factor = np.uint64(0x9E3779B97F4A7C17 + (known + step << 32))
+        first = names[:-step] * factor
+        first += names[step:]
+        names = first
         known += step
     return names
 
@@ -67,12 +71,12 @@ class Runs:
         ends = np.cumsum([len(t) for t in texts])
         starts = ends - [len(t) for t in texts]
         inner = doubled_names(data, INNER)
-        self.windows = doubled_names(data, LENGTH, inner, INNER)
+        self.windows = mix(doubled_names(data, LENGTH, inner, INNER))
         self.text = self.first = self.last = np.zeros(0, np.int64)
         self.inner = self.span = np.zeros(0, np.uint64)
         if not len(self.windows):
             return
-        lowest = lowest_within(inner, LENGTH - INNER + 1)
+        lowest = lowest_within(mix(inner), LENGTH - INNER + 1)
         counts = np.maximum(ends - starts - LENGTH + 1, 0)
         at = np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
         if not len(at):
@@ -94,30 +98,51 @@ PACKED = "bucket int, groups binary, names binary, ids binary"
 FOUND = "id bigint, name bigint, settled boolean"
 
 
-def _pack(groups: np.ndarray, names: np.ndarray, ids: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Rows of names for the exchange, one for each bucket.
+def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Rows of names for the exchange, one for each bucket, from arrays of groups, names and ids.
 
     Of equal names only the smallest id competes with other tasks' (a name
     that very many documents share stays small); the others are already
     known to repeat it and pass through negative buckets.
     """
+    if not parts:
+        return
+    groups, names, ids = (np.concatenate(column) for column in zip(*parts, strict=True))
     order = np.lexsort((ids, names))
     groups, names, ids = groups[order], names[order], ids[order]
     first = np.concatenate([[True], names[1:] != names[:-1]])
-    smallest = ids[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    later = ids > ids[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    kept = np.flatnonzero(first | (later & np.concatenate([[True], ids[1:] != ids[:-1]])))
+    groups, names, ids, later = groups[kept], names[kept], ids[kept], later[kept]
     target = (groups % np.uint64(buckets)).astype(np.int64)
-    target[ids > smallest] = -1 - target[ids > smallest]
-    kept = first | ((ids > smallest) & np.concatenate([[True], (ids[1:] != ids[:-1]) | (names[1:] != names[:-1])]))
-    order = np.flatnonzero(kept)[np.argsort(target[kept], kind="stable")]
-    target = target[order]
+    target[later] = -1 - target[later]
+    order = np.lexsort((ids, target))
+    target, names, ids = target[order], names[order], ids[order]
+    # Within a bucket 32 more bits tell groups apart; names that are their own group need none.
+    rest = (groups[order] // np.uint64(buckets)).astype(np.uint32)
+    alone = np.array_equal(groups[order], names.view(np.uint64))
     edges = np.append(np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]])), len(target))
-    rows = [(int(target[a]), *(x[order[a:b]].tobytes() for x in (groups, names, ids))) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    rows = [
+        (int(target[a]), b"" if alone else rest[a:b].tobytes(), names[a:b].tobytes(), ids[a:b].tobytes())
+        for a, b in zip(edges[:-1], edges[1:], strict=True)
+    ]
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
     yield pa.RecordBatch.from_arrays(
-        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-        ["bucket", "groups", "names", "ids"],
+        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["bucket", "groups", "names", "ids"]
     )
 
 
+def _packed(parts: Iterator[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > PACK_NAMES:
+            yield from _pack(held, buckets)
+            held, size = [], 0
+    yield from _pack(held, buckets)
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Names of one bucket: which ids repeat a name of a smaller id, and which must look closer.
 
@@ -125,55 +150,67 @@ def _compare(table: pa.Table) -> pa.Table:
     the first holder of a name if its group has other names from other ids:
     parts of what is under the name may still be found there.
     """
-    groups, names, ids = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("groups", np.uint64), ("names", np.int64), ("ids", np.int64)))
+    groups, names, ids = (
+        np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("groups", np.uint32), ("names", np.int64), ("ids", np.int64))
+    )
     if table["bucket"][0].as_py() < 0:
         return pa.table({"id": ids, "name": names, "settled": np.ones(len(ids), bool)})
-    order = np.lexsort((ids, names, groups))
-    groups, names, ids = groups[order], names[order], ids[order]
-    new_group = np.concatenate([[True], groups[1:] != groups[:-1]])
-    new_name = new_group | np.concatenate([[True], names[1:] != names[:-1]])
+    order = np.lexsort((ids, names, groups) if len(groups) else (ids, names))
+    names, ids = names[order], ids[order]
+    new_name = np.concatenate([[True], names[1:] != names[:-1]])
+    if len(groups):
+        groups = groups[order]
+        new_group = np.concatenate([[True], groups[1:] != groups[:-1]])
+        new_name |= new_group
+    else:
+        new_group = new_name
     settled = ids > ids[np.flatnonzero(new_name)[np.cumsum(new_name) - 1]]
     begins = np.flatnonzero(new_group)
     mixed = (np.add.reduceat(new_name.astype(np.int64), begins) > 1) & (np.minimum.reduceat(ids, begins) < np.maximum.reduceat(ids, begins))
-    told = settled | (mixed[np.cumsum(new_group) - 1] & ~settled)
+    told = settled | mixed[np.cumsum(new_group) - 1]
     return pa.table({"id": ids[told], "name": names[told], "settled": settled[told]})
 
 
+def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Runs]]:
+    """Row number of the first text, ids and runs of a few texts at a time."""
+    ids, row = batch.column("id").to_numpy(), 0
+    for texts in byte_groups(batch.column("text"), GROUP_BYTES):
+        yield row, ids[row : row + len(texts)], Runs(texts)
+        row += len(texts)
+
+
 def _all_runs(buckets: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, row = batch.column("id").to_numpy(), 0
-            for texts in byte_groups(batch.column("text"), GROUP_BYTES):
-                found = Runs(texts)
-                if len(found.first):
-                    yield from _pack(found.inner, found.span.view(np.int64), ids[row : row + len(texts)][found.text], buckets)
-                row += len(texts)
+        parts = ((r.inner, r.span.view(np.int64), ids[r.text]) for batch in batches for _, ids, r in _groups(batch) if len(r.first))
+        return _packed(parts, buckets)
 
     return runs
 
 
 def _open_windows(buckets: int):
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            ids, row = batch.column("id").to_numpy(), 0
-            for texts in byte_groups(batch.column("text"), GROUP_BYTES):
-                found = Runs(texts)
-                wanted = [batch.column("open")[row + k].values.to_numpy() for k in range(len(texts))]
-                pick = _among(found, wanted)
+            for row, ids, found in _groups(batch):
+                pick = _among(found, [batch.column("open")[row + k].values.to_numpy() for k in range(len(ids))])
                 size = found.last[pick] - found.first[pick] + 1
                 at = np.repeat(found.first[pick] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-                names = found.windows[at]
-                if len(names):
-                    yield from _pack(names, names.view(np.int64), np.repeat(ids[row : row + len(texts)][found.text[pick]], size), buckets)
-                row += len(texts)
+                if len(at):
+                    names = found.windows[at]
+                    yield names, names.view(np.int64), np.repeat(ids[found.text[pick]], size)
+
+    return lambda batches: _packed(parts(batches), buckets)
+
 
-    return windows
+def _holds(names: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which ``values`` are among ``names``."""
+    names = np.sort(names)
+    return names[np.minimum(np.searchsorted(names, values), len(names) - 1)] == values if len(names) else np.zeros(len(values), bool)
 
 
 def _among(runs: Runs, names: list[np.ndarray]) -> np.ndarray:
     """Runs whose span is among the names given for their text."""
     edges = np.searchsorted(runs.text, np.arange(len(names) + 1))
-    found = [a + np.flatnonzero(np.isin(runs.span[a:b].view(np.int64), own)) for a, b, own in zip(edges[:-1], edges[1:], names, strict=True)]
+    found = [a + np.flatnonzero(_holds(own, runs.span[a:b].view(np.int64))) for a, b, own in zip(edges[:-1], edges[1:], names, strict=True)]
     return np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64)
 
 
@@ -184,7 +221,7 @@ def covered_spans(text: bytes, names: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(text) + 1, np.int64)
     np.add.at(counts, found.first[runs], 1)
     np.add.at(counts, found.last[runs] + LENGTH, -1)
-    single = np.flatnonzero(np.isin(found.windows.view(np.int64), names))
+    single = np.flatnonzero(_holds(names, found.windows.view(np.int64)))
     np.add.at(counts, single, 1)
     np.add.at(counts, single + LENGTH, -1)
     covered = np.concatenate([[False], np.cumsum(counts)[:-1] > 0, [False]])
