@@ -118,8 +118,8 @@ def train_toxicity(texts: DataFrame, labels: DataFrame, id_col: str, text_col: s
     """Train on at most ``most`` labelled texts of each class, picked by a hash of their id.
 
     Labels other than 0 and 1 and ids with contradicting labels are ignored.
-    What reaches the driver is bounded by ``most`` and the number of buckets,
-    not by the tables. With no examples of one class every text gets the other.
+    What reaches the driver is bounded by the number of buckets, not by the
+    tables. With no examples of one class every text gets the other.
     """
     marked = (
         labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
@@ -134,12 +134,24 @@ def train_toxicity(texts: DataFrame, labels: DataFrame, id_col: str, text_col: s
     examples = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(picked[0].unionByName(picked[1])), "id"
     )
-    found = examples.select("toxic", "text").mapInArrow(_distinct_buckets, "toxic int, buckets binary").toArrow()
-    toxic = found["toxic"].to_numpy().astype(np.int64)
-    rows = [np.frombuffer(b.as_py(), np.uint32) for b in found["buckets"]]
-    sizes = np.maximum(np.bincount(toxic, minlength=2), 1)
-    stands_for = np.array([totals.get(k, 0) for k in (0, 1)]) / sizes
-    return fit_toxicity(rows, toxic, stands_for[toxic])
+    stands_for = [totals.get(k, 0) / max(min(totals.get(k, 0), most), 1) for k in (0, 1)]
+
+    def fit(table: pa.Table) -> pa.Table:
+        toxic = table["toxic"].to_numpy().astype(np.int64)
+        rows = [np.frombuffer(b.as_buffer(), np.uint32) for b in table["buckets"]]
+        model = fit_toxicity(rows, toxic, np.array(stands_for)[toxic])
+        used = np.flatnonzero(model.weights)
+        return pa.table({"bucket": pa.array([-1, *used], pa.int32()), "weight": pa.array([model.intercept, *model.weights[used]], pa.float64())})
+
+    # The examples are bounded, so one task can hold them; the driver only gets the weights.
+    found = examples.select("toxic", "text").mapInArrow(_distinct_buckets, "toxic int, buckets binary")
+    learned = found.groupBy().applyInArrow(fit, "bucket int, weight double").toArrow()
+    bucket, weight = learned["bucket"].to_numpy(), learned["weight"].to_numpy()
+    if not len(bucket):
+        return fit_toxicity([], np.zeros(0, np.int64), np.zeros(0))
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[bucket[bucket >= 0]] = weight[bucket >= 0]
+    return ToxicityModel(weights, float(weight[bucket < 0][0]))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
