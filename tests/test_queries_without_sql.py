@@ -49,11 +49,13 @@ def test_strict_parse_on_valid_lines(spark):
     valid_only = fresh()
     lenient = pairs.parse_pairs_lenient(spark, scale_dir("sf0.01"))
     raw = spark.read.parquet(f"{scale_dir('sf0.01')}/pair_lines.parquet")
-    raw.join(lenient.where("valid").select("line_id"), "line_id").write.parquet(f"{valid_only}/pair_lines.parquet")
+    raw.join(lenient.where("valid").select("line_id"), "line_id").write.parquet(f"{valid_only}/valid_pair_lines.parquet")
     strict = pairs.parse_pairs_strict(spark, valid_only)
     assert rows_of(strict) == rows_of(lenient.where("valid").select("line_id", "k", "v"))
+    with_invalid = fresh()
+    raw.write.parquet(f"{with_invalid}/valid_pair_lines.parquet")
     with pytest.raises(Exception, match="invalid key/value line"):
-        pairs.parse_pairs_strict(spark, scale_dir("sf0.01")).collect()
+        pairs.parse_pairs_strict(spark, with_invalid).collect()
 
 
 def test_partition_profile_laws(spark):

@@ -15,10 +15,10 @@ from linefold.sources.json import read_json
 from linefold.sources.memory import from_range, from_values
 from linefold.sources.text import read_lines
 
-# The seven-line word-count sample: one or two words per line, no final newline.
-SAMPLE_TEXT = "apache spark\nspark streaming\nstructured streaming\ndataframe\nspark sql\nmapreduce\nmap reduce"
+# One or two words per line, no final newline.
+SAMPLE_TEXT = "green tea\nblack tea\ntea pot\ncoffee\nblack coffee"
 # Three JSON records, the first without an age (a made-up sample).
-SAMPLE_JSON = '{"name":"Michael"}\n{"name":"Andy", "age":30}\n{"name":"Justin", "age":19}\n'
+SAMPLE_JSON = '{"name":"Ilse"}\n{"name":"Tomas", "age":41}\n{"name":"Wen", "age":8}\n'
 
 
 def write_file(content: str, name: str) -> str:
@@ -31,9 +31,8 @@ def write_file(content: str, name: str) -> str:
 
 def test_word_count_of_sample_text(spark):
     lines = read_lines(spark, write_file(SAMPLE_TEXT, "words.txt"))
-    assert lines.count() == 7
-    expected = {"apache": 1, "dataframe": 1, "map": 1, "mapreduce": 1, "reduce": 1, "spark": 3,
-                "sql": 1, "streaming": 2, "structured": 1}
+    assert lines.count() == 5
+    expected = {"green": 1, "black": 2, "tea": 3, "pot": 1, "coffee": 2}
     for tokenizer in ("whitespace", "space"):
         assert {r.word: r.cnt for r in text.word_count(lines, "line", tokenizer).collect()} == expected
 
@@ -47,7 +46,7 @@ def test_pairs_from_text_file(spark):
 def test_json_lines_infer_nullable_fields(spark):
     df = read_json(spark, write_file(SAMPLE_JSON, "person.json"))
     assert df.columns == ["age", "name"]
-    assert [tuple(r) for r in df.collect()] == [(None, "Michael"), (30, "Andy"), (19, "Justin")]
+    assert [tuple(r) for r in df.collect()] == [(None, "Ilse"), (41, "Tomas"), (8, "Wen")]
 
 
 def test_values_and_ranges(spark):
