@@ -81,21 +81,24 @@ def resplit_text(
 
 def compact_files(
     spark: SparkSession, src: str, dst: str, fmt: str = "parquet",
-    target_bytes: int = DEFAULT_COMPACT_TARGET, mode: str = "errorifexists",
+    target_bytes: int = DEFAULT_COMPACT_TARGET, mode: str = "errorifexists", by: list[str] | None = None,
 ) -> int:
     """Rewrite the dataset at ``src``, subfolders included, as files near ``target_bytes``.
 
     The scan packs small files into splits of that size and each split
     becomes one file, so no row is shuffled. In a dataset partitioned by
     ``name=value`` folders these columns are kept as folders; there the rows
-    are first gathered by folder. Returns the number of files aimed at.
+    are first gathered by folder, and ``target_bytes`` is measured on the
+    gathered rows. ``by`` names the folder columns to keep when the others
+    only tell runs apart. Returns the number of files aimed at.
     """
     guard_destination(spark, dst, [src])
     df = spark.read.format(fmt).option("recursiveFileLookup", "true").load(src)
     some = df.select("_metadata.file_path").first()
     below = some.file_path.rpartition(f"/{src.rstrip('/').rpartition('/')[2]}/")[2] if some else ""
-    folders = [c for c in re.findall(r"([^/=]+)=[^/]*/", below) if c not in df.columns]
-    with session_settings(spark, split_settings(1, target_bytes)):
+    folders = by if by is not None else [c for c in re.findall(r"([^/=]+)=[^/]*/", below) if c not in df.columns]
+    gathered = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}
+    with session_settings(spark, split_settings(1, target_bytes) | gathered):
         if folders:
             path = F.url_decode(F.col("_metadata.file_path"))
             df = df.select("*", *(F.regexp_extract(path, f"/{re.escape(c)}=([^/]*)/", 1).alias(c) for c in folders))

@@ -68,6 +68,37 @@ def small_file_candidates(
     return per_dir.where(F.col("small_files") >= min_files)
 
 
+def warehouse_run_audit_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run folder ``/warehouse/<dataset>/dt=<day>/<run>``: whether it finished and what it holds.
+
+    ``complete`` tells whether the folder itself holds ``_SUCCESS``. Files
+    below a ``_temporary`` folder are leftovers; markers and hidden files
+    count as neither data nor leftovers.
+    """
+    parts = F.split("path", "/", 6)
+    files = load_table(spark, tables, FILE_CATALOG).select(parts.alias("p"), "size_bytes").where(
+        "size(p) = 6 and p[0] = '' and p[1] = 'warehouse' and p[2] != '' and startswith(p[3], 'dt=') and p[4] != '' and p[5] != ''"
+    )
+    rest = F.concat(F.lit("/"), F.col("p")[5])
+    leftover = F.col("rest").contains("/_temporary/")
+    data = is_data_file("rest")
+
+    def total(which: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(which, F.col("size_bytes"))), F.lit(0)).cast("bigint")
+
+    return (
+        files.withColumn("rest", rest)
+        .groupBy(F.col("p")[2].alias("dataset"), F.substring(F.col("p")[3], 4, 2**31 - 1).alias("dt"), F.col("p")[4].alias("run"))
+        .agg(
+            F.bool_or(F.col("rest") == "/_SUCCESS").alias("complete"),
+            F.count_if(data).alias("data_files"),
+            total(data).alias("data_bytes"),
+            F.count_if(leftover).alias("leftover_files"),
+            total(leftover).alias("leftover_bytes"),
+        )
+    )
+
+
 # --- reference SQL (DuckDB dialect, tables registered as views) --------------------
 
 DIRECTORY_SIZE_ROLLUP_SQL = """
@@ -92,3 +123,19 @@ SELECT dir, count(*) AS files, count(*) FILTER (WHERE size_bytes < 16777216) AS
 FROM data_files GROUP BY dir
 HAVING count(*) FILTER (WHERE size_bytes < 16777216) >= 2
 """
+
+WAREHOUSE_RUN_AUDIT_SQL = """
+WITH files AS (
+  SELECT regexp_extract(path, '^/warehouse/([^/]+)/dt=([^/]*)/([^/]+)/(.+)$', ['dataset', 'dt', 'run', 'rest']) AS p, size_bytes
+  FROM file_catalog),
+kinds AS (
+  SELECT p, size_bytes, contains('/' || p.rest, '/_temporary/') AS leftover,
+         regexp_matches(p.rest, '(^|/)[^/_.][^/]*$') AS named
+  FROM files WHERE p.dataset != '')
+SELECT p.dataset AS dataset, p.dt AS dt, p.run AS run, bool_or(p.rest = '_SUCCESS') AS complete,
+       count(*) FILTER (WHERE named AND NOT leftover) AS data_files,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE named AND NOT leftover), 0) AS BIGINT) AS data_bytes,
+       count(*) FILTER (WHERE leftover) AS leftover_files,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE leftover), 0) AS BIGINT) AS leftover_bytes
+FROM kinds GROUP BY ALL
+"""

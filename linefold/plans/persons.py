@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linefold.sources.json import allow_repeated_names, integer_field, json_object, object_fields, string_field
+from linefold.sources.json import allow_repeated_names, integer_field, json_object, object_fields, string_field, strings_field
+from linefold.sources.text import read_text_files
 from linefold.workspace import load_table, scratch_path
 
 PERSON_JSON = "person_json"
@@ -45,6 +46,27 @@ def person_json_read_job(spark: SparkSession, tables: str, quarantine: str | Non
     return split.people
 
 
+def people_in_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """One flat row per JSON object in the text files below ``folder``, at any depth.
+
+    ``city`` comes from inside ``address``; a field that is missing or of
+    another JSON type is NULL. Lines that are not one JSON object go to
+    ``quarantine`` with their text and file; blank lines are skipped.
+    """
+    allow_repeated_names(spark)
+    lines = read_text_files(spark, folder).where(F.col("line").rlike("[^ \\t\\r]"))
+    parsed = lines.withColumn("obj", json_object("line"))
+    parsed.where("obj is null").select("file", "line").write.mode("errorifexists").parquet(quarantine)
+    obj = F.col("obj")
+    return parsed.where("obj is not null").select(
+        string_field(obj, "name").alias("name"),
+        integer_field(obj, "age").alias("age"),
+        string_field(obj, "email").alias("email"),
+        string_field(obj, "address.city").alias("city"),
+        strings_field(obj, "tags").alias("tags"),
+    )
+
+
 def person_age_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Records per age, with records lacking a usable age as one NULL group."""
     people = parse_people(load_table(spark, tables, PERSON_JSON).select("record_id", "json")).people

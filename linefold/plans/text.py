@@ -135,6 +135,23 @@ def top_words_per_file(spark: SparkSession, tables: str, k: int = 10) -> DataFra
     return best.select("file_path", "rank", "word", "cnt")
 
 
+def file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: ``file_path``, ``rank``, ``word``, ``tf``, ``df``, ``score``.
+
+    ``score`` is the word's count in the file times ln(files / files with
+    the word), so a word found in every file scores 0. The counts per file
+    and word are small next to the text; they feed the number of files, the
+    files per word and the ranking from one shuffle.
+    """
+    counts = word_count_by_file(spark, tables).withColumnRenamed("cnt", "tf")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    files = counts.select("file_path").distinct().agg(F.count(F.lit(1))).scalar()
+    score = F.round(F.col("tf") * F.ln(files / F.col("df")), 6)
+    scored = counts.join(spread, "word").withColumn("score", score)
+    best = ordering.top_k_per_group(scored, ["file_path"], [F.col("score").desc(), F.col("word").asc()], k)
+    return best.select("file_path", "rank", "word", "tf", "df", "score")
+
+
 # --- line and file profiles --------------------------------------------------
 
 
@@ -393,3 +410,14 @@ GROUP BY file_path
 """
 
 CACHE_SHARED_RESULT_SQL = f"SELECT CAST(sum(cnt) AS BIGINT) AS tokens, count(*) AS words FROM ({WORD_COUNT_SQL})"
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT file_path, word, cnt AS tf FROM ({WORD_COUNT_BY_FILE_SQL})),
+     scored AS (
+       SELECT file_path, word, tf, count(*) OVER (PARTITION BY word) AS df,
+              round(tf * ln((SELECT count(DISTINCT file_path) FROM counts) / count(*) OVER (PARTITION BY word)), 6) AS score
+       FROM counts)
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, tf, df, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -7,7 +7,7 @@ value). Identical repeated rows count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.operators.aggregate import last_by_order
@@ -77,6 +77,66 @@ def withdraw_totals_by_account(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def withdraw_history_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each withdrawal once, with the period in which it was valid.
+
+    Versions count from 1 in order of ``updated_at`` (NULL first); each one is
+    valid until the next, and the last is current. Repeated exports of a
+    version collapse before the shuffle.
+    """
+    records = load_table(spark, tables, WITHDRAW_RECORDS)
+    versions = last_by_order(records, ["withdraw_id", "updated_at"], ["status", "amount"])
+    in_order = Window.partitionBy("withdraw_id").orderBy("updated_at")
+    following = F.lead(F.struct("updated_at")).over(in_order)
+    return versions.select(
+        "withdraw_id",
+        F.row_number().over(in_order).cast("int").alias("version"),
+        normalize_status().alias("status"),
+        "amount",
+        F.col("updated_at").alias("valid_from"),
+        following["updated_at"].alias("valid_to"),
+        following.isNull().alias("is_current"),
+    )
+
+
+def with_last_before(left: DataFrame, right: DataFrame, key: str, at: str, carry: list[str]) -> DataFrame:
+    """Each row of ``left`` with ``carry`` of the last ``right`` row of its ``key`` up to ``at``.
+
+    Both sides have the columns ``key`` and ``at``; at equal times the right
+    row with the greatest ``carry`` wins. Rows of both are compared within one
+    key and day. What earlier days leave behind is one row per key and day,
+    so a busy key is spread over its days and no pairs are formed.
+    """
+    day = F.col(at).cast("date").alias("_day")
+    found = F.struct(F.col(at).alias("_at"), *carry)
+    events = left.select(key, day, at, F.struct(*left.columns).alias("_left"), F.lit(None).alias("_right")).unionByName(
+        right.where(F.col(key).isNotNull()).select(key, day, at, F.lit(None).alias("_left"), found.alias("_right"))
+    )
+    same_day = F.max("_right").over(Window.partitionBy(key, "_day").orderBy(at))
+    matched = events.withColumn("_same_day", same_day).where(F.col("_left").isNotNull())
+    days = events.groupBy(key, "_day").agg(F.max("_right").alias("_last"))
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.select(F.col(key).alias("_key"), F.col("_day").alias("_on"), F.max("_last").over(before).alias("_earlier"))
+    best = F.coalesce("_same_day", "_earlier")
+    joined = matched.join(earlier, F.col(key).eqNullSafe(F.col("_key")) & F.col("_day").eqNullSafe(F.col("_on")), "left")
+    return joined.select("_left.*", *[best[c].alias(c) for c in carry])
+
+
+def withdraw_last_activation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each withdrawal's current row with the last activation its account made before requesting it.
+
+    Activations without a user belong to no withdrawal; a withdrawal without
+    an activation keeps NULLs.
+    """
+    current = last_by_order(
+        load_table(spark, tables, WITHDRAW_RECORDS), "withdraw_id", ["updated_at"], ["account_id", "amount", "requested_at"]
+    ).drop("updated_at")
+    activations = load_table(spark, tables, "activations").select(
+        F.col("user_id").alias("account_id"), F.col("activated_at").alias("requested_at"), "activation_id", "device_id", "channel"
+    )
+    return with_last_before(current, activations, "account_id", "requested_at", ["activation_id", "device_id", "channel"])
+
+
 def withdraw_view_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     """SQL over the view ``withdraw_record``: rows and withdrawals per stored status."""
     records = load_table(spark, tables, WITHDRAW_RECORDS)
@@ -111,3 +171,18 @@ STATUS_COUNTS_ORACLE_SQL = """
 SELECT status, count(*) AS rows, count(DISTINCT withdraw_id) AS withdrawals
 FROM withdraw_records GROUP BY status
 """
+
+WITHDRAW_HISTORY_SQL = """
+SELECT withdraw_id, CAST(row_number() OVER w AS INTEGER) AS version, upper(trim(status)) AS status, amount,
+       updated_at AS valid_from, lead(updated_at) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
+FROM (SELECT DISTINCT withdraw_id, updated_at, status, amount FROM withdraw_records)
+WINDOW w AS (PARTITION BY withdraw_id ORDER BY updated_at NULLS FIRST)
+"""
+
+LAST_ACTIVATION_SQL = f"""
+SELECT w.withdraw_id, w.account_id, w.amount, w.requested_at, a.activation_id, a.device_id, a.channel
+FROM ({LATEST_STATE_SQL}) w
+LEFT JOIN activations a ON a.user_id = w.account_id AND a.activated_at <= w.requested_at
+QUALIFY row_number() OVER (
+  PARTITION BY w.withdraw_id ORDER BY a.activated_at DESC NULLS LAST, a.activation_id DESC) = 1
+"""

@@ -40,7 +40,7 @@ def json_object(text: Column | str) -> Column:
 
 
 def string_field(obj: Column, name: str) -> Column:
-    """Top-level field ``name`` when it is a JSON string, exactly as decoded."""
+    """Field ``name`` (``a.b`` for b inside a) when it is a JSON string, exactly as decoded."""
     field = F.try_variant_get(obj, f"$.{name}", "variant")
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(obj, f"$.{name}", "string"))
 
@@ -51,6 +51,12 @@ def integer_field(obj: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(field) == "BIGINT", F.try_variant_get(obj, f"$.{name}", "bigint"))
 
 
+def strings_field(obj: Column, name: str) -> Column:
+    """Top-level field ``name`` when it is a JSON array of strings (or empty), in order."""
+    kind = F.schema_of_variant(F.try_variant_get(obj, f"$.{name}", "variant"))
+    return F.when(kind.isin("ARRAY<STRING>", "ARRAY<VOID>"), F.try_variant_get(obj, f"$.{name}", "array<string>"))
+
+
 def object_fields(df: DataFrame, obj: str, keep: list[str]) -> DataFrame:
     """One row per top-level field of each object: ``keep``, ``field``, ``is_null``, ``position`` from 0.
 

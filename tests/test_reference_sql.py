@@ -60,6 +60,10 @@ CASES = [
     ("first_row_per_group", activations.first_row_per_group, activations.FIRST_ACTIVATION_SQL),
     ("parquet_checkpoint_reshape_job", activations.parquet_checkpoint_reshape_job, activations.ACTIVATIONS_SQL),
     ("list_last_element_job", lists.list_last_element_job, lists.LAST_ELEMENT_SQL),
+    ("file_keywords", text.file_keywords, text.FILE_KEYWORDS_SQL),
+    ("withdraw_history_job", withdrawals.withdraw_history_job, withdrawals.WITHDRAW_HISTORY_SQL),
+    ("withdraw_last_activation_job", withdrawals.withdraw_last_activation_job, withdrawals.LAST_ACTIVATION_SQL),
+    ("warehouse_run_audit_job", files.warehouse_run_audit_job, files.WAREHOUSE_RUN_AUDIT_SQL),
     ("directory_size_rollup", files.directory_size_rollup, files.DIRECTORY_SIZE_ROLLUP_SQL),
     ("small_file_candidates", files.small_file_candidates, files.SMALL_FILE_CANDIDATES_SQL),
     ("document_word_count", documents.document_word_count, documents.DOCUMENT_WORD_COUNT_SQL),
