@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,7 @@ class Runs:
         starts = ends - [len(t) for t in texts]
         inner = doubled_names(data, INNER)
         self.windows = mix(doubled_names(data, LENGTH, inner, INNER))
+        self.starts, self.ends = starts, ends
         self.text = self.first = self.last = np.zeros(0, np.int64)
         self.inner = self.span = np.zeros(0, np.uint64)
         if not len(self.windows):
@@ -98,6 +99,19 @@ PACKED = "bucket int, groups binary, names binary, ids binary"
 FOUND = "id bigint, name bigint, settled boolean"
 
 
+def _side_by_side(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """An order that brings equal keys together, and equal ids within them.
+
+    It sorts by 32 bits of each, 16 at a time, which numpy does without
+    comparing. Different values that agree in those bits may lie mixed, so an
+    equal pair can rarely come up twice.
+    """
+    order = np.arange(len(ids))
+    for half in (ids, ids >> 16, keys, keys >> 16):
+        order = order[np.argsort(half[order].astype(np.uint16), kind="stable")]
+    return order
+
+
 def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
     """Rows of names for the exchange, one for each bucket, from arrays of groups, names and ids.
 
@@ -108,15 +122,15 @@ def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.Reco
     if not parts:
         return
     groups, names, ids = (np.concatenate(column) for column in zip(*parts, strict=True))
-    order = np.lexsort((ids, names))
+    order = _side_by_side(ids, names)
     groups, names, ids = groups[order], names[order], ids[order]
     first = np.concatenate([[True], names[1:] != names[:-1]])
-    later = ids > ids[np.flatnonzero(first)[np.cumsum(first) - 1]]
-    kept = np.flatnonzero(first | (later & np.concatenate([[True], ids[1:] != ids[:-1]])))
+    later = ids > np.minimum.reduceat(ids, np.flatnonzero(first))[np.cumsum(first) - 1]
+    kept = np.flatnonzero(first | np.concatenate([[True], ids[1:] != ids[:-1]]))
     groups, names, ids, later = groups[kept], names[kept], ids[kept], later[kept]
     target = (groups % np.uint64(buckets)).astype(np.int64)
     target[later] = -1 - target[later]
-    order = np.lexsort((ids, target))
+    order = _side_by_side(ids, target)
     target, names, ids = target[order], names[order], ids[order]
     # Within a bucket 32 more bits tell groups apart; names that are their own group need none.
     rest = (groups[order] // np.uint64(buckets)).astype(np.uint32)
@@ -201,43 +215,66 @@ def _open_windows(buckets: int):
     return lambda batches: _packed(parts(batches), buckets)
 
 
-def _holds(names: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Which ``values`` are among ``names``."""
-    names = np.sort(names)
-    return names[np.minimum(np.searchsorted(names, values), len(names) - 1)] == values if len(names) else np.zeros(len(values), bool)
+def _held(names: list[np.ndarray], values: np.ndarray, text_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Positions of the ``values`` that are among the names given for their text.
+
+    A table of the names' lowest bits rules out most values before the search.
+    """
+    given = np.concatenate([np.zeros(0, np.int64), *names]).view(np.uint64)
+    if not len(given):
+        return np.zeros(0, np.int64)
+    bits = np.uint64((1 << 18) - 1)
+    seen = np.zeros(1 << 18, bool)
+    seen[given & bits] = True
+    maybe = np.flatnonzero(seen[values & bits])
+    salts = mix(np.arange(1, len(names) + 1, dtype=np.uint64))
+    own = np.sort(given ^ np.repeat(salts, [len(n) for n in names]))
+    wanted = values[maybe] ^ salts[text_of(maybe)]
+    return maybe[own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted]
 
 
 def _among(runs: Runs, names: list[np.ndarray]) -> np.ndarray:
     """Runs whose span is among the names given for their text."""
-    edges = np.searchsorted(runs.text, np.arange(len(names) + 1))
-    found = [a + np.flatnonzero(_holds(own, runs.span[a:b].view(np.int64))) for a, b, own in zip(edges[:-1], edges[1:], names, strict=True)]
-    return np.concatenate([*found, np.zeros(0, np.int64)]).astype(np.int64)
-
-
-def covered_spans(text: bytes, names: np.ndarray) -> np.ndarray:
-    """Start and end of each maximal stretch under the runs or windows named."""
-    found = Runs([text])
-    runs = _among(found, [names])
-    counts = np.zeros(len(text) + 1, np.int64)
-    np.add.at(counts, found.first[runs], 1)
-    np.add.at(counts, found.last[runs] + LENGTH, -1)
-    single = np.flatnonzero(_holds(names, found.windows.view(np.int64)))
-    np.add.at(counts, single, 1)
-    np.add.at(counts, single + LENGTH, -1)
-    covered = np.concatenate([[False], np.cumsum(counts)[:-1] > 0, [False]])
-    return np.flatnonzero(covered[1:] != covered[:-1]).reshape(-1, 2)
+    return _held(names, runs.span, lambda at: runs.text[at])
+
+
+def covered_spans(texts: list[bytes], names: list[np.ndarray]) -> list[np.ndarray]:
+    """For each text, start and end of each maximal stretch under the runs or windows named for it."""
+    found = Runs(texts)
+    runs = _among(found, names)
+    single = _held(names, found.windows, lambda at: np.searchsorted(found.ends, at, "right"))
+    single = single[single + LENGTH <= found.ends[np.searchsorted(found.ends, single, "right")]]
+    size = int(found.ends[-1]) + 1
+    opened = np.bincount(np.concatenate([found.first[runs], single]), minlength=size)
+    closed = np.bincount(np.concatenate([found.last[runs], single]) + LENGTH, minlength=size)
+    covered = np.cumsum(opened - closed)[:-1] > 0
+    # A stretch ends with its text, also where the next text begins with another.
+    filled = found.ends > found.starts
+    begins, ends = covered.copy(), covered.copy()
+    begins[1:] &= ~covered[:-1]
+    ends[:-1] &= ~covered[1:]
+    begins[found.starts[filled]] = covered[found.starts[filled]]
+    ends[found.ends[filled] - 1] = covered[found.ends[filled] - 1]
+    spans = np.column_stack([np.flatnonzero(begins), np.flatnonzero(ends) + 1])
+    edges = np.append(np.searchsorted(spans[:, 0], found.starts), len(spans))
+    return [spans[a:b] - start for a, b, start in zip(edges[:-1], edges[1:], found.starts, strict=True)]
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
     for batch in batches:
-        kept, spans = [], []
-        for text, names in zip(batch.column("text"), batch.column("repeated"), strict=True):
-            data = text.as_buffer().to_pybytes()
-            cuts = covered_spans(data, names.values.to_numpy()) if names.is_valid else np.zeros((0, 2), np.int64)
-            edges = [0, *cuts.ravel().tolist(), len(data)]
-            kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if len(cuts) else data)
-            spans.append([{"start": int(a), "length": int(b - a)} for a, b in cuts])
+        texts, repeated = batch.column("text"), batch.column("repeated")
+        kept: list = texts.to_pylist()
+        spans: list = [[] for _ in kept]
+        rows = np.flatnonzero(repeated.is_valid().to_numpy(zero_copy_only=False))
+        done = 0
+        for group in byte_groups(texts.take(pa.array(rows)), GROUP_BYTES):
+            own = rows[done : done + len(group)].tolist()
+            done += len(group)
+            for row, data, cuts in zip(own, group, covered_spans(group, [repeated[r].values.to_numpy() for r in own]), strict=True):
+                edges = [0, *cuts.ravel().tolist(), len(data)]
+                kept[row] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                spans[row] = [{"start": a, "length": b - a} for a, b in cuts.tolist()]
         yield batch.drop_columns(["repeated"]).append_column("kept", pa.array(kept, pa.binary())).append_column("spans", pa.array(spans, span))
 
 
