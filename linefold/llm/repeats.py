@@ -71,26 +71,27 @@ class Runs:
         ends = np.cumsum([len(t) for t in texts])
         starts = ends - [len(t) for t in texts]
         inner = doubled_names(data, INNER)
-        self.windows = mix(doubled_names(data, LENGTH, inner, INNER))
+        self.windows = doubled_names(data, LENGTH, inner, INNER)
         self.starts, self.ends = starts, ends
         self.text = self.first = self.last = np.zeros(0, np.int64)
         self.inner = self.span = np.zeros(0, np.uint64)
         if not len(self.windows):
             return
-        lowest = lowest_within(mix(inner), LENGTH - INNER + 1)
-        counts = np.maximum(ends - starts - LENGTH + 1, 0)
-        at = np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
-        if not len(at):
-            return
-        low = lowest[at]
-        new = np.concatenate([[True], (low[1:] != low[:-1]) | (np.diff(at) > 1)])
-        begins = np.flatnonzero(new)
-        place = np.arange(len(at)) - np.repeat(begins, np.diff(np.append(begins, len(at))))
-        begins = np.flatnonzero(place % RUN == 0)
-        self.first = at[begins]
-        self.last = at[np.append(begins[1:], len(at)) - 1]
-        self.inner = low[begins]
-        self.text = np.searchsorted(ends, self.first, "right")
+        lowest = lowest_within(inner, LENGTH - INNER + 1)
+        # A run ends where the lowest string changes, and before the first window that leaves its text.
+        changes = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
+        begins = np.unique(np.concatenate([[0], changes, starts, np.maximum(ends - LENGTH + 1, starts)]))
+        begins = begins[begins < len(lowest)]
+        size = np.diff(np.append(begins, len(lowest)))
+        text = np.searchsorted(ends, begins, "right")
+        inside = begins + LENGTH <= ends[text]
+        begins, size, text = begins[inside], size[inside], text[inside]
+        pieces = -(-size // RUN)
+        part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        self.first = np.repeat(begins, pieces) + part * RUN
+        self.last = np.minimum(self.first + RUN, np.repeat(begins + size, pieces)) - 1
+        self.text = np.repeat(text, pieces)
+        self.inner = lowest[self.first]
         size = (self.last - self.first).astype(np.uint64)
         self.span = mix(self.windows[self.first] * np.uint64(3) + mix(self.windows[self.last] + size))
 
