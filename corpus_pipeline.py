@@ -16,8 +16,8 @@ from linefold.workspace import load_table
 
 
 def packed(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of all documents left, measured in words."""
-    return packing.pack_sequences(documents, "doc_id", packing.word_tokens(F.col("text")))
+    """Training sequences of all documents left, measured in model tokens."""
+    return packing.pack_sequences(documents, "doc_id", packing.model_tokens(F.col("text")))
 
 
 STAGES = [

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefold.llm.tokens import read_ranks, token_ids
 from linefold.workspace import load_table
 
 CAPACITIES = (1024, 2048, 4096, 8192)
@@ -110,10 +111,15 @@ def pack_sequences(
 
 
 def word_tokens(text: Column) -> Column:
-    """Number of whitespace-separated words, the token count used by default."""
+    """Number of whitespace-separated words."""
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
 
 
+def model_tokens(text: Column) -> Column:
+    """Number of tokens that a model reads for a text, by the rank file in TOKENIZER_DIR."""
+    return F.size(token_ids(text, read_ranks()))
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Training sequences over every whole text of ``documents``, measured in words."""
-    return pack_sequences(load_table(spark, sf_dir, "documents"), "doc_id", word_tokens(F.col("text")))
+    """Training sequences over every whole text of ``documents``, measured in model tokens."""
+    return pack_sequences(load_table(spark, sf_dir, "documents"), "doc_id", model_tokens(F.col("text")))

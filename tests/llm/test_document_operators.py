@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linefold.llm import language, minhash, packing, quality, repeats, scoring, tokens, toxicity
 
 RNG = random.Random(5)
@@ -81,6 +82,21 @@ def test_packing_places_every_token_once(documents, texts):
         assert sum(r.lengths) == r.used <= r.capacity == min(c for c in (100, 400, 1000) if c >= r.used)
 
 
+def test_sequences_are_measured_in_model_tokens(spark, documents, texts, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    encode = tokens.encoding(tokens.read_ranks(), tokens.SPLIT_PATTERN).encode_ordinary
+    expected = {doc: len(encode(text)) for doc, text in texts.items()}
+    assert max(expected.values()) > max(packing.CAPACITIES)
+    for packed in (packing.packed_documents(spark, str(tmp_path)), corpus_pipeline.packed(spark, documents, str(tmp_path))):
+        found = Counter()
+        for r in packed.collect():
+            assert sum(r.lengths) == r.used <= r.capacity
+            found.update(dict.fromkeys(r.doc_ids, 0))
+            for doc, n in zip(r.doc_ids, r.lengths, strict=True):
+                found[doc] += n
+        assert found == expected
+
+
 def test_languages_and_spans(spark, documents):
     rows = [(prose(40, lang), lang) for lang in SYLLABLES for _ in range(30)] + [("слово дело", "ru"), (None, "xa"), ("text", None)]
     model = language.train_languages(spark.createDataFrame(rows, "t string, l string"), "t", "l")
