@@ -5,40 +5,36 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.llm.tables import id_fold, written
 from linefold.workspace import load_table
 
 #: Stands before and after every text; never occurs in UTF-8.
-EDGE = 0xFF
-#: First byte under which the rare contexts of a pair are summed; never occurs in UTF-8 either.
-OTHERS = 0xFE
-#: Three-byte contexts get their own row from this share of all bytes on, so there are at most 65,536.
-CONTEXT_SHARE = 1 / 65536
+EDGE = b"\xff"
+#: Bytes of a string that is counted: a byte and the six before it, which fit a bigint.
+SPAN = 7
+#: Taken off each count and given to bytes not seen after the same context.
+DISCOUNT = 0.75
 GROUP_BYTES = 4_000_000
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 32_000_000
 
 
-def edged(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one byte array, three edges before each and one after, and where each begins."""
-    whole = np.frombuffer(b"".join(b"\xff\xff\xff" + t + b"\xff" for t in texts), np.uint8)
-    return whole, np.concatenate([[0], np.cumsum([len(t) + 4 for t in texts])]).astype(np.int64)
-
-
-def fourgrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte and end of the texts with its three predecessors, as one number, and the text of each."""
-    whole, begins = edged(texts)
-    w = whole.astype(np.uint32)
-    codes = w[:-3] << np.uint32(24) | w[1:-2] << np.uint32(16) | w[2:-1] << np.uint32(8) | w[3:]
-    owner = np.repeat(np.arange(len(texts)), np.diff(begins))[: len(codes)]
-    inside = np.arange(len(codes)) + 3 < begins[1:][owner]
-    return codes[inside], owner[inside]
+def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte and end of the texts with its six predecessors, as one number, and the text of each."""
+    whole = np.frombuffer(b"".join(EDGE * (SPAN - 1) + t + EDGE for t in texts), np.uint8)
+    sizes = np.array([len(t) + 1 for t in texts], np.int64)
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    at = np.arange(len(owner)) + owner * (SPAN - 1)
+    codes = np.zeros(max(len(whole) - SPAN + 1, 0), np.int64)
+    for k in range(SPAN):
+        codes = codes << 8 | whole[k : k + len(codes)]
+    return codes[at], owner
 
 
 def byte_groups(column: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[bytes]]:
@@ -55,106 +51,40 @@ def byte_groups(column: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[byt
         yield group
 
 
-@dataclass(frozen=True)
-class ByteModel:
-    """The context trie, flattened: one row of log10 probabilities per context kept.
-
-    ``triple`` and ``pair`` give a context's row; a context without one leads
-    to the row of its last byte or bytes.
-    """
-
-    symbols: np.ndarray  # uint8 [256]: column of each byte; all unseen bytes share the last one
-    triple: np.ndarray  # int32 [columns ** 3]
-    rows: np.ndarray  # float32 [contexts, columns]
-
-    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        width = self.rows.shape[1]
-        a, b, c, d = (self.symbols[(codes >> np.uint32(s)) & np.uint32(255)] for s in (24, 16, 8, 0))
-        context = (a.astype(np.int32) * width + b) * width + c
-        return self.rows.ravel()[self.triple[context].astype(np.int64) * width + d]
-
-
-def escaped(counts: np.ndarray, shorter: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """Probabilities after contexts with these symbol counts, backed by those of the shorter contexts.
-
-    A context seen n times with d different symbols escapes with probability
-    d / (n + d). What follows an escape is spread by the shorter context over
-    the symbols that the longer one has not seen (they are excluded).
-    ``copies``: how many byte values share a column.
-    """
-    seen = counts > 0
-    total, kinds = counts.sum(axis=1, keepdims=True), seen.sum(axis=1, keepdims=True)
-    left = np.where(seen, 0, shorter)
-    mass = (left * copies).sum(axis=1, keepdims=True)
-    escape = np.where(mass > 0, kinds / np.maximum(total + kinds, 1), 0)
-    escape[total[:, 0] == 0] = 1
-    return np.where(seen, counts / np.maximum(total, 1) * (1 - escape), left / np.where(mass > 0, mass, 1) * escape)
-
-
-def build_model(codes: np.ndarray, counts: np.ndarray) -> ByteModel:
-    """The model of four-grams ``codes`` seen ``counts`` times each."""
-    parts = [(codes >> np.uint32(s)) & np.uint32(255) for s in (24, 16, 8, 0)]
-    seen = np.unique(np.concatenate([*parts, [EDGE]])).astype(int)
-    width = len(seen) + (len(seen) < 256)
-    symbols = np.full(256, width - 1, np.uint8)
-    symbols[seen] = np.arange(len(seen))
-    copies = np.ones(width)
-    if len(seen) < 256:
-        copies[-1] = 256 - len(seen)
-    a, b, c, d = (symbols[p].astype(np.int64) for p in parts)
-    probability = np.full((1, width), 1 / 256)
-    probability = escaped(np.bincount(d, counts, width)[None], probability, copies)
-    table = [probability]
-    single = escaped(np.bincount(c * width + d, counts, width**2).reshape(width, width), np.repeat(probability, width, 0), copies)
-    table.append(single)
-    at = np.arange(width, dtype=np.int32) + 1
-    pairs, place = np.unique(b * width + c, return_inverse=True)
-    double = escaped(np.bincount(place * width + d, counts, len(pairs) * width).reshape(-1, width), single[pairs % width], copies)
-    table.append(double)
-    pair_row = np.tile(at, width)
-    pair_row[pairs] = np.arange(len(pairs)) + 1 + width
-    contexts, place = np.unique((a * width + b) * width + c, return_inverse=True)
-    often = np.bincount(place, counts, len(contexts)) >= counts.sum() * CONTEXT_SHARE
-    often &= contexts // width**2 != symbols[OTHERS]
-    order = np.cumsum(often) - 1
-    kept = often[place]
-    contexts = contexts[often]
-    shorter = np.vstack([probability, single, double])[pair_row[contexts % width**2]]
-    table.append(escaped(
-        np.bincount(order[place[kept]] * width + d[kept], counts[kept], len(contexts) * width).reshape(-1, width), shorter, copies
-    ))
-    triple = np.tile(pair_row, width)
-    triple[contexts] = np.arange(len(contexts)) + 1 + width + len(pairs)
-    return ByteModel(symbols, triple, np.log10(np.maximum(np.vstack(table), 1e-30)).astype(np.float32))
-
-
-def _count_fourgrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    for batch in batches:
-        for group in byte_groups(batch.column("text")):
-            more, n = np.unique(fourgrams(group)[0], return_counts=True)
+def _block_strings(table: pa.Table) -> pa.Table:
+    codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for trains in (True, False):
+        for group in byte_groups(table.filter(pc.equal(table["trains"], trains))["text"]):
+            more, n = np.unique(byte_strings(group)[0], return_counts=True)
             codes, place = np.unique(np.concatenate([codes, more]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), len(codes)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts)], ["code", "n"])
+            counts = np.bincount(place, np.concatenate([counts, n * trains]), len(codes)).astype(np.int64)
+    return pa.table({"block": pa.array([table["block"][0].as_py()] * len(codes), pa.int64()), "code": codes, "n": counts})
 
 
-def train_bytes(texts: DataFrame) -> ByteModel:
-    """Learn from every whole text (column ``text``, binary); null is empty.
+def byte_probabilities(counts: DataFrame) -> DataFrame:
+    """Probability ``p`` of the last byte of each string ``code``, given those before it.
 
-    Counts are summed on the cluster. The driver gets those of contexts that
-    the model keeps, and of each two-byte context the rest in one sum per symbol.
+    ``counts`` has every string seen in training with its count ``n``, and
+    those asked for besides with 0. This is interpolated Kneser-Ney smoothing: what the discount
+    takes from a context's counts is spread by the context one byte shorter,
+    where a string counts once for each different byte before it. A context has
+    at most 256 continuations, so no key gathers many rows.
     """
-    found = texts.mapInArrow(_count_fourgrams, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    found = written(found, "byte-contexts")
-    total = found.agg(F.sum("n")).first()[0] or 0
-    context = F.shiftright("code", 8)
-    often = found.groupBy(context.alias("context")).agg(F.sum("n").alias("seen")).where(F.col("seen") >= total * CONTEXT_SHARE)
-    own = found.withColumn("context", context).join(F.broadcast(often), "context", "left")
-    rare = F.col("seen").isNull()
-    # Rare contexts only matter for their last two bytes: they are summed under OTHERS.
-    code = F.when(rare, F.col("code").bitwiseAND(0xFFFFFF) + (OTHERS << 24)).otherwise(F.col("code"))
-    table = own.groupBy(code.alias("code")).agg(F.sum("n").alias("n")).toArrow()
-    return build_model(table["code"].to_numpy().astype(np.uint32), table["n"].to_numpy())
+    levels = [counts]
+    for size in range(SPAN - 1, 0, -1):
+        ending = F.col("code").bitwiseAND((1 << 8 * size) - 1)
+        levels.append(written(levels[-1].groupBy(ending.alias("code")).agg(F.count_if(F.col("n") > 0).alias("n")), "shorter-strings"))
+    context = Window.partitionBy(F.shiftright("code", 8))
+    found = counts.sparkSession.range(1).select(F.col("id").alias("ending"), F.lit(1 / 256).alias("shorter"))
+    for size, level in enumerate(reversed(levels)):
+        rows = level.select(
+            "code", "n", F.sum("n").over(context).alias("total"), F.count_if(F.col("n") > 0).over(context).alias("kinds"),
+            F.col("code").bitwiseAND((1 << 8 * size) - 1).alias("ending"),
+        ).join(found, "ending")
+        own = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("shorter")
+        p = F.when(F.col("total") > 0, own / F.col("total")).otherwise(F.col("shorter"))
+        found = rows.select(F.col("code").alias("ending"), p.alias("shorter"))
+    return found.toDF("code", "p")
 
 
 def words(text: bytes) -> list[bytes]:
@@ -181,29 +111,35 @@ def score_texts(texts: DataFrame) -> DataFrame:
     """Score each row of ``texts`` (``id``, ``text``, ``trains``): one row per input row.
 
     ``score`` is the log10 probability of the whole text, its end included,
-    by prediction from up to three preceding bytes, learned from the rows that
+    by prediction from up to six preceding bytes, learned from the rows that
     train. ``base_score`` adds up the smoothed log10 frequencies of the words
     and of the end; ``n_tokens`` counts them, ``n_known`` those found in
     training and ``train_tokens`` all tokens trained on. Null texts are empty.
     Without training rows every word counts 0 and every byte is equally likely.
 
-    Word counts are exact and never gathered in one place: texts are dealt
-    into blocks of bounded size, each block's distinct words are counted and
-    joined with their totals, and these go back to the block.
+    Counts of words and byte strings are exact, and never gathered in one place:
+    texts are dealt into blocks of bounded size, each block's distinct words and
+    strings are counted and joined with their totals or probabilities, and
+    these go back to the block.
     """
     rows = texts.select("id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.coalesce("trains", F.lit(False)).alias("trains"))
-    shared = texts.sparkSession.sparkContext.broadcast(train_bytes(rows.where("trains").select("text")))
     size = rows.agg(F.sum(F.octet_length("text") + 200), F.count_if("trains")).first()
     blocks, ends = 1 + (size[0] or 0) // BLOCK_BYTES, size[1] or 0
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
     local = written(dealt.groupBy("block").applyInArrow(_block_words, "block bigint, word binary, n bigint"), "block-words")
     totals = written(local.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+    strings = written(dealt.groupBy("block").applyInArrow(_block_strings, "block bigint, code bigint, n bigint"), "block-strings")
+    counts = written(strings.groupBy("code").agg(F.sum("n").alias("n")), "string-counts")
+    chances = written(byte_probabilities(counts).select("code", F.log10("p").cast("float").alias("chance")), "string-probabilities")
     known = totals.where("total > 0").agg(F.count("*"), F.sum("total")).first()
     tokens = (known[1] or 0) + ends
     smooth = math.log10(tokens + 0.5 * (known[0] + (ends > 0) + 1))
     end_score = math.log10(ends + 0.5) - smooth
 
-    def score(table: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    def score(table: pa.Table, facts: pa.Table) -> pa.Table:
+        vocabulary, strings = facts.filter(pc.is_valid(facts["word"])), facts.filter(pc.is_valid(facts["code"]))
+        order = np.argsort(strings["code"].to_numpy())
+        known_codes, chances = strings["code"].to_numpy()[order], strings["chance"].to_numpy()[order]
         totals = vocabulary["total"].to_numpy()
         places = dict(zip(vocabulary["word"].to_pylist(), range(len(totals)), strict=True))
         logs = np.log10(totals + 0.5) - smooth
@@ -214,13 +150,16 @@ def score_texts(texts: DataFrame) -> DataFrame:
                 out["n_tokens"].append(len(at) + 1)
                 out["n_known"].append(int((totals[at] > 0).sum()) + (ends > 0))
                 out["base_score"].append(float(logs[at].sum()) + end_score)
-            codes, owners = fourgrams(group)
-            out["score"] += np.bincount(owners, shared.value.log_probabilities(codes), len(group)).tolist()
+            codes, owners = byte_strings(group)
+            out["score"] += np.bincount(owners, chances[np.searchsorted(known_codes, codes)], len(group)).tolist()
         return pa.table(out).cast(pa.schema([
             ("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())
         ]))
 
-    scored = dealt.groupBy("block").cogroup(local.join(totals, "word").select("block", "word", "total").groupBy("block")).applyInArrow(
+    facts = local.join(totals, "word").select("block", "word", "total").unionByName(
+        strings.join(chances, "code").select("block", "code", "chance"), allowMissingColumns=True
+    )
+    scored = dealt.groupBy("block").cogroup(facts.groupBy("block")).applyInArrow(
         score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     )
     return scored.withColumn("train_tokens", F.lit(tokens).cast("bigint"))

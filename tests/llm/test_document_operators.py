@@ -174,23 +174,52 @@ def test_repeated_passages_equal_brute_force(documents, texts):
     assert got == expected
 
 
-def test_word_scores_are_exact_and_byte_model_is_a_distribution(documents, texts):
-    import numpy as np
-
+def byte_chances(trained: list[bytes]):
+    """Kneser-Ney probability of a string's last byte after the others, from plain dictionaries."""
+    level = Counter(d[k - 6 : k + 1] for t in trained for d in [b"\xff" * 6 + t + b"\xff"] for k in range(6, len(d)))
+    levels = {}
+    for size in range(7, 0, -1):
+        total, kinds = Counter(), Counter(s[:-1] for s in level)
+        for s, n in level.items():
+            total[s[:-1]] += n
+        levels[size] = level, total, kinds
+        level = Counter(s[1:] for s in level)
+
+    def chance(s: bytes) -> float:
+        if not s:
+            return 1 / 256
+        (count, total, kinds), shorter = levels[len(s)], chance(s[1:])
+        if not total[s[:-1]]:
+            return shorter
+        return (max(count[s] - 0.75, 0) + 0.75 * kinds[s[:-1]] * shorter) / total[s[:-1]]
+
+    return chance
+
+
+def test_word_and_byte_scores_equal_brute_force(documents, texts):
     rows = documents.select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 2 == 0).alias("trains"))
     split = {doc: [w.encode() for w in words(re.sub("[A-Z]", lambda m: m[0].lower(), text))] + [None] for doc, text in texts.items()}
     counts = Counter(w for doc, own in split.items() if doc % 2 == 0 for w in own)
     total = counts.total() + 0.5 * (len(counts) + 1)
+    chance = byte_chances([text.encode() for doc, text in texts.items() if doc % 2 == 0])
     for r in scoring.score_texts(rows).collect():
         own = split[r.id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), counts.total())
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.5) / total) for w in own), rel_tol=1e-9)
-        assert r.score < 0
-    codes, _ = scoring.fourgrams([t.encode() for t in texts.values()])
-    model = scoring.build_model(*np.unique(codes, return_counts=True))
-    for context in (0xFFFFFF, 0x616161, 0x206B61, 0x010203):
-        following = np.arange(256, dtype=np.uint32) | np.uint32(context << 8)
-        assert abs((10 ** model.log_probabilities(following).astype(float)).sum() - 1) < 1e-3
+        data = b"\xff" * 6 + texts[r.id].encode() + b"\xff"
+        assert math.isclose(r.score, sum(math.log10(chance(data[k - 6 : k + 1])) for k in range(6, len(data))), rel_tol=1e-5)
+
+
+def test_byte_probabilities_are_a_distribution(spark, texts):
+    import numpy as np
+
+    codes, counts = np.unique(scoring.byte_strings([t.encode() for t in texts.values()])[0], return_counts=True)
+    seen = dict(zip(codes.tolist(), counts.tolist(), strict=True))
+    contexts = [int.from_bytes(c) for c in (b"\xff" * 6, b"aaaa a", b"kakaka", b"\1\2\3 ka", b"\1\2\3\4\5\6")]
+    asked = {c << 8 | k: 0 for c in contexts for k in range(256)}
+    found = scoring.byte_probabilities(spark.createDataFrame(list((asked | seen).items()), "code bigint, n bigint"))
+    sums = {r.context: r.p for r in found.groupBy(F.shiftright("code", 8).alias("context")).agg(F.sum("p").alias("p")).collect()}
+    assert all(abs(sums[c] - 1) < 1e-9 for c in contexts)
 
 
 def test_toxicity_learns_from_labels(spark):
