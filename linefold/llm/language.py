@@ -98,11 +98,11 @@ def best_path(scores: np.ndarray, switch: float) -> np.ndarray:
     """The language of each word that maximises the scores less the cost of switches."""
     total = scores.sum(axis=0)
     best = int(total.argmax())
-    # A stretch in another language pays at least one switch. Where no single
-    # stretch gains that much, staying with the best language is optimal.
+    # With n switches at most n + 1 stretches are in other languages, two for the first
+    # switch. Where no stretch gains half a switch, staying with the best language is optimal.
     gain = np.cumsum(scores - scores[:, best : best + 1], axis=0)
     lowest = np.minimum(np.minimum.accumulate(np.vstack([np.zeros(gain.shape[1]), gain[:-1]]), axis=0), 0)
-    if (gain - lowest).max() <= switch:
+    if (gain - lowest).max() <= switch / 2:
         return np.full(len(scores), best)
     value, came = scores[0].astype(np.float64), np.zeros(scores.shape, np.int16)
     stay = np.arange(scores.shape[1])

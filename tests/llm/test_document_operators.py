@@ -110,6 +110,12 @@ def test_languages_and_spans(spark, documents):
     assert {r[0] for r in documents.select(language.language_of(F.col("text"), nothing)["lang"]).collect()} == {"und"}
 
 
+def test_two_stretches_can_share_one_switch():
+    import numpy as np
+
+    assert language.best_path(np.array([[0, 10, -20], [0, -20, 10]]), 12).tolist() == [1, 2]
+
+
 def bag(text: str) -> Counter:
     own = text.encode().split()
     return Counter(tuple(own[k : k + 5]) for k in range(max(len(own) - 4, 1))) if own else Counter()
