@@ -150,8 +150,11 @@ def near_duplicate_documents(documents: DataFrame, id_col: str, text_col: str, t
 
     Null texts, texts without words and rows without an id are alone. Texts of
     one to four words match only texts with the same words. Rows that repeat
-    an id share a class.
+    an id share a class. Bands and limits of the signatures are made for a similarity
+    of 0.8 and would miss pairs below it, so lower thresholds are refused.
     """
+    if threshold < SIMILARITY:
+        raise ValueError(f"threshold must be at least {SIMILARITY}, not {threshold}")
     rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     signed = written(
         rows.where("id is not null").mapInArrow(_sign, "id bigint, digest binary, bands array<bigint>, sketch array<bigint>"), "signatures"

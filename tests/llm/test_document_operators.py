@@ -137,6 +137,11 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == dict(enumerate(root))
 
 
+def test_thresholds_that_would_miss_pairs_are_refused(documents):
+    with pytest.raises(ValueError, match="at least 0.8"):
+        minhash.near_duplicate_documents(documents, "doc_id", "text", 0.5)
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
 
