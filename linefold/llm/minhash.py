@@ -214,6 +214,17 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate class, the one with the smallest id."""
-    found = near_duplicate_documents(documents, "doc_id", "text")
-    return documents.join(found.where("not kept").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    """One row of each near-duplicate class, one with the smallest id.
+
+    Rows are judged by their own text, also where several share an id: copies
+    go, different texts stay. Rows without an id all stay.
+    """
+    keyed = documents.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = near_duplicate_documents(keyed, "_key", "text").select(F.col("id").alias("_key"), "class_id")
+    keys = keyed.where("_key is not null").groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    classes = keys.join(found.distinct(), "_key").groupBy("class_id")
+    first = classes.agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key", F.lit(True).alias("leads"))
+    judged = written(keys.join(first, "_key", "left").select("_key", "n", F.coalesce("leads", F.lit(False)).alias("leads")), "judged-rows")
+    single = keyed.join(judged.where("not leads or n > 1"), "_key", "left_anti")
+    repeated = keyed.join(judged.where("leads and n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(repeated).select(documents.columns)

@@ -142,6 +142,13 @@ def test_thresholds_that_would_miss_pairs_are_refused(documents):
         minhash.near_duplicate_documents(documents, "doc_id", "text", 0.5)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    one, two, three = prose(80), prose(80), prose(80)
+    rows = [(1, one), (2, two), (2, two), (3, one), (3, three), (4, ""), (5, ""), (None, one)]
+    kept = minhash.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, one), (2, two), (3, three), (4, ""), (5, ""), (None, one)])
+
+
 def test_signatures_estimate_weighted_similarity():
     import numpy as np
 
