@@ -9,13 +9,13 @@
 
 from __future__ import annotations
 
+import functools
 import math
-import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.workspace import guard_destination, list_files, session_settings, total_bytes
+from linefold.workspace import guard_destination, list_files, list_root, session_settings, total_bytes
 
 DEFAULT_SPLIT_CAP = 32 * 1024 * 1024
 DEFAULT_SPLIT_FLOOR = 1
@@ -79,6 +79,45 @@ def resplit_text(
         spark.read.option("recursiveFileLookup", "true").text(src).write.mode(mode).text(dst)
 
 
+def read_folders(spark: SparkSession, src: str, fmt: str = "parquet") -> tuple[DataFrame, list[str]]:
+    """The dataset at ``src`` with its ``name=value`` folders as text columns, and their names.
+
+    Spark itself discovers the folder columns. Where folders lie at several
+    depths, which it refuses to read together, each depth is read on its own
+    and misses the others' columns (NULL).
+    """
+    root = list_root(spark, src)
+    below = F.substring("path", F.lit(len(root) + 2), F.length("path"))
+    files = list_files(spark, src).select("path", below.alias("below")).where(~F.col("below").rlike(r"(^|/)(\.|_[^/=]*(/|$))"))
+    folder = files.select("path", F.expr("regexp_replace(path, '/[^/]*$', '')").alias("folder"), "below")
+    names = F.array_join(F.regexp_extract_all("below", F.lit("([^/=]+)=[^/]*/"), 1), "/")
+    folder = folder.withColumn("names", names)
+    if folder.where(F.col("below").rlike("=[^/]*/([^/=]+/)+[^/=]+=[^/]*/")).take(1):
+        raise ValueError(f"{src!r} has plain folders between its name=value folders")
+    reader = spark.read.format(fmt).option("basePath", src).option("mergeSchema", "true")
+    depths = sorted(r.names for r in folder.select("names").distinct().collect())
+    if len(depths) < 2:
+        df = reader.load(src)
+    else:
+        # A folder with files of its own beside deeper ones can't be read as a whole.
+        leaves = folder.select("names", "folder").distinct()
+        above = leaves.select(F.explode(_parents("folder")).alias("folder")).distinct().withColumn("holds_more", F.lit(True))
+        places = folder.join(above, "folder", "left").select("names", F.when(F.col("holds_more"), F.col("path")).otherwise(F.col("folder")).alias("place"))
+        paths: dict[str, list[str]] = {}
+        for r in places.distinct().collect():
+            paths.setdefault(r.names, []).append(r.place)
+        parts = [reader.load(paths[d]) for d in depths]
+        df = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    own = spark.read.format(fmt).option("recursiveFileLookup", "true").option("mergeSchema", "true").load(src).columns
+    return df, [c for c in df.columns if c not in own]
+
+
+def _parents(folder: str) -> Column:
+    """All folders above a folder."""
+    parts = F.split(folder, "/")
+    return F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+
+
 def compact_files(
     spark: SparkSession, src: str, dst: str, fmt: str = "parquet",
     target_bytes: int = DEFAULT_COMPACT_TARGET, mode: str = "errorifexists", by: list[str] | None = None,
@@ -87,24 +126,24 @@ def compact_files(
 
     The scan packs small files into splits of that size and each split
     becomes one file, so no row is shuffled. In a dataset partitioned by
-    ``name=value`` folders these columns are kept as folders; there the rows
-    are first gathered by folder, and ``target_bytes`` is measured on the
-    gathered rows. ``by`` names the folder columns to keep when the others
-    only tell runs apart. Returns the number of files aimed at.
+    ``name=value`` folders these columns are kept as folders with exactly their
+    values; there the rows are first gathered by folder, and
+    ``target_bytes`` is measured on the gathered rows. ``by`` names the folder
+    columns to keep when the others only tell runs apart. Files may lack
+    columns that others have. Returns the number of files aimed at.
     """
     guard_destination(spark, dst, [src])
-    df = spark.read.format(fmt).option("recursiveFileLookup", "true").load(src)
-    some = df.select("_metadata.file_path").first()
-    below = some.file_path.rpartition(f"/{src.rstrip('/').rpartition('/')[2]}/")[2] if some else ""
-    folders = by if by is not None else [c for c in re.findall(r"([^/=]+)=[^/]*/", below) if c not in df.columns]
+    # Values stay text: 007 and 7 are different folders.
+    as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
     gathered = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)}
-    with session_settings(spark, split_settings(1, target_bytes) | gathered):
+    with session_settings(spark, split_settings(1, target_bytes) | gathered | as_text):
+        df, folders = read_folders(spark, src, fmt)
+        if by is not None:
+            df, folders = df.drop(*(c for c in folders if c not in by)), by
         if folders:
-            path = F.url_decode(F.col("_metadata.file_path"))
-            df = df.select("*", *(F.regexp_extract(path, f"/{re.escape(c)}=([^/]*)/", 1).alias(c) for c in folders))
-            df.hint("rebalance", *folders).write.partitionBy(*folders).mode(mode).format(fmt).save(dst)
-        else:
-            df.write.mode(mode).format(fmt).save(dst)
+            df = df.hint("rebalance", *folders)
+        writer = df.write.partitionBy(*folders) if folders else df.write
+        writer.mode(mode).format(fmt).save(dst)
     return max(1, math.ceil(total_bytes(spark, src) / target_bytes))
 
 
@@ -112,8 +151,6 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """Every file below ``path``, at any depth, with its ``length`` in bytes.
 
     Empty files and names starting with ``_`` or ``.`` are included, so the
-    lengths sum to the folder's total size. The listing comes from the file
-    system's recursive listing (metadata only; no file is opened).
+    lengths sum to the folder's total size. Tasks list the folders; no file is opened.
     """
-    files = list_files(spark, path)
-    return spark.createDataFrame(files, "path string, length bigint")
+    return list_files(spark, path)

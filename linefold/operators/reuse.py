@@ -1,16 +1,16 @@
 """Keeping and releasing shared results, and cutting lineage.
 
 - :func:`cached` / :func:`persisted` hold a result for several consumers
-  and always release it when the block ends.
-- :func:`checkpoint_table` writes a result to reliable storage (the
-  context's checkpoint folder, on shared storage) and returns the
-  checkpointed DataFrame, whose plan no longer depends on the inputs.
-  Executors lost later re-read the checkpoint files instead of recomputing.
+  and release it when the block ends, unless its owner held it before.
+- :func:`checkpoint_table` writes a result to reliable storage and returns
+  the stored copy, whose plan no longer depends on the inputs. Executors lost
+  later re-read the stored files instead of recomputing.
 """
 
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterator
 
 from pyspark import StorageLevel
@@ -34,16 +34,22 @@ def storage_level(level: str | StorageLevel) -> StorageLevel:
         raise ValueError(f"storage level must be one of {sorted(LEVELS)}, not {level!r}")
 
 
+def is_held(df: DataFrame) -> bool:
+    """Whether somebody already holds ``df`` in memory or on disk."""
+    return df.storageLevel.useMemory or df.storageLevel.useDisk
+
+
 @contextlib.contextmanager
 def persisted(df: DataFrame, level: str | StorageLevel = "memory_and_disk") -> Iterator[DataFrame]:
     """Hold ``df`` at ``level`` inside the block; release it afterwards.
 
-    A DataFrame already held at another level is released first, since a
-    second ``persist`` would silently keep the old level.
+    A DataFrame that its owner holds already stays as it is, at its own level,
+    during the block and after it.
     """
     wanted = storage_level(level)
-    if df.storageLevel != StorageLevel(False, False, False, False, 1) and df.storageLevel != wanted:
-        df.unpersist(blocking=True)
+    if is_held(df):
+        yield df
+        return
     df.persist(wanted)
     try:
         yield df
@@ -59,21 +65,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpoint_table(df: DataFrame, directory: str | None = None) -> DataFrame:
-    """Write ``df`` to reliable storage and return the checkpointed copy.
+    """Write ``df`` to reliable storage and return the stored copy.
 
-    When ``directory`` is given it becomes the context's checkpoint folder.
-    The input is held while the checkpoint is written, so the eager count
-    and the checkpoint job compute it once, and released right after.
+    With ``directory`` the copy is a Parquet table in a new folder below it; the
+    session's own checkpoint folder is neither used nor changed. Without, it goes to
+    that folder as a Spark checkpoint; the input is then held while it is written, so it
+    is computed once, and released afterwards unless its owner held it before.
     """
     spark = df.sparkSession
-    if directory is not None and not directory.strip():
-        raise ValueError("checkpoint directory must not be empty")
-    if directory:
-        spark.sparkContext.setCheckpointDir(directory)
-    elif spark.sparkContext.getCheckpointDir() is None:
+    if directory is not None:
+        if not directory.strip():
+            raise ValueError("checkpoint directory must not be empty")
+        path = f"{directory.rstrip('/')}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    if spark.sparkContext.getCheckpointDir() is None:
         raise RuntimeError("no checkpoint folder: pass a directory or set spark.checkpoint.dir")
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    with persisted(df) as held:
+        return held.checkpoint(eager=True)

@@ -9,9 +9,12 @@ collision-free locations below it.
 from __future__ import annotations
 
 import contextlib
+import re
 import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs as stores
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
@@ -68,28 +71,76 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(path, length) of every file below ``path``, hidden names included.
+def open_store(uri: str) -> tuple[stores.FileSystem, str]:
+    """The store that holds ``uri`` and the path inside it, also within a task.
 
-    Local files are reported as plain absolute paths, others as full URIs.
+    Fails for a scheme that only Hadoop's client knows.
+    """
+    if re.match("file:|/", uri):
+        return stores.LocalFileSystem(), re.sub("^file:/*", "/", uri)
+    return stores.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+ENTRY_SCHEMA = "path string, length bigint, is_folder boolean"
+
+
+def _list_entries(root: str):
+    """Rows of ENTRY_SCHEMA for everything directly inside each folder."""
+    scheme = "" if root.startswith("file:") else root[: -len(open_store(root)[1])]
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = open_store(root)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = store.get_file_info(stores.FileSelector(folder.removeprefix(scheme)))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([scheme + f.path for f in found], pa.string()),
+                        pa.array([f.size for f in found], pa.int64()),
+                        pa.array([f.type == stores.FileType.Directory for f in found], pa.bool_()),
+                    ],
+                    ["path", "length", "is_folder"],
+                )
 
-    A checksumming file system (the local one) hides its ``.crc`` side
-    files; the listing goes to the raw file system below it so that every
-    stored file is reported.
+    return entries
+
+
+def list_root(spark: SparkSession, path: str) -> str:
+    """``path`` as it begins the paths that :func:`list_files` reports."""
+    root = qualify(spark, path)
+    return open_store(root)[1] if root.startswith("file:") else root
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path`` and ``length`` of every file below a folder, whatever its name.
+
+    Tasks list the folders, one level of them after the other, and write
+    what they find to the shared folder, so the driver handles no file and a
+    level of a million folders is listed in parallel. Local files are reported as
+    plain absolute paths, others as full URIs. In a store that only Hadoop's
+    client can reach, the driver lists them.
     """
+    root = qualify(spark, path)
+    try:
+        open_store(root)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+        return _list_by_hadoop(spark, path)
+    found = scratch_path(spark, "listing")
+    folders = spark.createDataFrame([(list_root(spark, path),)], "path string")
+    while folders.take(1):
+        level = f"{found}/{uuid.uuid4().hex}"
+        folders.mapInArrow(_list_entries(root), ENTRY_SCHEMA).write.parquet(level)
+        folders = spark.read.schema(ENTRY_SCHEMA).parquet(level).where("is_folder").select("path").repartition("path")
+    return spark.read.schema(ENTRY_SCHEMA).parquet(f"{found}/*").where("not is_folder").select("path", "length")
+
+
+def _list_by_hadoop(spark: SparkSession, path: str) -> DataFrame:
     fs, jpath = _fs(spark, path)
-    checksummed = spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem
-    if checksummed._java_lang_class.isInstance(fs):
-        fs = fs.getRawFileSystem()
-        jpath = fs.makeQualified(jpath)
-    out = []
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        status = it.next()
-        uri = status.getPath().toUri()
-        name = str(uri.getPath()) if str(uri.getScheme()) == "file" else str(status.getPath().toString())
-        out.append((name, int(status.getLen())))
-    return out
+    out, found = [], fs.listFiles(jpath, True)
+    while found.hasNext():
+        status = found.next()
+        out.append((str(status.getPath().toString()), int(status.getLen())))
+    return spark.createDataFrame(out, "path string, length bigint")
 
 
 COMMIT_MARKER = "_COMMITTED"
