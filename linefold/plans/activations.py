@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linefold.operators.aggregate import first_by_order
 from linefold.operators.reuse import checkpoint_table
-from linefold.workspace import load_table, scratch_path
+from linefold.sources.json import read_json
+from linefold.workspace import guard_destination, load_table, scratch_path
 
 ACTIVATIONS = "activations"
 
@@ -53,6 +54,28 @@ def parquet_checkpoint_reshape_job(spark: SparkSession, tables: str, directory:
     return saved.coalesce(1)
 
 
+ACTIVATION_SCHEMA = (
+    "activation_id bigint, device_id string, user_id bigint, app_version string, os string, channel string,"
+    " activated_at timestamp_ntz, received_at timestamp_ntz, props struct<carrier: string, screen: string, locale: string>"
+)
+#: How exported activations write times.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def import_activation_files(spark: SparkSession, folder: str, dest: str) -> DataFrame:
+    """Load the JSON activation events of all files below ``folder`` into a Parquet table.
+
+    Missing fields are NULL, and every column exists even if no line has it. A
+    line that isn't such an event fails the import instead of becoming a row of NULLs.
+    """
+    guard_destination(spark, dest, [folder])
+    events = read_json(
+        spark, folder, ACTIVATION_SCHEMA, mode="FAILFAST", timestampNTZFormat=TIME_FORMAT, recursiveFileLookup="true"
+    )
+    events.write.mode("errorifexists").parquet(dest)
+    return spark.read.schema(ACTIVATION_SCHEMA).parquet(dest)
+
+
 # --- reference SQL (DuckDB dialect, tables registered as views) --------------------
 
 FIRST_ACTIVATION_SQL = """

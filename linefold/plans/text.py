@@ -8,7 +8,7 @@ tokens (see :mod:`linefold.functions.tokens`) compared by exact code points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.functions.report import format_pair
@@ -304,6 +304,23 @@ def cache_shared_result(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(int(tokens), int(words))], "tokens bigint, words bigint")
 
 
+def rising_words_per_day(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """Per day of ``written_at``, the ``k`` words that rise most above the week before.
+
+    ``rise`` is the day's count less a seventh of ``week_before``, the count
+    over the seven calendar days before it; days without the word count 0.
+    Lines are reduced to one row per day and word before any comparison.
+    """
+    lines = load_table(spark, tables, TEXT_LINES).select("line", F.to_date("written_at").alias("day"))
+    words = text.explode_tokens(lines, "line", "whitespace", keep=["day"], token_col="word")
+    counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    week = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    compared = counts.withColumn("week_before", F.coalesce(F.sum("cnt").over(week), F.lit(0)).cast("bigint"))
+    sevenfold = 7 * F.col("cnt") - F.col("week_before")
+    best = ordering.top_k_per_group(compared.where(sevenfold > 0), ["day"], [sevenfold.desc(), F.col("word")], k)
+    return best.select("day", "rank", "word", "cnt", "week_before", (F.col("cnt") - F.col("week_before") / 7).alias("rise"))
+
+
 # --- reference SQL (DuckDB dialect, tables registered as views) --------------------
 # Whitespace tokens of ``line``: runs of characters other than space, tab, LF, CR, FF.
 _WS_TOKENS_SQL = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
@@ -421,3 +438,17 @@ SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY score
        word, tf, df, score
 FROM scored QUALIFY rank <= 10
 """
+
+RISING_WORDS_SQL = f"""
+WITH words AS (
+  SELECT written_at::DATE AS day, unnest({_WS_TOKENS_SQL}) AS word FROM text_lines
+), counts AS (
+  SELECT day, word, count(*) AS cnt FROM words GROUP BY day, word
+), compared AS (
+  SELECT c.day, c.word, c.cnt, coalesce((SELECT sum(b.cnt) FROM counts b WHERE b.word = c.word AND b.day BETWEEN c.day - 7 AND c.day - 1), 0)::BIGINT AS week_before
+  FROM counts c
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY 7 * cnt - week_before DESC, word) AS rank FROM compared WHERE 7 * cnt > week_before
+)
+SELECT day, rank::INT AS rank, word, cnt, week_before, cnt - week_before / 7 AS rise FROM ranked WHERE rank <= 10
+"""

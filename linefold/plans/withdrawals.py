@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.operators.aggregate import last_by_order
+from linefold.operators.components import connected_components
 from linefold.operators.ordering import preview
 from linefold.sinks import snapshots
 from linefold.sources.parquet import query_files, query_view
@@ -151,6 +152,34 @@ def parquet_glob_view_preview_job(spark: SparkSession, tables: str, n: int = 20)
     return preview(rows, n)
 
 
+def linked_accounts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts grouped by shared devices, and what each group was paid.
+
+    Accounts are linked when activations name the same device; a group is
+    all that links connect, directly or not. ``group_id`` is its smallest account.
+    ``group_paid`` adds up the current successful withdrawals of all its
+    accounts. Each device links its accounts to the smallest of them, so a
+    device shared by very many costs one link for each.
+    """
+    activations = load_table(spark, tables, "activations")
+    used = activations.select(F.col("user_id").alias("account_id"), "device_id").dropna()
+    lowest = used.groupBy("device_id").agg(F.min("account_id").alias("b"))
+    links = used.join(lowest, "device_id").select(F.col("account_id").alias("a"), "b")
+    groups = connected_components(links).select(F.col("node").alias("account_id"), F.col("component").alias("group_id"))
+    records = load_table(spark, tables, WITHDRAW_RECORDS)
+    current = latest_state(records).where(F.col("status") == "SUCCESS")
+    paid = current.groupBy("account_id").agg(F.sum("amount").alias("paid"))
+    accounts = (
+        activations.select("user_id").union(records.select("account_id")).toDF("account_id")
+        .dropna().distinct().join(groups, "account_id", "left").join(paid, "account_id", "left")
+        .select("account_id", F.coalesce("group_id", "account_id").alias("group_id"), "paid")
+    )
+    totals = accounts.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_accounts"), F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(28,2)").alias("group_paid")
+    )
+    return accounts.select("account_id", "group_id").join(totals, "group_id").select("account_id", "group_id", "group_accounts", "group_paid")
+
+
 # --- reference SQL (DuckDB dialect, tables registered as views) --------------------
 
 LATEST_STATE_SQL = """

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
-def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON lines files; the schema is inferred when not given, absent fields NULL."""
-    reader = spark.read
+def read_json(spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
+    """JSON lines files; the schema is inferred when not given, absent fields NULL.
+
+    ``options`` are those of Spark's JSON reader, such as ``mode="FAILFAST"``.
+    """
+    reader = spark.read.options(**options)
     if schema:
         reader = reader.schema(schema)
     return reader.json(path)

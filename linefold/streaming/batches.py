@@ -43,30 +43,20 @@ def _complete(spark: SparkSession, path: str) -> bool:
     return is_committed(spark, path)
 
 
-def _complete_attempts(spark: SparkSession, target: str, pattern: re.Pattern) -> dict[int, str]:
-    """Folder id -> path of its first complete attempt, for folders matching ``pattern``."""
-    out: dict[int, str] = {}
-    for name in _dirs(spark, target):
-        m = pattern.match(name)
-        if not m:
-            continue
-        folder = f"{target}/{name}"
-        for attempt in _dirs(spark, folder):
-            if _ATTEMPT.match(attempt) and _complete(spark, f"{folder}/{attempt}"):
-                out[int(m.group(1))] = f"{folder}/{attempt}"
-                break
-    return out
+def _numbered(names: list[str], pattern: re.Pattern) -> dict[int, str]:
+    return {int(m.group(1)): name for name in names if (m := pattern.match(name))}
 
 
-def complete_batches(spark: SparkSession, target: str) -> dict[int, str]:
-    """Batch id -> path of its first complete attempt."""
-    return _complete_attempts(spark, target, _BATCH)
+def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """Path of the folder's first complete attempt."""
+    attempts = (f"{folder}/{a}" for a in _dirs(spark, folder) if _ATTEMPT.match(a))
+    return next((a for a in attempts if _complete(spark, a)), None)
 
 
-def _has_complete_attempt(spark: SparkSession, batch_dir: str) -> bool:
-    return any(
-        _ATTEMPT.match(a) and _complete(spark, f"{batch_dir}/{a}") for a in _dirs(spark, batch_dir)
-    )
+def complete_batches(spark: SparkSession, target: str) -> dict[int, str]:
+    """Batch id -> path of its first complete attempt."""
+    found = {b: _complete_attempt(spark, f"{target}/{name}") for b, name in _numbered(_dirs(spark, target), _BATCH).items()}
+    return {b: path for b, path in found.items() if path}
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> bool:
@@ -78,7 +68,7 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> bool:
     """
     spark = df.sparkSession
     batch_dir = f"{target}/batch={batch_id:09d}"
-    if _has_complete_attempt(spark, batch_dir):
+    if _complete_attempt(spark, batch_dir):
         return False
     path = f"{batch_dir}/attempt={uuid.uuid4().hex}"
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
@@ -93,13 +83,15 @@ def read_batches(
     before ``before``. When a base covers some of them, the newest such base
     stands in for every batch up to it. ``schema`` lists the output columns.
     """
-    bases = {b: p for b, p in _complete_attempts(spark, target, _BASE).items() if before is None or b < before}
-    base_id = max(bases) if bases else None
-    paths = [bases[base_id]] if base_id is not None else []
-    paths += [
-        p for b, p in sorted(complete_batches(spark, target).items())
-        if (before is None or b < before) and (base_id is None or b > base_id)
-    ]
+    names = _dirs(spark, target)
+    paths, base_id = [], -1
+    for b, name in sorted(_numbered(names, _BASE).items(), reverse=True):
+        if (before is None or b < before) and (path := _complete_attempt(spark, f"{target}/{name}")):
+            paths, base_id = [path], b
+            break
+    # Folders that the base covers are left alone.
+    later = [name for b, name in sorted(_numbered(names, _BATCH).items()) if b > base_id and (before is None or b < before)]
+    paths += [path for name in later if (path := _complete_attempt(spark, f"{target}/{name}"))]
     full_schema = f"{schema}, batch_id bigint"
     if not paths:
         return spark.createDataFrame([], full_schema)
@@ -122,7 +114,7 @@ def compact_updates(spark: SparkSession, target: str, schema: str, keys: list[st
     whether a base was written.
     """
     folder = f"{target}/base={batch_id:09d}"
-    if _has_complete_attempt(spark, folder):
+    if _complete_attempt(spark, folder):
         return False
     latest = latest_values(read_batches(spark, target, schema, before=batch_id + 1), keys)
     path = f"{folder}/attempt={uuid.uuid4().hex}"

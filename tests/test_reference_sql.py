@@ -31,6 +31,8 @@ CASES = [
     ("repartition_table", layout.repartition_table, layout.TEXT_LINES_SQL),
     ("device_retention", activations.device_retention, activations.DEVICE_RETENTION_SQL),
     ("event_value_by_type", events.event_value_by_type, events.EVENT_VALUE_BY_TYPE_SQL),
+    ("event_sessions", events.event_sessions, events.EVENT_SESSIONS_SQL),
+    ("rising_words_per_day", text.rising_words_per_day, text.RISING_WORDS_SQL),
     ("parse_pairs_strict", pairs.parse_pairs_strict, pairs.PARSE_PAIRS_STRICT_SQL),
     ("pair_composite_min_quarantined", pairs.pair_composite_min_quarantined, pairs.DISTINCT_KV_SQL),
     ("coalesce_table", layout.coalesce_table, layout.TEXT_LINES_SQL),

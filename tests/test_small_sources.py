@@ -1,10 +1,11 @@
-"""Sources and small operators on the classic sample inputs."""
+"""Sources and small operators on a few rows, each there to catch something."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from linefold.functions.tokens import tokens_nonempty
@@ -15,10 +16,10 @@ from linefold.sources.json import read_json
 from linefold.sources.memory import from_range, from_values
 from linefold.sources.text import read_lines
 
-# One or two words per line, no final newline.
-SAMPLE_TEXT = "green tea\nblack tea\ntea pot\ncoffee\nblack coffee"
-# Three JSON records, the first without an age (a made-up sample).
-SAMPLE_JSON = '{"name":"Ilse"}\n{"name":"Tomas", "age":41}\n{"name":"Wen", "age":8}\n'
+# A tab, a double space, a blank line and no final line feed: the tokenizers differ on the first two.
+SAMPLE_TEXT = "to be  or\tnot\n\nto be"
+# A nested object, an explicit null, an id past 32 bits and a field that only one line has.
+SAMPLE_JSON = '{"id": 9007199254740993, "at": {"city": "Oslo"}}\n{"id": 2, "at": null, "note": ""}\n{"at": {}, "id": 3}\n'
 
 
 def write_file(content: str, name: str) -> str:
@@ -31,22 +32,28 @@ def write_file(content: str, name: str) -> str:
 
 def test_word_count_of_sample_text(spark):
     lines = read_lines(spark, write_file(SAMPLE_TEXT, "words.txt"))
-    assert lines.count() == 5
-    expected = {"green": 1, "black": 2, "tea": 3, "pot": 1, "coffee": 2}
-    for tokenizer in ("whitespace", "space"):
-        assert {r.word: r.cnt for r in text.word_count(lines, "line", tokenizer).collect()} == expected
+    assert lines.count() == 3
+    expected = {"whitespace": {"to": 2, "be": 2, "or": 1, "not": 1}, "space": {"to": 2, "be": 2, "": 2, "or\tnot": 1}}
+    for tokenizer, counts in expected.items():
+        assert {r.word: r.cnt for r in text.word_count(lines, "line", tokenizer).collect()} == counts
 
 
 def test_pairs_from_text_file(spark):
-    path = write_file("3    1\n3    3\n3    2\n2    2\n2    1\n1    1", "pairs.txt")
+    """Signs, leading zeros, a repeated pair, a third field and both ends of the 64-bit range."""
+    path = write_file(f"-5 +7\n-5\t007\n{-2**63}    {2**63 - 1}\n12 0 extra\n", "pairs.txt")
     pairs = parse_pairs(read_lines(spark, path), "line")
-    assert sorted(map(tuple, pairs.collect())) == [(1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3)]
-
-
-def test_json_lines_infer_nullable_fields(spark):
-    df = read_json(spark, write_file(SAMPLE_JSON, "person.json"))
-    assert df.columns == ["age", "name"]
-    assert [tuple(r) for r in df.collect()] == [(None, "Ilse"), (41, "Tomas"), (8, "Wen")]
+    assert sorted(map(tuple, pairs.collect())) == [(-(2**63), 2**63 - 1), (-5, 7), (-5, 7), (12, 0)]
+
+
+def test_json_lines_with_and_without_a_schema(spark):
+    path = write_file(SAMPLE_JSON, "places.json")
+    df = read_json(spark, path)
+    assert df.columns == ["at", "id", "note"]
+    assert sorted((r.id, r.at and r.at.city, r.note) for r in df.collect()) == [(2, None, ""), (3, None, None), (9007199254740993, "Oslo", None)]
+    typed = read_json(spark, path, "id bigint, missing string")
+    assert sorted(map(tuple, typed.collect())) == [(2, None), (3, None), (9007199254740993, None)]
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_json(spark, write_file('{"id": "x"}', "bad.json"), "id bigint", mode="FAILFAST").collect()
 
 
 def test_values_and_ranges(spark):
