@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.llm import language, minhash, packing, repeats, toxicity
-from linefold.llm.tables import written
-from linefold.workspace import load_table
+from linefold.workspace import load_table, written
 
 
 def packed(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:

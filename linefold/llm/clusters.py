@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm.tables import written
-from linefold.workspace import load_table
+from linefold.workspace import load_table, written
 
 #: Larger components could take a squared distance past 64 bits.
 MOST = 1 << 26

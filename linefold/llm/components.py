@@ -1,42 +1,8 @@
-"""Connected components of links between rows, on Spark and within one task."""
+"""Connected components of links within one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from linefold.llm.tables import written
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (columns a, b: bigint).
-
-    The component is the smallest node reachable. Each step hangs larger
-    neighbours on the smallest one (first seen from every node, then only
-    downwards) until each node points straight at its component. A node with
-    very many links is reduced by a partial minimum before rows move. Nulls
-    and links of a node to itself are ignored.
-    """
-    edges = written(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
-    )
-    state = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        nearest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.explode(F.array(
-            F.struct(F.col("a"), F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b"))
-        )).alias("e")).select("e.*").where("a <> b").distinct()
-        edges = written(small, "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
 def smallest_reachable(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm.components import connected_components, smallest_reachable
-from linefold.llm.tables import shuffle_partitions, written
-from linefold.workspace import load_table
+from linefold.llm.components import smallest_reachable
+from linefold.llm.tables import shuffle_partitions
+from linefold.operators.components import connected_components
+from linefold.workspace import load_table, written
 
 #: Integer products of this many int8 pairs stay exact in single precision.
 EXACT_WIDTH = 1024

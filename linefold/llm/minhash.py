@@ -10,11 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm.components import connected_components
 from linefold.llm.scoring import byte_groups
 from linefold.llm.shingles import mix, overlap, shingles
-from linefold.llm.tables import written
-from linefold.workspace import load_table
+from linefold.operators.components import connected_components
+from linefold.workspace import load_table, written
 
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4

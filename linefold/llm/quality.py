@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm.tables import written
-from linefold.workspace import load_table
+from linefold.workspace import load_table, written
 
 MIN_WORDS = 50
 #: A host fails when more than this share of its documents is expected to break a rule.

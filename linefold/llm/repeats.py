@@ -12,8 +12,7 @@ from pyspark.sql.types import StructType
 
 from linefold.llm.scoring import byte_groups
 from linefold.llm.shingles import mix
-from linefold.llm.tables import written
-from linefold.workspace import load_table
+from linefold.workspace import load_table, written
 
 LENGTH = 50
 #: Length of the inner strings by which repeated passages find each other; a power of two below LENGTH.

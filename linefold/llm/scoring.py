@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linefold.llm.tables import id_fold, written
-from linefold.workspace import load_table
+from linefold.llm.tables import id_fold
+from linefold.workspace import load_table, written
 
 #: Stands before and after every text; never occurs in UTF-8.
 EDGE = b"\xff"

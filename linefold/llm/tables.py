@@ -1,26 +1,10 @@
-"""Intermediate tables on shared storage and the split of documents by id."""
+"""Splits of documents by id, and how widely tables are spread."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linefold.workspace import scratch_path, session_settings
-
-
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once below the shared folder and return the stored table.
-
-    The result no longer depends on its inputs, so a lost executor costs no
-    recomputation, and several readers share one computation. The shuffle
-    files that led to it are then of no more use, and Spark removes them.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def id_fold(key: Column, folds: int) -> Column:
     """Remainder of crc32 of the id written as text; null for a null id."""

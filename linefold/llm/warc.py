@@ -9,13 +9,11 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm.tables import written
-from linefold.workspace import load_table, scratch_path
+from linefold.workspace import load_table, open_store, scratch_path, written
 
 CHUNK = 1 << 20
 HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -31,10 +29,6 @@ def base32_sha1(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def _open(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pafs.LocalFileSystem(), path)
-
-
 def _header_value(text: str) -> str:
     """Text that can stand in a header line: spaces and control characters are percent-encoded."""
     return "".join(c if c > " " and c != "\x7f" else f"%{ord(c):02X}" for c in text)
@@ -65,7 +59,7 @@ def _write_archives(folder: str):
             heads = batch.drop_columns(["payload"]).to_pylist()
             for row, payload in zip(heads, batch.column("payload"), strict=True):
                 if out is None:
-                    files, place = _open(path)
+                    files, place = open_store(path)
                     files.create_dir(os.path.dirname(place), recursive=True)
                     out = files.open_output_stream(place)
                 data = payload.as_buffer() if row["record_type"] == "response" and payload.is_valid else pa.py_buffer(b"")
@@ -139,7 +133,7 @@ def _read_archives(chunk: int):
         ])
         for batch in batches:
             for path in batch.column("path").to_pylist():
-                files, place = _open(path)
+                files, place = open_store(path)
                 rows, size = [], 0
                 with files.open_input_stream(place) as stream:
                     for row in read_records(_Lines(stream), chunk):
