@@ -1,4 +1,4 @@
-"""Likelihood of texts under a byte context model and under word frequencies."""
+"""Likelihood of texts: prediction by partial matching of bytes, and word frequencies."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.llm.tables import id_fold
@@ -17,24 +17,40 @@ from linefold.workspace import load_table, written
 
 #: Stands before and after every text; never occurs in UTF-8.
 EDGE = b"\xff"
-#: Bytes of a string that is counted: a byte and the six before it, which fit a bigint.
-SPAN = 7
-#: Taken off each count and given to bytes not seen after the same context.
-DISCOUNT = 0.75
+#: Bytes of the longest context.
+ORDER = 5
+#: Orders below this one are counted for the whole corpus in one small table.
+SHARED_ORDERS = 2
 GROUP_BYTES = 4_000_000
 BLOCK_BYTES = 32_000_000
+#: Groups of contexts that are predicted together.
+GROUPS = 256
 
 
-def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte and end of the texts with its six predecessors, as one number, and the text of each."""
-    whole = np.frombuffer(b"".join(EDGE * (SPAN - 1) + t + EDGE for t in texts), np.uint8)
+def string_codes(data: bytes) -> np.ndarray:
+    """Every string of ORDER + 1 bytes in ``data`` as one number."""
+    codes = np.frombuffer(data, np.uint8)
+    found = np.zeros(max(len(codes) - ORDER, 0), np.int64)
+    for k in range(ORDER + 1):
+        found <<= 8
+        found |= codes[k : k + len(found)]
+    return found
+
+
+def byte_strings(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte and end of the texts with the bytes before it, as one number, and the text of each.
+
+    Long texts come in several parts.
+    """
+    if len(texts) == 1:
+        whole = EDGE * ORDER + texts[0] + EDGE
+        for start in range(0, len(texts[0]) + 1, GROUP_BYTES):
+            codes = string_codes(whole[start : start + GROUP_BYTES + ORDER])
+            yield codes, np.zeros(len(codes), np.int64)
+        return
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    at = np.arange(len(owner)) + owner * (SPAN - 1)
-    codes = np.zeros(max(len(whole) - SPAN + 1, 0), np.int64)
-    for k in range(SPAN):
-        codes = codes << 8 | whole[k : k + len(codes)]
-    return codes[at], owner
+    yield string_codes(b"".join(EDGE * ORDER + t + EDGE for t in texts))[np.arange(len(owner)) + owner * ORDER], owner
 
 
 def byte_groups(column: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[bytes]]:
@@ -51,40 +67,81 @@ def byte_groups(column: pa.Array, limit: int = GROUP_BYTES) -> Iterator[list[byt
         yield group
 
 
-def _block_strings(table: pa.Table) -> pa.Table:
-    codes, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for trains in (True, False):
-        for group in byte_groups(table.filter(pc.equal(table["trains"], trains))["text"]):
-            more, n = np.unique(byte_strings(group)[0], return_counts=True)
-            codes, place = np.unique(np.concatenate([codes, more]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n * trains]), len(codes)).astype(np.int64)
-    return pa.table({"block": pa.array([table["block"][0].as_py()] * len(codes), pa.int64()), "code": codes, "n": counts})
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in ascending order with their counts added up."""
+    order = np.argsort(codes, kind="stable")
+    codes, counts = codes[order], counts[order]
+    first = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def byte_probabilities(counts: DataFrame) -> DataFrame:
-    """Probability ``p`` of the last byte of each string ``code``, given those before it.
+class ContextTrie:
+    """Counts of byte strings at every length, as a trie that is entered by the last byte.
 
-    ``counts`` has every string seen in training with its count ``n``, and
-    those asked for besides with 0. This is interpolated Kneser-Ney smoothing: what the discount
-    takes from a context's counts is spread by the context one byte shorter,
-    where a string counts once for each different byte before it. A context has
-    at most 256 continuations, so no key gathers many rows.
+    ``codes`` are distinct strings of ORDER + 1 bytes with the ``counts`` seen
+    in training, 0 for those only asked for. They hold all strings that share their
+    last SHARED_ORDERS context bytes with any of them; ``pairs`` counts all strings of
+    two bytes in the corpus.
     """
-    levels = [counts]
-    for size in range(SPAN - 1, 0, -1):
-        ending = F.col("code").bitwiseAND((1 << 8 * size) - 1)
-        levels.append(written(levels[-1].groupBy(ending.alias("code")).agg(F.count_if(F.col("n") > 0).alias("n")), "shorter-strings"))
-    context = Window.partitionBy(F.shiftright("code", 8))
-    found = counts.sparkSession.range(1).select(F.col("id").alias("ending"), F.lit(1 / 256).alias("shorter"))
-    for size, level in enumerate(reversed(levels)):
-        rows = level.select(
-            "code", "n", F.sum("n").over(context).alias("total"), F.count_if(F.col("n") > 0).over(context).alias("kinds"),
-            F.col("code").bitwiseAND((1 << 8 * size) - 1).alias("ending"),
-        ).join(found, "ending")
-        own = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("shorter")
-        p = F.when(F.col("total") > 0, own / F.col("total")).otherwise(F.col("shorter"))
-        found = rows.select(F.col("code").alias("ending"), p.alias("shorter"))
-    return found.toDF("code", "p")
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, pairs: np.ndarray):
+        pairs = pairs.reshape(256, 256)
+        self.counts, self.totals, self.kinds, self.below, self.contexts = [], [], [], [], []
+        names = codes
+        for order in range(ORDER, SHARED_ORDERS - 1, -1):
+            if order < ORDER:
+                names, below = np.unique(names & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+                counts = np.bincount(below, counts, len(names)).astype(np.int64)
+                self.below.append(below)
+            first = np.flatnonzero(np.diff(names >> 8, prepend=-1))
+            self.contexts.append(np.repeat(np.arange(len(first)), np.diff(np.append(first, len(names)))))
+            self.counts.append(counts)
+            self.totals.append(np.add.reduceat(counts, first))
+            self.kinds.append(np.add.reduceat((counts > 0).astype(np.int64), first))
+        self.below.append(names & 0xFFFF)
+        self.counts += [pairs.reshape(-1), pairs.sum(axis=0)]
+        self.totals += [pairs.sum(axis=1), pairs.sum(keepdims=True).reshape(-1)]
+        self.kinds += [(pairs > 0).sum(axis=1), (pairs.sum(axis=0, keepdims=True) > 0).sum(axis=1)]
+        self.contexts += [np.arange(65536) >> 8, np.zeros(256, np.int64)]
+        self.below.append(np.arange(65536) & 0xFF)
+
+    def log_probabilities(self) -> np.ndarray:
+        """Natural logarithm of the probability of each string's last byte after the others.
+
+        A byte not seen after the longest context escapes to the next
+        shorter one, where bytes that the longer one has seen are excluded. Of
+        ``total`` remaining occurrences of ``kinds`` bytes, each byte gets its own
+        less a half, and the escape the halves. After the last escape all
+        bytes never seen are equally likely.
+        """
+        at = np.arange(len(self.counts[0]))
+        result, open_ = np.zeros(len(at)), np.ones(len(at), bool)
+        gone = gone_kinds = np.zeros(len(at), np.int64)
+        for level, counts in enumerate(self.counts):
+            context, count = self.contexts[level][at], counts[at]
+            total, kinds = self.totals[level][context] - gone, self.kinds[level][context] - gone_kinds
+            some = open_ & (total > 0)
+            hit = some & (count > 0)
+            result[hit] += np.log((2 * count[hit] - 1) / (2 * total[hit]))
+            miss = some & ~hit
+            result[miss] += np.log(kinds[miss] / (2 * total[miss]))
+            open_ &= ~hit
+            gone_kinds = self.kinds[level][context]
+            if level + 1 < len(self.counts):
+                shorter = np.where(counts > 0, self.counts[level + 1][self.below[level]], 0)
+                gone = np.bincount(self.contexts[level], shorter, len(self.totals[level])).astype(np.int64)[context]
+                at = self.below[level][at]
+        result[open_] -= np.log(256 - gone_kinds[open_])
+        return result
+
+
+def _predicted(pairs: np.ndarray):
+    def predict(table: pa.Table) -> pa.Table:
+        codes, counts = _summed(table["code"].to_numpy(), table["n"].to_numpy())
+        chance = ContextTrie(codes, counts, pairs).log_probabilities() / math.log(10)
+        return pa.table({"code": codes, "chance": chance.astype(np.float32)})
+
+    return predict
 
 
 def words(text: bytes) -> list[bytes]:
@@ -92,27 +149,53 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
-def _block_words(table: pa.Table) -> pa.Table:
+FACTS = "block bigint, word binary, code bigint, n bigint"
+
+
+def _block_facts(table: pa.Table) -> pa.Table:
+    """Distinct words and byte strings of one block with their counts in its training texts."""
     found: Counter[bytes] = Counter()
-    for text, trains in zip(table["text"], table["trains"], strict=True):
-        own = words(text.as_buffer().to_pybytes())
-        if trains.as_py():
-            found.update(own)
-        else:
-            found.update(dict.fromkeys(set(own) - found.keys(), 0))
+    codes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for trains in (True, False):
+        for group in byte_groups(table.filter(pc.equal(table["trains"], trains))["text"]):
+            for text in group:
+                own = words(text)
+                found.update(own if trains else dict.fromkeys(set(own) - found.keys(), 0))
+            for strings, _ in byte_strings(group):
+                strings.sort()
+                first = np.flatnonzero(np.diff(strings, prepend=-1))
+                codes.append(strings[first])
+                counts.append(np.diff(np.append(first, len(strings))) * trains)
+    code, n = _summed(np.concatenate(codes), np.concatenate(counts))
+    block = table["block"][0].as_py()
     return pa.table({
-        "block": pa.array([table["block"][0].as_py()] * len(found), pa.int64()),
-        "word": pa.array(list(found), pa.binary()),
-        "n": pa.array(list(found.values()), pa.int64()),
+        "block": pa.array([block] * (len(found) + len(code)), pa.int64()),
+        "word": pa.chunked_array([pa.array(list(found), pa.binary()), pa.nulls(len(code), pa.binary())]),
+        "code": pa.chunked_array([pa.nulls(len(found), pa.int64()), pa.array(code)]),
+        "n": pa.chunked_array([pa.array(list(found.values()), pa.int64()), pa.array(n)]),
     })
 
 
+def byte_probabilities(counts: DataFrame) -> DataFrame:
+    """Log10 probability ``chance`` of the last byte of each string ``code``, given those before it.
+
+    ``counts`` has every string seen in training with its count ``n``, and those asked
+    for besides with 0. Strings that share the last context bytes are worked on
+    together, so a group holds what can follow a pair of bytes, not a share of the texts.
+    """
+    pairs = np.zeros(65536, np.int64)
+    for r in counts.groupBy(F.col("code").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).collect():
+        pairs[r.pair] = r.n
+    tail = F.shiftright("code", 8).bitwiseAND((1 << 8 * SHARED_ORDERS) - 1)
+    return counts.groupBy(F.pmod(F.xxhash64(tail), F.lit(GROUPS)).alias("group")).applyInArrow(_predicted(pairs), "code bigint, chance float")
+
+
 def score_texts(texts: DataFrame) -> DataFrame:
     """Score each row of ``texts`` (``id``, ``text``, ``trains``): one row per input row.
 
-    ``score`` is the log10 probability of the whole text, its end included,
-    by prediction from up to six preceding bytes, learned from the rows that
-    train. ``base_score`` adds up the smoothed log10 frequencies of the words
+    ``score`` is the log10 probability of the whole text, its end included, by
+    prediction by partial matching with contexts of up to ORDER bytes, learned from
+    the rows that train. ``base_score`` adds up the smoothed log10 frequencies of the words
     and of the end; ``n_tokens`` counts them, ``n_known`` those found in
     training and ``train_tokens`` all tokens trained on. Null texts are empty.
     Without training rows every word counts 0 and every byte is equally likely.
@@ -126,11 +209,11 @@ def score_texts(texts: DataFrame) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text") + 200), F.count_if("trains")).first()
     blocks, ends = 1 + (size[0] or 0) // BLOCK_BYTES, size[1] or 0
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)))
-    local = written(dealt.groupBy("block").applyInArrow(_block_words, "block bigint, word binary, n bigint"), "block-words")
-    totals = written(local.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
-    strings = written(dealt.groupBy("block").applyInArrow(_block_strings, "block bigint, code bigint, n bigint"), "block-strings")
-    counts = written(strings.groupBy("code").agg(F.sum("n").alias("n")), "string-counts")
-    chances = written(byte_probabilities(counts).select("code", F.log10("p").cast("float").alias("chance")), "string-probabilities")
+    local = written(dealt.groupBy("block").applyInArrow(_block_facts, FACTS), "block-facts")
+    local_words, local_strings = local.where("word is not null"), local.where("code is not null")
+    totals = written(local_words.groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
+    counts = written(local_strings.groupBy("code").agg(F.sum("n").alias("n")), "string-counts")
+    chances = written(byte_probabilities(counts), "string-probabilities")
     known = totals.where("total > 0").agg(F.count("*"), F.sum("total")).first()
     tokens = (known[1] or 0) + ends
     smooth = math.log10(tokens + 0.5 * (known[0] + (ends > 0) + 1))
@@ -150,14 +233,16 @@ def score_texts(texts: DataFrame) -> DataFrame:
                 out["n_tokens"].append(len(at) + 1)
                 out["n_known"].append(int((totals[at] > 0).sum()) + (ends > 0))
                 out["base_score"].append(float(logs[at].sum()) + end_score)
-            codes, owners = byte_strings(group)
-            out["score"] += np.bincount(owners, chances[np.searchsorted(known_codes, codes)], len(group)).tolist()
+            scores = np.zeros(len(group))
+            for codes, owners in byte_strings(group):
+                scores += np.bincount(owners, chances[np.searchsorted(known_codes, codes)], len(group))
+            out["score"] += scores.tolist()
         return pa.table(out).cast(pa.schema([
             ("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())
         ]))
 
-    facts = local.join(totals, "word").select("block", "word", "total").unionByName(
-        strings.join(chances, "code").select("block", "code", "chance"), allowMissingColumns=True
+    facts = local_words.join(totals, "word").select("block", "word", "total").unionByName(
+        local_strings.join(chances, "code").select("block", "code", "chance"), allowMissingColumns=True
     )
     scored = dealt.groupBy("block").cogroup(facts.groupBy("block")).applyInArrow(
         score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"

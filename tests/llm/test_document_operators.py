@@ -192,24 +192,25 @@ def test_repeated_passages_equal_brute_force(documents, texts):
     assert got == expected
 
 
-def byte_chances(trained: list[bytes]):
-    """Kneser-Ney probability of a string's last byte after the others, from plain dictionaries."""
-    level = Counter(d[k - 6 : k + 1] for t in trained for d in [b"\xff" * 6 + t + b"\xff"] for k in range(6, len(d)))
-    levels = {}
-    for size in range(7, 0, -1):
-        total, kinds = Counter(), Counter(s[:-1] for s in level)
-        for s, n in level.items():
-            total[s[:-1]] += n
-        levels[size] = level, total, kinds
-        level = Counter(s[1:] for s in level)
-
-    def chance(s: bytes) -> float:
-        if not s:
-            return 1 / 256
-        (count, total, kinds), shorter = levels[len(s)], chance(s[1:])
-        if not total[s[:-1]]:
-            return shorter
-        return (max(count[s] - 0.75, 0) + 0.75 * kinds[s[:-1]] * shorter) / total[s[:-1]]
+def byte_chances(train: list[bytes], order: int = scoring.ORDER):
+    """Probability of a byte after ``order`` others: escapes through shorter contexts, leaving out bytes seen in longer ones."""
+    seen: dict[bytes, Counter] = {}
+    for text in train:
+        data = b"\xff" * order + text + b"\xff"
+        for k in range(order, len(data)):
+            for size in range(order + 1):
+                seen.setdefault(data[k - size : k], Counter())[data[k]] += 1
+
+    def chance(string: bytes) -> float:
+        p, excluded = 1.0, set()
+        for size in range(order, -1, -1):
+            left = {b: n for b, n in seen.get(string[order - size : order], {}).items() if b not in excluded}
+            if string[-1] in left:
+                return p * (2 * left[string[-1]] - 1) / (2 * sum(left.values()))
+            if left:
+                p *= len(left) / (2 * sum(left.values()))
+                excluded |= left.keys()
+        return p / (256 - len(excluded))
 
     return chance
 
@@ -224,20 +225,27 @@ def test_word_and_byte_scores_equal_brute_force(documents, texts):
         own = split[r.id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), counts.total())
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 0.5) / total) for w in own), rel_tol=1e-9)
-        data = b"\xff" * 6 + texts[r.id].encode() + b"\xff"
-        assert math.isclose(r.score, sum(math.log10(chance(data[k - 6 : k + 1])) for k in range(6, len(data))), rel_tol=1e-5)
+        data = b"\xff" * scoring.ORDER + texts[r.id].encode() + b"\xff"
+        strings = Counter(data[k : k + scoring.ORDER + 1] for k in range(len(data) - scoring.ORDER))
+        assert math.isclose(r.score, sum(n * math.log10(chance(x)) for x, n in strings.items()), rel_tol=1e-5)
 
 
 def test_byte_probabilities_are_a_distribution(spark, texts):
-    import numpy as np
-
-    codes, counts = np.unique(scoring.byte_strings([t.encode() for t in texts.values()])[0], return_counts=True)
-    seen = dict(zip(codes.tolist(), counts.tolist(), strict=True))
-    contexts = [int.from_bytes(c) for c in (b"\xff" * 6, b"aaaa a", b"kakaka", b"\1\2\3 ka", b"\1\2\3\4\5\6")]
+    seen = Counter(c for t in texts.values() for codes, _ in scoring.byte_strings([t.encode()]) for c in codes.tolist())
+    contexts = [int.from_bytes(c) for c in (b"\xff" * 5, b"aaa a", b"kakak", b"\1\2 ka", b"\1\2\3\4\5")]
     asked = {c << 8 | k: 0 for c in contexts for k in range(256)}
     found = scoring.byte_probabilities(spark.createDataFrame(list((asked | seen).items()), "code bigint, n bigint"))
-    sums = {r.context: r.p for r in found.groupBy(F.shiftright("code", 8).alias("context")).agg(F.sum("p").alias("p")).collect()}
-    assert all(abs(sums[c] - 1) < 1e-9 for c in contexts)
+    sums = {r.context: r.p for r in found.groupBy(F.shiftright("code", 8).alias("context")).agg(F.sum(F.pow(F.lit(10.0), "chance")).alias("p")).collect()}
+    assert all(abs(sums[c] - 1) < 1e-5 for c in contexts)
+
+
+def test_long_texts_give_the_same_strings_in_parts(monkeypatch):
+    text = prose(400).encode()
+    whole = [c for codes, _ in scoring.byte_strings([text]) for c in codes.tolist()]
+    monkeypatch.setattr(scoring, "GROUP_BYTES", 70)
+    assert [c for codes, _ in scoring.byte_strings([text]) for c in codes.tolist()] == whole
+    codes, owners = next(scoring.byte_strings([b"", text]))
+    assert codes[1:].tolist() == whole and owners.tolist() == [0] + [1] * len(whole)
 
 
 def test_toxicity_learns_from_labels(spark):
