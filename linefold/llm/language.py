@@ -187,9 +187,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_identified(spark: SparkSession, documents: DataFrame, sf_dir: str, least_share: float = 0.5) -> DataFrame:
     """Documents whose text is at least half in one known language.
 
-    Rejects texts without letters and texts of which no language holds
-    ``least_share`` of the letters.
+    Rejects texts without letters, null and empty ones among them, and texts of
+    which no language holds ``least_share`` of the letters.
     """
     model = train_languages(documents, "text", "lang")
-    found = documents.withColumn("_found", language_of(F.col("text"), model))
-    return found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= least_share)).drop("_found")
+    found = documents.select(F.struct(*documents.columns).alias("row"), language_of(F.col("text"), model).alias("found"))
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least_share)).select("row.*")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from linefold.llm.scoring import byte_groups
 from linefold.llm.shingles import mix, overlap, shingles
+from linefold.llm.tables import shuffle_partitions
 from linefold.operators.components import connected_components
-from linefold.workspace import load_table, written
+from linefold.workspace import load_table, session_settings, written
 
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
@@ -25,6 +26,8 @@ MOST_DIFFERENT = 34
 LONG_SLOTS, LONG_DIFFERENT = 512, 107
 #: Rounds in which a document is compared with the likeliest leader of its buckets only.
 LEADER_ROUNDS = 3
+#: Texts and bytes of shingles in one tile of a bucket.
+TILE_TEXTS, TILE_BYTES = 1024, 8_000_000
 
 
 def bag_signatures(bags: list[tuple[np.ndarray, np.ndarray]], slots: int = SLOTS) -> np.ndarray:
@@ -135,6 +138,87 @@ def _verify(threshold: float):
     return verify
 
 
+class Tile:
+    """Some texts of a bucket: their ids, classes, signatures and shingles."""
+
+    def __init__(self, rows: pa.ListScalar):
+        self.ids, self.classes = (rows.values.field(c).to_numpy() for c in ("id", "class"))
+        self.sketches, self.bands = (
+            np.stack([x.values.to_numpy() for x in rows.values.field(c)]) for c in ("sketch", "bands")
+        )
+        self.bags = [np.unique(np.frombuffer(b.as_buffer(), np.uint32), return_counts=True) for b in rows.values.field("bag")]
+
+    def near(self, other: Tile) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs in different classes that the signatures don't rule out, the likeliest first."""
+        odd_bits = np.int64(0x5555555555555555)
+        differ = np.zeros((len(self.ids), len(other.ids)), np.int32)
+        for k in range(self.sketches.shape[1]):
+            x = self.sketches[:, k, None] ^ other.sketches[:, k]
+            differ += np.bitwise_count((x | (x >> 1)) & odd_bits)
+        i, j = np.nonzero((differ <= LONG_DIFFERENT) & (self.classes[:, None] != other.classes))
+        order = np.argsort(differ[i, j], kind="stable")
+        return i[order], j[order]
+
+
+def _tile_links(threshold: float):
+    """A spanning set of the links between two tiles of a bucket, each verified on the whole multisets."""
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                x = Tile(batch.column("rows1")[row])
+                same = batch.column("t1")[row] == batch.column("t2")[row]
+                y = x if same else Tile(batch.column("rows2")[row])
+                i, j = x.near(y)
+                # A pair with several buckets in common is taken in the first of them.
+                shared = (x.bands[i] == y.bands[j]).argmax(axis=1)
+                own = x.bands[i, shared] == batch.column("bucket")[row].as_py()
+                if same:
+                    own &= i < j
+                parent: dict[int, int] = {}
+                a, b = [], []
+                for p, q in zip(i[own].tolist(), j[own].tolist(), strict=True):
+                    first, second = _root(parent, int(x.classes[p])), _root(parent, int(y.classes[q]))
+                    if first != second and overlap(x.bags[p], y.bags[q]) >= threshold:
+                        parent[first] = second
+                        a.append(x.ids[p])
+                        b.append(y.ids[q])
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return links
+
+
+def _root(parent: dict[int, int], node: int) -> int:
+    while node in parent:
+        parent[node] = parent.get(parent[node], parent[node])
+        node = parent[node]
+    return node
+
+
+def links_between_classes(members: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join texts of different classes within a bucket.
+
+    ``members`` has ``bucket``, ``id``, ``class``, ``sketch``, ``bands`` and
+    ``bag``. All texts of a bucket are compared, tile by tile: a large bucket
+    is dealt into tiles of bounded size whose pairs spread over many tasks, and
+    each returns at most one link for every text in it, never all pairs.
+    """
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / TILE_TEXTS, F.sum(F.octet_length("bag")) / TILE_BYTES)).alias("tiles")
+    )
+    tiles = (
+        members.join(sizes, "bucket")
+        .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
+        .groupBy("bucket", "tile")
+        .agg(F.collect_list(F.struct("id", "class", "sketch", "bands", "bag")).alias("rows"))
+    )
+    tiles = written(tiles, "bucket-tiles")
+    first, second = (tiles.withColumnsRenamed({"tile": f"t{k}", "rows": f"rows{k}"}) for k in (1, 2))
+    pairs = first.join(second, "bucket").where("t1 <= t2").repartition(shuffle_partitions(tiles), "bucket", "t1", "t2")
+    with session_settings(members.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        return written(pairs.mapInArrow(_tile_links(threshold), "a bigint, b bigint"), "verified")
+
+
 def near_duplicate_documents(documents: DataFrame, id_col: str, text_col: str, threshold: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicates: ``id``, ``class_id`` (smallest id of the class), ``kept`` (id = class_id).
 
@@ -145,7 +229,7 @@ def near_duplicate_documents(documents: DataFrame, id_col: str, text_col: str, t
     rule it out, and each link is verified on the whole multisets (of 32-bit
     shingle numbers). Rather than all pairs of a bucket, documents are first
     compared with the likeliest of their buckets' leaders, for a few rounds; only
-    candidates that are then still in different classes are compared pair by pair.
+    buckets that then still hold several classes are compared as a whole, in tiles.
 
     Null texts, texts without words and rows without an id are alone. Texts of
     one to four words match only texts with the same words. Rows that repeat
@@ -184,17 +268,10 @@ def near_duplicate_documents(documents: DataFrame, id_col: str, text_col: str, t
             led = mixed.select("bucket", F.col("leader.id").alias("b"), F.col("leader.class").alias("other"), F.col("leader.sketch").alias("theirs"))
             near = classed.join(led, "bucket").where("class <> other").withColumn("differ", different_slots("sketch", "theirs"))
             pairs = near.where(F.col("differ") <= MOST_DIFFERENT).groupBy(F.col("id").alias("a")).agg(F.min_by("b", F.struct("differ", "b")).alias("b"))
+            found = verified(written(pairs, "candidates"))
         else:
             left = classed.join(mixed.select("bucket"), "bucket").select("id", "bucket", "class")
-            left = left.join(bags.select("id", "sketch").join(texts.select(F.col("first").alias("id"), "bands"), "id"), "id")
-            left = written(left, "open-buckets")
-            right = left.withColumnsRenamed({"id": "b", "class": "other", "sketch": "theirs", "bands": "buckets"})
-            near = (F.col("class") < F.col("other")) & (different_slots("sketch", "theirs", LONG_SLOTS) <= LONG_DIFFERENT)
-            # A pair with several buckets in common is taken in the first of them.
-            once = F.array_min(F.array_intersect("bands", "buckets")) == F.col("own")
-            pairs = left.withColumnsRenamed({"id": "a", "bucket": "own"}).join(right, (F.col("own") == F.col("bucket")) & near & once).select("a", "b")
-        pairs = written(pairs, "candidates")
-        found = verified(pairs)
+            found = links_between_classes(left.join(bags, "id").join(texts.select(F.col("first").alias("id"), "bands"), "id"), threshold)
         links = found if links is None else links.unionByName(found)
         classes = written(connected_components(links), "classes")
         classed = member.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
@@ -216,14 +293,18 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, sf_dir: str) ->
     """One row of each near-duplicate class, one with the smallest id.
 
     Rows are judged by their own text, also where several share an id: copies
-    go, different texts stay. Rows without an id all stay.
+    go, different texts stay. Rows without an id all stay, and null and empty
+    texts are nobody's copies. Columns may have any names. A row is known by a 64-bit
+    hash, of which ten billion rows are expected to share about three.
     """
-    keyed = documents.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    found = near_duplicate_documents(keyed, "_key", "text").select(F.col("id").alias("_key"), "class_id")
-    keys = keyed.where("_key is not null").groupBy("_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    classes = keys.join(found.distinct(), "_key").groupBy("class_id")
-    first = classes.agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key", F.lit(True).alias("leads"))
-    judged = written(keys.join(first, "_key", "left").select("_key", "n", F.coalesce("leads", F.lit(False)).alias("leads")), "judged-rows")
-    single = keyed.join(judged.where("not leads or n > 1"), "_key", "left_anti")
-    repeated = keyed.join(judged.where("leads and n > 1"), "_key", "left_semi").dropDuplicates(["_key"])
-    return single.unionByName(repeated).select(documents.columns)
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text"))
+    keyed = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", "text", key.alias("key"))
+    found = near_duplicate_documents(keyed, "key", "text").select(F.col("id").alias("key"), "class_id")
+    keys = keyed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    classes = keys.join(found.distinct(), "key").groupBy("class_id")
+    first = classes.agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key", F.lit(True).alias("leads"))
+    judged = written(keys.join(first, "key", "left").select("key", "n", F.coalesce("leads", F.lit(False)).alias("leads")), "judged-rows")
+    rows = keyed.select("row", "key")
+    single = rows.join(judged.where("not leads or n > 1"), "key", "left_anti")
+    repeated = rows.join(judged.where("leads and n > 1"), "key", "left_semi").dropDuplicates(["key"])
+    return single.unionByName(repeated).select("row.*")

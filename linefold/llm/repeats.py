@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -260,7 +261,11 @@ def covered_spans(texts: list[bytes], names: list[np.ndarray]) -> list[np.ndarra
     return [spans[a:b] - start for a, b, start in zip(edges[:-1], edges[1:], found.starts, strict=True)]
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_characters(part: bytes) -> bytes:
+    return part.decode("utf-8", "ignore").encode()
+
+
+def _remove(batches: Iterator[pa.RecordBatch], whole_characters: bool = False) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
     for batch in batches:
         texts, repeated = batch.column("text"), batch.column("repeated")
@@ -273,17 +278,21 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(group)
             for row, data, cuts in zip(own, group, covered_spans(group, [repeated[r].values.to_numpy() for r in own]), strict=True):
                 edges = [0, *cuts.ravel().tolist(), len(data)]
-                kept[row] = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                left = (data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                kept[row] = b"".join(map(_whole_characters, left) if whole_characters and len(cuts) else left)
                 spans[row] = [{"start": a, "length": b - a} for a, b in cuts.tolist()]
         yield batch.drop_columns(["repeated"]).append_column("kept", pa.array(kept, pa.binary())).append_column("spans", pa.array(spans, span))
 
 
-def remove_repeats(documents: DataFrame, id_col: str, text_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, id_col: str, text_col: str, carry: tuple[str, ...] = (), whole_characters: bool = False
+) -> DataFrame:
     """Remove every byte under a 50-byte string that also starts in a document with a smaller id.
 
     Returns one row per input row: ``id``, ``text`` (UTF-8 bytes), ``kept``
     (what remains), ``spans`` (start and length of each stretch removed) and
     ``row``, a struct of the input columns named in ``carry``.
+    With ``whole_characters`` what remains of a character that was cut goes too.
     Strings are judged on the input and never cross documents. Null texts are
     empty. Rows without an id stay whole and count for no other; rows that
     repeat an id are one document.
@@ -311,7 +320,8 @@ def remove_repeats(documents: DataFrame, id_col: str, text_col: str, carry: tupl
     )
     repeated = runs.where("settled").unionByName(windows.where("settled")).groupBy("id").agg(F.collect_set("name").alias("repeated"))
     removed = StructType.fromDDL("kept binary, spans array<struct<start: bigint, length: bigint>>")
-    return rows.join(repeated, "id", "left").mapInArrow(_remove, StructType([*rows.schema, *removed]))
+    remove = functools.partial(_remove, whole_characters=whole_characters)
+    return rows.join(repeated, "id", "left").mapInArrow(remove, StructType([*rows.schema, *removed]))
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -330,11 +340,10 @@ def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """The documents, less the passages that a document with a smaller id has too.
 
-    Characters that a cut leaves incomplete go as well; ``n_chars`` follows the text.
+    Characters that a cut leaves incomplete go as well; ``n_chars`` follows the
+    text. Null texts become empty.
     """
     others = tuple(c for c in documents.columns if c != "text")
-    found = remove_repeats(documents, "doc_id", "text", others)
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    whole = F.when(F.size("spans") > 0, text).otherwise(F.col("text").cast("string"))
-    rest = found.select("row.*", whole.alias("text"))
+    found = remove_repeats(documents, "doc_id", "text", others, whole_characters=True)
+    rest = found.select("row.*", F.col("kept").cast("string").alias("text"))
     return rest.withColumn("n_chars", F.length("text").cast("bigint")).select(documents.columns)

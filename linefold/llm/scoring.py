@@ -23,6 +23,8 @@ ORDER = 5
 SHARED_ORDERS = 2
 GROUP_BYTES = 4_000_000
 BLOCK_BYTES = 32_000_000
+#: Bytes of text whose strings are held at a time.
+STRING_BYTES = 1_000_000
 #: Groups of contexts that are predicted together.
 GROUPS = 256
 
@@ -44,8 +46,8 @@ def byte_strings(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """
     if len(texts) == 1:
         whole = EDGE * ORDER + texts[0] + EDGE
-        for start in range(0, len(texts[0]) + 1, GROUP_BYTES):
-            codes = string_codes(whole[start : start + GROUP_BYTES + ORDER])
+        for start in range(0, len(texts[0]) + 1, STRING_BYTES):
+            codes = string_codes(whole[start : start + STRING_BYTES + ORDER])
             yield codes, np.zeros(len(codes), np.int64)
         return
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
@@ -157,10 +159,10 @@ def _block_facts(table: pa.Table) -> pa.Table:
     found: Counter[bytes] = Counter()
     codes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for trains in (True, False):
-        for group in byte_groups(table.filter(pc.equal(table["trains"], trains))["text"]):
+        for group in byte_groups(table.filter(pc.equal(table["trains"], trains))["text"], STRING_BYTES):
             for text in group:
                 own = words(text)
-                found.update(own if trains else dict.fromkeys(set(own) - found.keys(), 0))
+                found.update(own if trains else dict.fromkeys((w for w in own if w not in found), 0))
             for strings, _ in byte_strings(group):
                 strings.sort()
                 first = np.flatnonzero(np.diff(strings, prepend=-1))
@@ -227,7 +229,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
         places = dict(zip(vocabulary["word"].to_pylist(), range(len(totals)), strict=True))
         logs = np.log10(totals + 0.5) - smooth
         out = {"id": table["id"], "n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for group in byte_groups(table["text"]):
+        for group in byte_groups(table["text"], STRING_BYTES):
             for text in group:
                 at = np.fromiter(map(places.__getitem__, words(text)), np.int64)
                 out["n_tokens"].append(len(at) + 1)

@@ -6,6 +6,7 @@ import base64
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,12 @@ CHUNK = 100_000
 _SAFE_CUT = re.compile(r"\S(?=[ \n])|[ \n](?=[ \n]\S)")
 
 
+#: White space, as the split pattern sees it, in a run too long for the pattern's engine.
+_LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+#: Takes any text as one piece.
+WHOLE_PATTERN = "(?s:.+)"
+
+
 @functools.lru_cache(maxsize=4)
 def encoding(ranks: bytes, pattern: str):
     """The tiktoken encoding for the content of a rank file, built once per process."""
@@ -43,20 +50,36 @@ def safe_chunks(text: str, size: int = CHUNK) -> list[str]:
     return [*chunks, text[start:]]
 
 
+def without_long_gaps(text: str) -> Iterator[tuple[str, str]]:
+    """The text in parts, each with the pattern that splits it.
+
+    Of a very long run of white space the split pattern makes one piece: all of it
+    at the end of a text, else all but the last character.
+    """
+    start = 0
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        yield text[start : gap.start()], ""
+        yield text[gap.start() : end], WHOLE_PATTERN
+        start = end
+    yield text[start:], ""
+
+
 def token_ids(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids (array<int>) of a text column, without special tokens; null is empty."""
     shared = SparkSession.active().sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encode_one = encoding(shared.value, pattern).encode_to_numpy
         offsets, parts = [0], []
         for value in texts:
             count = offsets[-1]
-            for chunk in safe_chunks(value.as_py() or ""):
-                ids = encode_one(chunk, disallowed_special=()).astype("int32")
-                count += len(ids)
-                parts.append(pa.array(ids))
+            for part, own_pattern in without_long_gaps(value.as_py() or ""):
+                encode_one = encoding(shared.value, own_pattern or pattern).encode_to_numpy
+                for chunk in [part] if own_pattern else safe_chunks(part):
+                    ids = encode_one(chunk, disallowed_special=()).astype("int32")
+                    count += len(ids)
+                    parts.append(pa.array(ids))
             offsets.append(count)
         values = pa.concat_arrays(parts) if parts else pa.array([], pa.int32())
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -179,6 +179,9 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, sf_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Documents scored below ``threshold``, by a model of all ``labels`` over the given documents."""
+    """Documents scored below ``threshold``, by a model of all ``labels`` over the given documents.
+
+    Null and empty texts get the base rate and stay, unless most labelled texts are toxic.
+    """
     model = train_toxicity(documents, load_table(spark, sf_dir, "labels"), "doc_id", "text", "toxic")
     return documents.where(toxicity_of(F.col("text"), model) < threshold)

@@ -70,6 +70,24 @@ def test_long_texts_are_cut_where_no_match_spans(text):
         assert [i for chunk in chunks for i in encode(chunk)] == encode(text)
 
 
+def test_very_long_white_space_is_one_piece(spark):
+    """The split pattern takes all but the last character of a run, so shorter runs show what long ones give."""
+    ranks = tokens.read_ranks()
+    encode = tokens.encoding(ranks, tokens.SPLIT_PATTERN).encode_ordinary
+    runs = [(gap, end) for gap in (" ", "\t", "\n ") for end in ("", "word", "1")]
+    texts = ["a" + gap * (3_000_000 // len(gap)) + end for gap, end in runs]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string").repartition(3)
+    got = df.select("k", "t", tokens.token_ids(F.col("t"), ranks).alias("ids")).withColumn("back", tokens.token_bytes(F.col("ids"), ranks))
+    tails = {r.k: (r.n, r.tail, r.same) for r in got.selectExpr("k", "size(ids) n", "slice(ids, -2, 2) tail", "back = cast(t AS binary) same").collect()}
+    for k, (gap, end) in enumerate(runs):
+        assert tails[k][2]
+        if end:
+            assert tails[k][1][-1] == encode(gap[-1] + end)[-1]
+    text = "x" + " " * 150_000 + "y" + "\t" * 120_000
+    parts = [i for part, own in tokens.without_long_gaps(text) for i in tokens.encoding(ranks, own or tokens.SPLIT_PATTERN).encode_ordinary(part)]
+    assert parts == encode(text)
+
+
 def test_packing_places_every_token_once(documents, texts):
     packed = packing.pack_sequences(documents, "doc_id", packing.word_tokens(F.col("text")), (100, 400, 1000)).collect()
     pieces = sorted((i, s, n) for r in packed for i, s, n in zip(r.doc_ids, r.starts, r.lengths, strict=True))
@@ -137,6 +155,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == dict(enumerate(root))
 
 
+def test_leftover_classes_are_linked_tile_by_tile(spark, monkeypatch):
+    """Without rounds of leaders, buckets are compared as a whole, here in tiles of a few texts."""
+    monkeypatch.setattr(minhash, "LEADER_ROUNDS", 0)
+    monkeypatch.setattr(minhash, "TILE_TEXTS", 7)
+    test_near_duplicates_equal_brute_force(spark)
+
+
 def test_thresholds_that_would_miss_pairs_are_refused(documents):
     with pytest.raises(ValueError, match="at least 0.8"):
         minhash.near_duplicate_documents(documents, "doc_id", "text", 0.5)
@@ -242,7 +267,7 @@ def test_byte_probabilities_are_a_distribution(spark, texts):
 def test_long_texts_give_the_same_strings_in_parts(monkeypatch):
     text = prose(400).encode()
     whole = [c for codes, _ in scoring.byte_strings([text]) for c in codes.tolist()]
-    monkeypatch.setattr(scoring, "GROUP_BYTES", 70)
+    monkeypatch.setattr(scoring, "STRING_BYTES", 70)
     assert [c for codes, _ in scoring.byte_strings([text]) for c in codes.tolist()] == whole
     codes, owners = next(scoring.byte_strings([b"", text]))
     assert codes[1:].tolist() == whole and owners.tolist() == [0] + [1] * len(whole)
@@ -273,3 +298,36 @@ def test_empty_tables_give_empty_results(spark):
 
 def test_tokenizer_folder_is_named_by_the_environment():
     assert hashlib.sha256(tokens.read_ranks(os.environ["TOKENIZER_DIR"])).digest() == hashlib.sha256(tokens.read_ranks()).digest()
+
+
+def test_pipeline_stages_leave_the_rest_of_a_row_alone(spark, tmp_path):
+    """Columns named like those that stages use, characters that look like damage, and texts that a cut splits."""
+    unique = [prose(80, lang) + " \ufffd é" for lang in ("xa", "yo") for _ in range(12)]
+    shared = "é漢" * 40 + PASSAGE
+    texts = [*unique, f"{unique[0][:-3]}", f"{prose(60)} {shared} \ufffd", f"{prose(60)} ü{shared}", None, "", "1 2 3"]
+    rows = [(k, t, "yo" if 12 <= k < 24 else "xa", "s", len(t or ""), f"f{k}", k, k % 7) for k, t in enumerate(texts)]
+    columns = "doc_id bigint, text string, lang string, source string, n_chars bigint, _found string, _key bigint, row int"
+    documents = spark.createDataFrame(rows, columns)
+    spark.createDataFrame([(k, 0, 0) for k in range(20)], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    by_id = {r[0]: r for r in rows}
+    kept = documents
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == documents.columns, name
+        for r in kept.collect():
+            assert tuple(r)[5:] == by_id[r.doc_id][5:]
+            if r.doc_id < 24:
+                assert tuple(r) == by_id[r.doc_id], name
+    left = {r.doc_id: r.text for r in kept.collect()}
+    assert set(left) == {*range(24), 25, 26}
+    assert left[25] == texts[25] and left[26].startswith(texts[26][:60]) and PASSAGE not in left[26]
+
+
+def test_whole_pipeline(spark, tmp_path):
+    texts = [prose(300, "xa" if k % 2 else "yo") for k in range(40)]
+    rows = [(k, t, "xa" if k % 2 else "yo", "s", len(t)) for k, t in enumerate([*texts, texts[0]])]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 0, 0)], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(i for r in packed for i in set(r.doc_ids)) == list(range(40))
+    assert all(sum(r.lengths) == r.used <= r.capacity for r in packed)
