@@ -25,6 +25,8 @@ GROUP_BYTES = 4_000_000
 BLOCK_BYTES = 32_000_000
 #: Bytes of text whose strings are held at a time.
 STRING_BYTES = 1_000_000
+#: Strings of single parts kept before their counts are added up.
+HELD_STRINGS = 1_000_000
 #: Groups of contexts that are predicted together.
 GROUPS = 256
 
@@ -157,7 +159,7 @@ FACTS = "block bigint, word binary, code bigint, n bigint"
 def _block_facts(table: pa.Table) -> pa.Table:
     """Distinct words and byte strings of one block with their counts in its training texts."""
     found: Counter[bytes] = Counter()
-    codes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    codes, counts, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     for trains in (True, False):
         for group in byte_groups(table.filter(pc.equal(table["trains"], trains))["text"], STRING_BYTES):
             for text in group:
@@ -168,6 +170,10 @@ def _block_facts(table: pa.Table) -> pa.Table:
                 first = np.flatnonzero(np.diff(strings, prepend=-1))
                 codes.append(strings[first])
                 counts.append(np.diff(np.append(first, len(strings))) * trains)
+                held += len(first)
+                if held > HELD_STRINGS:
+                    code, n = _summed(np.concatenate(codes), np.concatenate(counts))
+                    codes, counts, held = [code], [n], 0
     code, n = _summed(np.concatenate(codes), np.concatenate(counts))
     block = table["block"][0].as_py()
     return pa.table({
