@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from linefold.workspace import load_table, written
 #: Integer products of this many int8 pairs stay exact in single precision.
 EXACT_WIDTH = 1024
 RECOMPUTE_ROWS = 50_000
+#: Vectors on each side of one product.
+BLOCK_ROWS = 1024
 
 
 class Tile:
@@ -58,6 +61,11 @@ def linked_pairs(x: Tile, y: Tile, threshold: float, same: bool) -> tuple[np.nda
     return i[keep], j[keep]
 
 
+def blocks(values: np.ndarray, offset: int = 0) -> list[tuple[int, Tile]]:
+    """Vectors in blocks whose products stay small, each with the number of its first row."""
+    return [(offset + k, Tile(values[k : k + BLOCK_ROWS])) for k in range(0, len(values), BLOCK_ROWS)]
+
+
 def _tile_links(threshold: float):
     def vectors(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
         ids = rows.values.field("id").to_numpy(zero_copy_only=False)
@@ -70,19 +78,23 @@ def _tile_links(threshold: float):
             for row in range(batch.num_rows):
                 same = batch.column("t1")[row].as_py() == batch.column("t2")[row].as_py()
                 ids, values = vectors(batch.column("rows1")[row])
-                x = y = Tile(values)
-                shift = 0
+                x = y = blocks(values)
                 if not same:
                     more, values = vectors(batch.column("rows2")[row])
-                    y, shift, ids = Tile(values), len(ids), np.concatenate([ids, more])
-                i, j = linked_pairs(x, y, threshold, same)
+                    y, ids = blocks(values, len(ids)), np.concatenate([ids, more])
                 order = np.argsort(ids)
                 place = np.empty_like(order)
-                place[order] = np.arange(len(ids))
-                i, j = place[i], place[j + shift]
-                counts = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
-                roots, ids = smallest_reachable(len(ids), i, j), ids[order]
-                hit = counts > 0
+                place[order] = every = np.arange(len(ids))
+                counts, roots = np.zeros(len(ids), np.int64), every
+                for (a, left), (b, right) in itertools.product(x, y):
+                    if same and a > b:
+                        continue
+                    i, j = linked_pairs(left, right, threshold, same and a == b)
+                    if len(i):
+                        i, j = place[i + a], place[j + b]
+                        counts += np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+                        roots = smallest_reachable(len(ids), np.concatenate([every, i]), np.concatenate([roots, j]))
+                ids, hit = ids[order], counts > 0
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[hit]), pa.array(counts[hit]), pa.array(ids[roots[hit]])], ["id", "links", "root"]
                 )
@@ -91,7 +103,7 @@ def _tile_links(threshold: float):
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, id_col: str, vector_col: str, group_col: str, threshold: float = 0.98, tile_rows: int = 1024
+    vectors: DataFrame, id_col: str, vector_col: str, group_col: str, threshold: float = 0.98, tile_rows: int = 4096
 ) -> DataFrame:
     """Links between vectors of the same group whose cosine is at least ``threshold``.
 
@@ -99,8 +111,9 @@ def near_duplicate_vectors(
     directly), ``component_id`` (smallest id reachable by links, itself
     included) and ``kept`` (whether that is the row itself). All vectors of a
     group are compared, tile by tile: a group is dealt by id into tiles of
-    about ``tile_rows`` vectors, so a large group spreads over many tasks, and
-    a tile pair returns counts and a spanning set of links, never all pairs.
+    about ``tile_rows`` vectors, and each pair of tiles is a key of its own, so a
+    large group spreads over all tasks. A vector moves once for each tile of its
+    group. A tile pair returns counts and a spanning set of links, never all pairs.
 
     Vectors that are null, empty, zero or hold null or non-finite components,
     and rows with a null group or id, link with nothing. Vectors of different
@@ -120,13 +133,16 @@ def near_duplicate_vectors(
     tiles = (
         usable.join(sizes, ["grp", "width"])
         .withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
-        .groupBy("grp", "width", "tile")
+        .groupBy("grp", "width", "tiles", "tile")
         .agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
     )
     tiles = written(tiles, "vector-tiles")
-    first = tiles.withColumnsRenamed({"tile": "t1", "rows": "rows1"})
-    second = tiles.withColumnsRenamed({"tile": "t2", "rows": "rows2"})
-    pairs = first.join(second, ["grp", "width"]).where("t1 <= t2").repartition(shuffle_partitions(tiles), "grp", "width", "t1", "t2")
+    keys = ["grp", "width", "t1", "t2"]
+    met = tiles.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
+    first = met.where("tile <= other").select("grp", "width", F.col("tile").alias("t1"), F.col("other").alias("t2"), F.col("rows").alias("rows1"))
+    second = met.where("tile > other").select("grp", "width", F.col("other").alias("t1"), F.col("tile").alias("t2"), F.col("rows").alias("rows2"))
+    tasks = shuffle_partitions(tiles)
+    pairs = first.repartition(tasks, *keys).join(second.repartition(tasks, *keys), keys, "left").where("t1 = t2 or rows2 is not null")
     found = written(
         pairs.select("t1", "t2", "rows1", "rows2").mapInArrow(_tile_links(threshold), "id bigint, links bigint, root bigint"),
         "vector-links",

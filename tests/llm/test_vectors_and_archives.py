@@ -59,3 +59,20 @@ def test_reader_notices_a_cut_record():
     except ValueError:
         return
     raise AssertionError("a cut record was read")
+
+
+def test_vectors_are_compared_in_blocks(spark, monkeypatch):
+    """Blocks smaller than a tile and tiles larger than a group give the same links."""
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 7)
+    rng = np.random.default_rng(4)
+    values = np.concatenate([rng.normal(size=(20, 8)), np.repeat(rng.normal(size=(1, 8)), 30, axis=0)])
+    pairs = set()
+    parts = embeddings.blocks(values)
+    for a, left in parts:
+        for b, right in parts:
+            if a <= b:
+                i, j = embeddings.linked_pairs(left, right, 0.98, a == b)
+                pairs |= set(zip((i + a).tolist(), (j + b).tolist(), strict=True))
+    unit = values / np.linalg.norm(values, axis=1, keepdims=True)
+    assert pairs == {(i, j) for i in range(50) for j in range(i + 1, 50) if unit[i] @ unit[j] >= 0.98}
+    assert len(pairs) >= 30 * 29 // 2
