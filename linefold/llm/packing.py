@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.llm.tokens import read_ranks, token_ids
-from linefold.workspace import load_table
+from linefold.workspace import load_table, written
 
 CAPACITIES = (1024, 2048, 4096, 8192)
 
@@ -28,19 +28,40 @@ class Bin:
     pieces: list[int] = field(default_factory=list)
 
 
+def expected_fill(shorter: Sequence[int], start: int, used: int, size: int) -> int:
+    """Tokens in a bin of ``size`` that holds ``used`` and then takes the longest piece that fits, again and again.
+
+    ``shorter`` holds negated lengths in ascending order; those before ``start`` are taken.
+    """
+    while used < size:
+        start = bisect.bisect_left(shorter, used - size, start)
+        if start == len(shorter) or not shorter[start]:
+            break
+        used -= shorter[start]
+        start += 1
+    return used
+
+
 def best_fit(lengths: Sequence[int], capacities: Sequence[int], cost=sequence_cost) -> list[Bin]:
     """Put each piece where it leaves the least room, longest pieces first.
 
-    A piece that fits no open bin opens one of the permitted size that holds
-    it at the least cost per token when full. At the end each bin shrinks to
-    the smallest permitted size that holds its contents. ``pieces`` are
-    positions in ``lengths``; none may exceed the largest capacity.
+    A piece that fits no open bin opens one of the permitted size that costs
+    least per token, once filled with the pieces still to come. At the end each
+    bin shrinks to the smallest permitted size that holds its contents.
+    ``pieces`` are positions in ``lengths``; none may exceed the largest capacity.
     """
     sizes = sorted(capacities)
     bins: list[Bin] = []
     free: dict[int, list[Bin]] = {}  # open bins by the room they have left
     rooms: list[int] = []  # the keys of ``free`` in order
-    for piece in sorted(range(len(lengths)), key=lambda k: (-lengths[k], k)):
+    order = sorted(range(len(lengths)), key=lambda k: (-lengths[k], k))
+    negated = [-lengths[piece] for piece in order]
+
+    def cost_per_token(size: int, turn: int) -> float:
+        fill = expected_fill(negated, turn + 1, -negated[turn], size)
+        return cost(next(c for c in sizes if c >= fill)) / max(fill, 1)
+
+    for turn, piece in enumerate(order):
         length = lengths[piece]
         at = bisect.bisect_left(rooms, length)
         if at < len(rooms):
@@ -49,7 +70,7 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], cost=sequence_co
             if not free[room]:
                 del free[room], rooms[at]
         else:
-            room = min((c for c in sizes if c >= length), key=lambda c: (cost(c) / c, c))
+            room = min((c for c in sizes if c >= length), key=lambda c: (cost_per_token(c, turn), c))
             chosen = Bin(room)
             bins.append(chosen)
         chosen.used += length
@@ -81,15 +102,20 @@ def pack_sequences(
     packed each on their own.
     """
     largest = max(capacities)
-    pieces = documents.select(
-        F.col(id_col).cast("bigint").alias("doc_id"),
-        F.greatest(F.coalesce(length.cast("bigint"), F.lit(0)), F.lit(0)).alias("total"),
-    ).select(
+    totals = written(
+        documents.select(
+            F.col(id_col).cast("bigint").alias("doc_id"),
+            F.greatest(F.coalesce(length.cast("bigint"), F.lit(0)), F.lit(0)).alias("total"),
+        ),
+        "text-lengths",
+    )
+    pieces = totals.select(
         "doc_id",
         "total",
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest("total", F.lit(1)) - 1, F.lit(largest).cast("bigint"))).alias("start"),
     ).withColumn("length", F.least(F.col("total") - F.col("start"), F.lit(largest)))
-    shards = max(1, -(-documents.count() // shard_pieces))
+    count = totals.agg(F.sum(F.ceil(F.greatest("total", F.lit(1)) / largest))).first()[0] or 0
+    shards = max(1, -(-count // shard_pieces))
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
