@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,8 @@ SCRIPT_RANGES = {
     "Han": [(0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
 }
 OTHER_SCRIPT = len(SCRIPT_RANGES) + 1
+#: Characters of one text that are worked on at a time.
+PART_CHARACTERS = 1_000_000
 
 
 @functools.cache
@@ -85,3 +88,26 @@ def text_groups(column: pa.Array, limit: int = 1_000_000) -> Iterator[list[str |
         size += int(length)
     if start < len(column):
         yield column.slice(start).to_pylist()
+
+
+def is_long(texts: list[str | None]) -> bool:
+    """Whether a list from :func:`text_groups` is a single text to be read in parts."""
+    return len(texts) == 1 and len(texts[0] or "") > PART_CHARACTERS
+
+
+_WORD_START = re.compile(r"\W(?=\w)")
+
+
+def word_parts(text: str, size: int | None = None) -> Iterator[str]:
+    """A long text in parts of about ``size`` characters, each but the first starting with a word after a gap.
+
+    A stretch without such a place stays whole, however long it is.
+    """
+    size, start = size or PART_CHARACTERS, 0
+    while len(text) - start > size:
+        cut = next((m.end() for m in _WORD_START.finditer(text, start + size - 1) if text[m.end()].isalpha()), None)
+        if cut is None:
+            break
+        yield text[start:cut]
+        start = cut
+    yield text[start:]

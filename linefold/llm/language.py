@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm.characters import code_points, lower_table, script_table, text_groups
+from linefold.llm.characters import code_points, is_long, lower_table, script_table, text_groups, word_parts
 from linefold.llm.tables import id_fold
 from linefold.workspace import load_table
 
@@ -60,8 +60,12 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for texts in text_groups(batch.column("text")):
             own = langs[row : row + len(texts)]
             row += len(texts)
-            for lang in set(own):
-                codes, _ = code_points([t for t, x in zip(texts, own, strict=True) if x == lang])
+            if is_long(texts):
+                pieces = ((own[0], [part]) for part in word_parts(texts[0]))
+            else:
+                pieces = ((lang, [t for t, x in zip(texts, own, strict=True) if x == lang]) for lang in set(own))
+            for lang, piece in pieces:
+                codes, _ = code_points(piece)
                 at, triples, _ = letter_triples(codes)
                 into = counts.setdefault(lang, np.zeros(BUCKETS + 256, np.int64))
                 into[:BUCKETS] += np.bincount(triples, minlength=BUCKETS)
@@ -104,48 +108,99 @@ def best_path(scores: np.ndarray, switch: float) -> np.ndarray:
     lowest = np.minimum(np.minimum.accumulate(np.vstack([np.zeros(gain.shape[1]), gain[:-1]]), axis=0), 0)
     if (gain - lowest).max() <= switch / 2:
         return np.full(len(scores), best)
-    value, came = scores[0].astype(np.float64), np.zeros(scores.shape, np.int16)
-    stay = np.arange(scores.shape[1])
-    for t in range(1, len(scores)):
-        top = int(value.argmax())
-        moved = value[top] - switch > value
-        came[t] = np.where(moved, top, stay)
-        value = np.where(moved, value[top] - switch, value) + scores[t]
-    path = np.empty(len(scores), np.int64)
-    path[-1] = value.argmax()
-    for t in range(len(scores) - 1, 0, -1):
-        path[t - 1] = came[t, path[t]]
-    return path
+    search = PathSearch(scores.shape[1], switch)
+    search.extend(scores)
+    return search.path()
+
+
+class PathSearch:
+    """Viterbi search over words that arrive in parts; keeps a bit per word and language."""
+
+    def __init__(self, languages: int, switch: float):
+        self.value = np.zeros(languages)
+        self.switch = switch
+        self.steps: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def extend(self, scores: np.ndarray) -> None:
+        """Add the scores of the next words."""
+        tops, moved = np.empty(len(scores), np.int16), np.empty(scores.shape, bool)
+        value = self.value
+        for t in range(len(scores)):
+            tops[t] = top = int(value.argmax())
+            moved[t] = value[top] - self.switch > value
+            value = np.where(moved[t], value[top] - self.switch, value) + scores[t]
+        self.value = value
+        self.steps.append((tops, np.packbits(moved, axis=1)))
+
+    def path(self) -> np.ndarray:
+        """The best language of every word so far."""
+        parts, lang = [], int(self.value.argmax())
+        for tops, packed in reversed(self.steps):
+            moved = np.unpackbits(packed, axis=1, count=len(self.value))
+            part = np.empty(len(tops), np.int16)
+            for t in range(len(tops) - 1, -1, -1):
+                part[t] = lang
+                if moved[t, lang]:
+                    lang = int(tops[t])
+            parts.append(part)
+        return np.concatenate(parts[::-1])
+
+
+def word_scores(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Score of each word in each language, its first character and number of letters, and where texts begin."""
+    codes, begins = code_points(texts)
+    at, triples, words = letter_triples(codes)
+    if not len(at):
+        return np.zeros((0, len(model.languages)), np.float32), at, at, begins
+    scores = np.add.reduceat(model.triples[triples], words, axis=0)
+    candidates = model.scripts[script_table()[codes[at[words]]]]
+    scores -= np.where(candidates | ~candidates.any(axis=1, keepdims=True), 0, WRONG_SCRIPT).astype(np.float32)
+    return scores, at[words], np.diff(np.append(words, len(at))), begins
+
+
+def describe(path: np.ndarray, starts: np.ndarray, letters: np.ndarray, end: int, languages: list[str]) -> dict:
+    """Main language, its share and the spans of a text that is ``end`` characters long."""
+    share = np.bincount(path, letters, len(languages))
+    lang = int(share.argmax())
+    turns = np.concatenate([[0], np.flatnonzero(np.diff(path)) + 1])
+    edges = np.append(starts[turns], end)
+    spans = [
+        {"start": int(a), "length": int(b - a), "lang": languages[path[t]]}
+        for t, a, b in zip(turns, edges, edges[1:], strict=False)
+    ]
+    return {"lang": languages[lang], "score": float(share[lang] / share.sum()), "spans": spans}
 
 
 def _label(texts: list[str | None], model: LanguageModel) -> Iterator[dict]:
-    codes, begins = code_points(texts)
-    at, triples, words = letter_triples(codes)
     nothing = {"lang": UNKNOWN, "score": 0.0, "spans": []}
-    if not len(at) or not model.languages:
+    if not model.languages:
         yield from (nothing for _ in texts)
         return
-    scores = np.add.reduceat(model.triples[triples], words, axis=0)
-    candidates = model.scripts[script_table()[codes[at[words]]]]
-    scores -= np.where(candidates | ~candidates.any(axis=1, keepdims=True), 0, WRONG_SCRIPT).astype(np.float32)
-    letters = np.diff(np.append(words, len(at)))
-    starts = at[words]
+    if is_long(texts):
+        yield _label_in_parts(texts[0], model) or nothing
+        return
+    scores, starts, letters, begins = word_scores(texts, model)
     firsts = np.searchsorted(starts, begins)
     for k in range(len(texts)):
-        a, b = firsts[k], firsts[k + 1]
-        if a == b:
+        own = slice(firsts[k], firsts[k + 1])
+        if own.start == own.stop:
             yield nothing
             continue
-        path = best_path(scores[a:b], SWITCH)
-        share = np.bincount(path, letters[a:b], len(model.languages))
-        lang = int(share.argmax())
-        turns = np.concatenate([[0], np.flatnonzero(np.diff(path)) + 1])
-        ends = np.append(starts[a + turns[1:]], begins[k + 1] - 1)
-        spans = [
-            {"start": int(starts[a + t] - begins[k]), "length": int(end - starts[a + t]), "lang": model.languages[path[t]]}
-            for t, end in zip(turns, ends, strict=True)
-        ]
-        yield {"lang": model.languages[lang], "score": float(share[lang] / share.sum()), "spans": spans}
+        path = best_path(scores[own], SWITCH)
+        yield describe(path, starts[own] - begins[k], letters[own], begins[k + 1] - 1 - begins[k], model.languages)
+
+
+def _label_in_parts(text: str, model: LanguageModel) -> dict | None:
+    """The same for one long text, holding the scores of one part at a time."""
+    search, starts, letters, offset = PathSearch(len(model.languages), SWITCH), [], [], 0
+    for part in word_parts(text):
+        scores, own_starts, own_letters, _ = word_scores([part], model)
+        search.extend(scores)
+        starts.append(own_starts + offset)
+        letters.append(own_letters.astype(np.int32))
+        offset += len(part)
+    starts = np.concatenate(starts)
+    return describe(search.path(), starts, np.concatenate(letters), len(text), model.languages) if len(starts) else None
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm.characters import code_points, lower_table, script_table, text_groups
+from linefold.llm.characters import code_points, is_long, lower_table, script_table, text_groups, word_parts
 from linefold.llm.tables import id_fold
 from linefold.workspace import load_table
 
@@ -26,11 +26,8 @@ class ToxicityModel:
     intercept: float
 
 
-def character_ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the character n-grams of all texts, and the text that each belongs to.
-
-    Letters count in lower case; whatever lies between two words is one gap.
-    """
+def letter_line(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Letters of all texts in lower case, with one zero for each gap, and the text that each belongs to."""
     codes, begins = code_points(texts)
     letter = script_table()[codes] > 0
     ends = begins[1:] - 1
@@ -38,20 +35,46 @@ def character_ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     keep[:-1] |= letter[1:]
     keep[ends] = True
     line = np.where(letter, lower_table()[codes], 0)[keep].astype(np.uint32)
+    return line, np.repeat(np.arange(len(texts)), np.add.reduceat(keep, begins[:-1]) if len(texts) else 0)
+
+
+def character_ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character n-grams of all texts, and the text that each belongs to.
+
+    Letters count in lower case; whatever lies between two words is one gap.
+    """
+    line, owner = letter_line(texts)
     line = np.concatenate([np.zeros(1, np.uint32), line])
-    owner = np.repeat(np.arange(len(texts)), np.add.reduceat(keep, begins[:-1]) if len(texts) else 0)
     # An n-gram belongs to the text of its last character and starts at the gap before the text at the earliest.
     first = np.concatenate([[0], np.flatnonzero(np.diff(owner)) + 1])
     rank = np.arange(len(owner)) - np.repeat(first, np.diff(np.append(first, len(owner))))
-    buckets, owners, mixed = [], [], line.copy()
+    buckets, owners = [], []
+    for order, found in ngram_buckets(line):
+        inside = rank[order - 2 :] >= order - 2
+        buckets.append(found[inside])
+        owners.append(owner[order - 2 :][inside])
+    return np.concatenate(buckets), np.concatenate(owners)
+
+
+def ngram_buckets(line: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each order with the bucket of every n-gram of that order in a letter line."""
+    mixed = line.copy()
     for order in range(2, max(ORDERS) + 1):
         mixed = mixed[:-1] * np.uint32(0x01000193) ^ line[order - 1 :] * np.uint32(0x9E3779B1)
         if order in ORDERS:
-            inside = rank[order - 2 :] >= order - 2
-            spread = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77)
-            buckets.append((spread >> np.uint32(12))[inside])
-            owners.append(owner[order - 2 :][inside])
-    return np.concatenate(buckets), np.concatenate(owners)
+            yield order, ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77)) >> np.uint32(12)
+
+
+def distinct_ngrams(text: str) -> np.ndarray:
+    """Distinct buckets of one text, read in parts, so that memory doesn't follow its length."""
+    seen = np.zeros(BUCKETS, bool)
+    line = np.zeros(1, np.uint32)
+    for part in word_parts(text):
+        # The last letters of a part begin the n-grams that reach into the next one.
+        line = np.concatenate([line[-(max(ORDERS) - 1) :], letter_line([part])[0]])
+        for _, found in ngram_buckets(line):
+            seen[found] = True
+    return np.flatnonzero(seen).astype(np.uint32)
 
 
 def fit_toxicity(rows: list[np.ndarray], toxic: np.ndarray, share: np.ndarray, steps: int = 300, penalty: float = 1e-4) -> ToxicityModel:
@@ -96,7 +119,11 @@ def fit_toxicity(rows: list[np.ndarray], toxic: np.ndarray, share: np.ndarray, s
 
 
 def score_texts(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
-    buckets, owners = character_ngrams(texts)
+    if is_long(texts):
+        buckets = distinct_ngrams(texts[0])
+        owners = np.zeros(len(buckets), int)
+    else:
+        buckets, owners = character_ngrams(texts)
     hit = np.flatnonzero(model.weights[buckets])
     once = np.unique(owners[hit].astype(np.int64) * BUCKETS + buckets[hit])
     margin = np.bincount(once // BUCKETS, model.weights[once % BUCKETS], len(texts)) + model.intercept
@@ -107,6 +134,9 @@ def _distinct_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         rows = []
         for texts in text_groups(batch.column("text")):
+            if is_long(texts):
+                rows.append(distinct_ngrams(texts[0]).tobytes())
+                continue
             buckets, owners = character_ngrams(texts)
             order = np.argsort(owners, kind="stable")
             edges = np.searchsorted(owners[order], np.arange(len(texts) + 1))

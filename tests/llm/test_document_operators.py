@@ -331,3 +331,65 @@ def test_whole_pipeline(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(i for r in packed for i in set(r.doc_ids)) == list(range(40))
     assert all(sum(r.lengths) == r.used <= r.capacity for r in packed)
+
+
+def test_long_texts_are_labelled_and_scored_in_parts(spark, monkeypatch):
+    """Made-up words of two languages; parts of a few words give what the whole text gives."""
+    from linefold.llm import characters
+
+    rows = [(prose(40, lang), lang) for lang in SYLLABLES for _ in range(30)]
+    model = language.train_languages(spark.createDataFrame(rows, "t string, l string"), "t", "l")
+    texts = [f"{prose(30)} -- {prose(40, 'yo')}\n\n12 {prose(9)}", "  " + prose(50, "yo") + " .", "ka" * 200, "1 2 3 " * 60, PASSAGE]
+    whole = [next(language._label([t], model)) for t in texts]
+    grams = [set(toxicity.character_ngrams([t])[0].tolist()) for t in texts]
+    for size in (20, 33, 70):
+        monkeypatch.setattr(characters, "PART_CHARACTERS", size)
+        for text, label, own in zip(texts, whole, grams, strict=True):
+            assert "".join(characters.word_parts(text)) == text
+            assert next(language._label([text], model)) == label
+            assert set(toxicity.distinct_ngrams(text).tolist()) == own
+        assert len(list(characters.word_parts(texts[0]))) > 3
+
+
+def test_path_equals_the_best_of_all_paths():
+    import itertools
+
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    for _ in range(60):
+        scores = rng.integers(-9, 9, (6, 3)).astype(float)
+
+        def worth(path, scores=scores):
+            return sum(scores[t, k] for t, k in enumerate(path)) - 5 * sum(a != b for a, b in zip(path, path[1:], strict=False))
+
+        search = language.PathSearch(3, 5)
+        search.extend(scores[:2])
+        search.extend(scores[2:])
+        best = max(worth(p) for p in itertools.product(range(3), repeat=6))
+        assert worth(language.best_path(scores, 5)) == worth(search.path().tolist()) == best
+
+
+def test_bins_are_best_fits_of_the_cheapest_size():
+    """Replays the packing: a piece joins the open bin with the least room that holds it, or else opens one."""
+    for _ in range(30):
+        lengths = [RNG.choice([0, 1, RNG.randint(1, 400), RNG.randint(300, 1000)]) for _ in range(RNG.randint(1, 60))]
+        bins = packing.best_fit(lengths, (250, 500, 1000))
+        assert sorted(p for b in bins for p in b.pieces) == list(range(len(lengths)))
+        for b in bins:
+            assert b.used == sum(lengths[p] for p in b.pieces) and b.capacity == min(c for c in (250, 500, 1000) if c >= b.used)
+
+    def per_token(pieces: list[int], capacities: tuple[int, ...]) -> float:
+        return sum(packing.sequence_cost(b.capacity) for b in packing.best_fit(pieces, capacities)) / sum(pieces)
+
+    pieces = [RNG.randint(600, 3000) for _ in range(3000)]
+    assert per_token(pieces, packing.CAPACITIES) <= min(per_token(pieces, (c,)) for c in (4096, 8192))
+    assert [b.capacity for b in packing.best_fit([1000], packing.CAPACITIES)] == [1024]
+    assert [len(b.pieces) for b in packing.best_fit([700, 700, 640], packing.CAPACITIES)] == [3]
+
+
+def test_shards_follow_the_pieces_of_long_documents(spark):
+    df = spark.createDataFrame([(1, 100_000), (2, 5), (3, None)], "doc_id bigint, n bigint")
+    packed = packing.pack_sequences(df, "doc_id", F.col("n"), (100,), shard_pieces=100).collect()
+    assert len({r.sequence_id.split("-")[0] for r in packed}) == 11
+    assert sum(r.used for r in packed) == 100_005
