@@ -55,22 +55,20 @@ def redelivered_line_dedup(spark: SparkSession, tables: str, dest: str | None =
 # --- incremental word counts ------------------------------------------------------
 
 
-def _with_counts_of(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-    counts = text.word_count(batch, "line", "whitespace")
-    if current is None:
-        return counts
-    return current.unionByName(counts).groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+WORD_COUNTS = "word string, cnt bigint"
 
 
 def merge_arrivals(spark: SparkSession, lines: DataFrame, target: str) -> bool:
     """Add the word counts of those ``lines`` that arrived after the last merge.
 
-    Each snapshot records how far arrivals have been applied, by
-    ``arrived_at`` and ``line_id``, so lines that arrive after a merge are
-    counted by the next one and none is counted twice. Returns whether there
-    was anything new.
+    Each merge stores the counts of its own lines and how far arrivals have
+    been applied, by ``arrived_at`` and ``line_id``. So it costs what its lines
+    cost, however large the table has grown; lines that arrive after a
+    merge are counted by the next one, and none is counted twice. Returns
+    whether there was anything new. :func:`merged_word_counts` reads the table.
     """
-    applied = snapshots.read_latest(spark, target, "arrivals")
+    merges = f"{target}/merges"
+    applied = snapshots.read_latest(spark, merges, "arrivals")
     last = None if applied is None else applied.first()
     if last is not None:
         at = _instant(last.arrived_at)
@@ -80,26 +78,29 @@ def merge_arrivals(spark: SparkSession, lines: DataFrame, target: str) -> bool:
     if mark.arrived_at is None:
         return False
     counted = lines.where(F.struct("arrived_at", "line_id") <= F.struct(_instant(mark.arrived_at), F.lit(mark.line_id)))
-    merged = _with_counts_of(counted, snapshots.read_latest(spark, target))
     arrivals = spark.createDataFrame([(mark.arrived_at, mark.line_id)], "arrived_at timestamp_ntz, line_id bigint")
-    snapshots.write_next(target, {"arrivals": arrivals, "data": merged}, spark)
+    snapshots.write_next(merges, {"arrivals": arrivals, "data": text.word_count(counted, "line", "whitespace")}, spark)
     return True
 
 
-def merge_word_counts(spark: SparkSession, batch: DataFrame, batch_id: str, target: str) -> bool:
-    """Add the whitespace word counts of ``batch`` to the table at ``target``.
+def merged_word_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The word counts of all merges into ``target``: one row per word.
 
-    Applied batch ids are recorded with each snapshot; a batch already
-    applied is ignored. Returns whether the batch was applied.
+    Merges since the last call are added to the stored totals in one pass,
+    however many there were; without any, the totals are only read.
     """
-    applied_df = snapshots.read_latest(spark, target, "batches")
-    applied = set() if applied_df is None else {r.batch_id for r in applied_df.collect()}
-    if batch_id in applied:
-        return False
-    merged = _with_counts_of(batch, snapshots.read_latest(spark, target))
-    batches = spark.createDataFrame([(b,) for b in sorted(applied | {batch_id})], "batch_id string")
-    snapshots.write_next(target, {"batches": batches, "data": merged}, spark)
-    return True
+    merges, totals = f"{target}/merges", f"{target}/totals"
+    covered = snapshots.read_latest(spark, totals, "covers")
+    done = 0 if covered is None else covered.first().merge
+    new = snapshots.versions_after(spark, merges, done)
+    if new:
+        paths = [snapshots.snapshot_path(merges, v) for v in new]
+        if done:
+            paths.append(snapshots.snapshot_path(totals, snapshots.latest_version(spark, totals)))
+        counts = spark.read.schema(WORD_COUNTS).parquet(*paths).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+        snapshots.write_next(totals, {"covers": spark.createDataFrame([(new[-1],)], "merge int"), "data": counts}, spark)
+    result = snapshots.read_latest(spark, totals)
+    return spark.createDataFrame([], WORD_COUNTS) if result is None else result
 
 
 def month_starts(spark: SparkSession, lines: DataFrame, col: str = "arrived_at") -> list:
@@ -135,10 +136,7 @@ def incremental_word_count_merge(
     cuts = sorted(cuts) if cuts is not None else month_starts(spark, lines)
     for until in [*cuts, None]:
         merge_arrivals(spark, lines if until is None else lines.where(F.col("arrived_at") < _instant(until)), target)
-    result = snapshots.read_latest(spark, target)
-    if result is None:
-        return spark.createDataFrame([], "word string, cnt bigint")
-    return result
+    return merged_word_counts(spark, target)
 
 
 # --- reference SQL (DuckDB dialect, tables registered as views) --------------------

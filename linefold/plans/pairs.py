@@ -17,14 +17,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefold.functions.pairs import pair_fields
 from linefold.operators import aggregate, approx, layout, ordering, reuse
-from linefold.operators.pairs import mark_pairs, parse_pairs, split_pairs
+from linefold.operators.pairs import mark_pairs, parse_pairs
 from linefold.sinks.text import (
     read_key_values,
     write_sharded,
     write_sorted_key_values,
 )
-from linefold.workspace import load_table, scratch_path
+from linefold.workspace import load_table, scratch_path, written
 
 PAIR_LINES = "pair_lines"
 log = logging.getLogger(__name__)
@@ -45,15 +46,20 @@ def checked_pairs(
     """Pairs parsed from the ``line`` column, failing or quarantining invalid lines.
 
     In quarantine mode the invalid rows are written as Parquet to
-    ``quarantine`` (a fresh shared location when not given).
+    ``quarantine`` (a fresh shared location when not given). The text is read
+    and parsed once: what follows, such as the two passes of a sort, reads the
+    stored numbers.
     """
     spark = raw.sparkSession
     if on_error == "fail":
         return parse_pairs(raw.select(*keep, "line"), "line", keep=keep, on_error="fail")
     if on_error == "quarantine":
-        split = split_pairs(raw, "line", keep=keep)
-        split.invalid.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "pair-quarantine"))
-        return split.valid
+        invalid = F.when(~F.col("_p.valid"), F.struct(*raw.columns))
+        parsed = raw.withColumn("_p", pair_fields("line")).select(*keep, "_p.k", "_p.v", invalid.alias("_invalid"))
+        stored = written(parsed, "parsed-pairs")
+        bad = stored.where(F.col("_invalid").isNotNull()).select("_invalid.*")
+        bad.write.mode("errorifexists").parquet(quarantine or scratch_path(spark, "pair-quarantine"))
+        return stored.where(F.col("_invalid").isNull()).select(*keep, "k", "v")
     raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
 
 

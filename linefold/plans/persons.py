@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.sources.json import allow_repeated_names, integer_field, json_object, object_fields, string_field, strings_field
 from linefold.sources.text import read_text_files
-from linefold.workspace import load_table, scratch_path
+from linefold.workspace import load_table, scratch_path, written
 
 PERSON_JSON = "person_json"
 
@@ -86,9 +86,9 @@ def person_field_null_profile(spark: SparkSession, tables: str) -> DataFrame:
         F.count(F.when(F.col("is_null"), 1)).alias("null_valued"),
         F.count(F.when(F.coalesce("position", F.lit(0)) == 0, 1)).alias("firsts"),
     )
+    counted = written(per_field, "field-counts")
     # Every object has one first row, so these add up to the number of objects.
-    total = per_field.withColumn("objects", F.sum("firsts").over(Window.partitionBy(F.lit(1)))).where("field is not null")
-    return total.select(
-        "field", "present", "null_valued",
-        (F.col("objects") - F.col("present") - F.col("null_valued")).cast("bigint").alias("absent"),
+    total = counted.agg(F.sum("firsts")).scalar()
+    return counted.where("field is not null").select(
+        "field", "present", "null_valued", (total - F.col("present") - F.col("null_valued")).cast("bigint").alias("absent")
     )

@@ -42,6 +42,11 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return None
 
 
+def versions_after(spark: SparkSession, root: str, version: int = 0) -> list[int]:
+    """Numbers of the finished snapshots after ``version``, in order."""
+    return [v for v in _versions(spark, root) if v > version and _complete(spark, snapshot_path(root, v, "data"))]
+
+
 def snapshot_path(root: str, version: int, part: str = "data") -> str:
     return f"{root.rstrip('/')}/v={version:06d}/{part}"
 

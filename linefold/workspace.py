@@ -44,11 +44,12 @@ def written(df: DataFrame, label: str) -> DataFrame:
     The result no longer depends on its inputs, so a lost executor costs no
     recomputation, and several readers share one computation. The shuffle
     files that led to it are then of no more use, and Spark removes them.
+    Compression favours size, as these tables fill shared storage.
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
     with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from linefold.operators.text import word_count
 from linefold.plans import layout, withdrawals
 from linefold.sinks import snapshots
 from linefold.workspace import load_table
@@ -35,34 +36,48 @@ def test_upsert_in_parts_equals_upsert_at_once(spark):
     assert merged == rows_of(withdrawals.latest_state(records))
 
 
+def line_halves(spark):
+    lines = load_table(spark, scale_dir("sf0.001"), "text_lines").select("line_id", "line", "arrived_at")
+    middle = F.lit("2026-11-15").cast("timestamp_ntz")
+    return lines, lines.where(F.col("arrived_at") < middle), lines.where(F.col("arrived_at") >= middle)
+
+
 def test_word_count_merge_ignores_a_repeated_batch(spark):
-    lines = load_table(spark, scale_dir("sf0.001"), "text_lines").select("line", "arrived_at")
+    lines, early, late = line_halves(spark)
     target = fresh()
-    early = lines.where(F.col("arrived_at") < F.lit("2026-11-15").cast("timestamp_ntz"))
-    late = lines.where(F.col("arrived_at") >= F.lit("2026-11-15").cast("timestamp_ntz"))
-    assert layout.merge_word_counts(spark, early, "early", target)
-    assert layout.merge_word_counts(spark, late, "late", target)
-    before = rows_of(snapshots.read_latest(spark, target))
-    assert not layout.merge_word_counts(spark, late, "late", target)
-    assert rows_of(snapshots.read_latest(spark, target)) == before
-    from linefold.operators.text import word_count
-
-    assert before == rows_of(word_count(lines, "line"))
+    assert layout.merge_arrivals(spark, early, target)
+    assert layout.merge_arrivals(spark, late, target)
+    before = rows_of(layout.merged_word_counts(spark, target))
+    assert not layout.merge_arrivals(spark, late, target)
+    assert not layout.merge_arrivals(spark, early, target)
+    assert rows_of(layout.merged_word_counts(spark, target)) == before == rows_of(word_count(lines, "line"))
+    # Two merges were added up in one pass, and reading again writes nothing.
+    assert snapshots.latest_version(spark, f"{target}/totals") == 1
+
+
+def test_word_counts_read_between_merges(spark):
+    lines, early, late = line_halves(spark)
+    target = fresh()
+    assert layout.merged_word_counts(spark, target).count() == 0
+    for part, so_far in ((early, early), (late, lines)):
+        layout.merge_arrivals(spark, part, target)
+        assert rows_of(layout.merged_word_counts(spark, target)) == rows_of(word_count(so_far, "line"))
 
 
-def test_half_written_snapshot_is_skipped(spark):
+def test_half_written_merges_and_totals_are_skipped(spark):
+    lines, early, late = line_halves(spark)
     target = fresh()
-    lines = load_table(spark, scale_dir("sf0.001"), "text_lines").select("line", "arrived_at")
-    assert layout.merge_word_counts(spark, lines, "all", target)
-    good = rows_of(snapshots.read_latest(spark, target))
-    # a failed merge that wrote its batch list but no data
-    spark.createDataFrame([("all",), ("other",)], "batch_id string").write.parquet(
-        snapshots.snapshot_path(target, 2, "batches")
-    )
-    assert rows_of(snapshots.read_latest(spark, target)) == good
-    assert {r.batch_id for r in snapshots.read_latest(spark, target, "batches").collect()} == {"all"}
-    assert layout.merge_word_counts(spark, lines.limit(5), "other", target)
-    assert snapshots.latest_version(spark, target) == 3
+    assert layout.merge_arrivals(spark, early, target)
+    good = rows_of(layout.merged_word_counts(spark, target))
+    # A merge and totals that stopped after their first part.
+    spark.read.parquet(snapshots.snapshot_path(f"{target}/merges", 1, "arrivals")).selectExpr(
+        "arrived_at + interval 9 years as arrived_at", "line_id"
+    ).write.parquet(snapshots.snapshot_path(f"{target}/merges", 2, "arrivals"))
+    spark.createDataFrame([(2,)], "merge int").write.parquet(snapshots.snapshot_path(f"{target}/totals", 2, "covers"))
+    assert rows_of(layout.merged_word_counts(spark, target)) == good
+    assert layout.merge_arrivals(spark, late, target)
+    assert snapshots.latest_version(spark, f"{target}/merges") == 3
+    assert rows_of(layout.merged_word_counts(spark, target)) == rows_of(word_count(lines, "line"))
 
 
 def test_merges_do_not_rely_on_success_files(spark):
