@@ -22,7 +22,7 @@ ORDER = 5
 #: Orders below this one are counted for the whole corpus in one small table.
 SHARED_ORDERS = 2
 GROUP_BYTES = 4_000_000
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 24_000_000
 #: Bytes of text whose strings are held at a time.
 STRING_BYTES = 1_000_000
 #: Strings of single parts kept before their counts are added up.
@@ -153,6 +153,43 @@ def words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+class StringValues:
+    """The value of each string code, found by hashing.
+
+    Strings that meet in a slot of the first table share the next, smaller
+    one, until each has its own. Only codes that were given may be asked for.
+    """
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        self.values, self.tables = values, []
+        left = np.arange(len(codes))
+        while len(left):
+            bits = len(left).bit_length() + 1
+            # Another odd factor for each table.
+            factor = np.uint64(0x9E3779B97F4A7C15 * (2 * len(self.tables) + 1) % 2**64)
+            slots = self._slots(codes[left], factor, bits)
+            held, at = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.int64)
+            held[slots], at[slots] = codes[left], left
+            self.tables.append((factor, bits, held, values[at]))
+            left = left[held[slots] != codes[left]]
+
+    @staticmethod
+    def _slots(codes: np.ndarray, factor: np.uint64, bits: int) -> np.ndarray:
+        return ((codes.view(np.uint64) * factor) >> np.uint64(64 - bits)).view(np.int64)
+
+    def of(self, codes: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(codes), self.values.dtype)
+        open_ = np.arange(len(codes))
+        for factor, bits, held, values in self.tables:
+            asked = codes[open_]
+            slots = self._slots(asked, factor, bits)
+            found[open_] = values[slots]
+            open_ = open_[held[slots] != asked]
+            if not len(open_):
+                break
+        return found
+
+
 FACTS = "block bigint, word binary, code bigint, n bigint"
 
 
@@ -229,8 +266,7 @@ def score_texts(texts: DataFrame) -> DataFrame:
 
     def score(table: pa.Table, facts: pa.Table) -> pa.Table:
         vocabulary, strings = facts.filter(pc.is_valid(facts["word"])), facts.filter(pc.is_valid(facts["code"]))
-        order = np.argsort(strings["code"].to_numpy())
-        known_codes, chances = strings["code"].to_numpy()[order], strings["chance"].to_numpy()[order]
+        chances = StringValues(strings["code"].to_numpy(), strings["chance"].to_numpy())
         totals = vocabulary["total"].to_numpy()
         places = dict(zip(vocabulary["word"].to_pylist(), range(len(totals)), strict=True))
         logs = np.log10(totals + 0.5) - smooth
@@ -243,15 +279,16 @@ def score_texts(texts: DataFrame) -> DataFrame:
                 out["base_score"].append(float(logs[at].sum()) + end_score)
             scores = np.zeros(len(group))
             for codes, owners in byte_strings(group):
-                scores += np.bincount(owners, chances[np.searchsorted(known_codes, codes)], len(group))
+                scores += np.bincount(owners, chances.of(codes), len(group))
             out["score"] += scores.tolist()
         return pa.table(out).cast(pa.schema([
             ("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())
         ]))
 
-    facts = local_words.join(totals, "word").select("block", "word", "total").unionByName(
+    # Stored, so that the joins' shuffle files are gone before the texts are dealt out again.
+    facts = written(local_words.join(totals, "word").select("block", "word", "total").unionByName(
         local_strings.join(chances, "code").select("block", "code", "chance"), allowMissingColumns=True
-    )
+    ), "block-probabilities")
     scored = dealt.groupBy("block").cogroup(facts.groupBy("block")).applyInArrow(
         score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     )

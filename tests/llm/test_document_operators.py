@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,6 +218,17 @@ def test_repeated_passages_equal_brute_force(documents, texts):
     assert got == expected
 
 
+@pytest.mark.parametrize("count", [0, 1, 2, 50_000])
+def test_values_of_byte_strings(count):
+    rng = np.random.default_rng(count)
+    # Neighbouring codes and codes far apart.
+    codes = np.unique(np.concatenate([np.arange(count // 2), rng.integers(0, 2**48, count - count // 2)]))
+    values = rng.random(len(codes))
+    asked = rng.integers(0, max(len(codes), 1), 3 * len(codes))
+    found = scoring.StringValues(codes, values)
+    assert (found.of(codes[asked]) == values[asked]).all() and len(found.tables) < 12
+
+
 def byte_chances(train: list[bytes], order: int = scoring.ORDER):
     """Probability of a byte after ``order`` others: escapes through shorter contexts, leaving out bytes seen in longer ones."""
     seen: dict[bytes, Counter] = {}
