@@ -18,9 +18,7 @@ from linefold.workspace import load_table, written
 LENGTH = 50
 #: Length of the inner strings by which repeated passages find each other; a power of two below LENGTH.
 INNER = 16
-#: Windows in one run at most.
-RUN = 32
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 8_000_000
 #: Texts worked on at a time, small enough for the processor's cache, and names sent on at a time.
 GROUP_BYTES = 250_000
 PACK_NAMES = 500_000
@@ -62,41 +60,53 @@ class Runs:
     """The windows of LENGTH bytes in some texts, in runs that share their lowest inner string.
 
     Which inner string that is depends on the window's bytes alone, so equal
-    windows always lie in runs with the same one. ``span`` names all the bytes
-    under a run, by the names of its first and last window and its length.
+    windows always lie in runs with the same one. All windows of a run hold the
+    same occurrence of it. ``span`` names all the bytes under a run, by the names
+    of its first and last window and its length.
     """
 
     def __init__(self, texts: list[bytes]):
         data = np.frombuffer(b"".join(texts), np.uint8)
         ends = np.cumsum([len(t) for t in texts])
         starts = ends - [len(t) for t in texts]
-        inner = doubled_names(data, INNER)
-        self.windows = doubled_names(data, LENGTH, inner, INNER)
+        self.strings = doubled_names(data, INNER)
+        self.doubles = doubled_names(data, 2 * INNER, self.strings, INNER)
+        self.windows = doubled_names(data, LENGTH, self.doubles, 2 * INNER)
         self.starts, self.ends = starts, ends
         self.text = self.first = self.last = np.zeros(0, np.int64)
         self.inner = self.span = np.zeros(0, np.uint64)
         if not len(self.windows):
             return
-        lowest = lowest_within(inner, LENGTH - INNER + 1)
-        # A run ends where the lowest string changes, and before the first window that leaves its text.
-        changes = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
+        lowest = lowest_within(self.strings, LENGTH - INNER + 1)
+        # A run ends where the lowest string changes or is left behind, and before the first window that leaves its text.
+        changes = np.flatnonzero((lowest[1:] != lowest[:-1]) | (self.strings[: len(lowest) - 1] == lowest[:-1])) + 1
         begins = np.unique(np.concatenate([[0], changes, starts, np.maximum(ends - LENGTH + 1, starts)]))
         begins = begins[begins < len(lowest)]
-        size = np.diff(np.append(begins, len(lowest)))
+        last = np.append(begins[1:], len(lowest)) - 1
         text = np.searchsorted(ends, begins, "right")
         inside = begins + LENGTH <= ends[text]
-        begins, size, text = begins[inside], size[inside], text[inside]
-        pieces = -(-size // RUN)
-        part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        self.first = np.repeat(begins, pieces) + part * RUN
-        self.last = np.minimum(self.first + RUN, np.repeat(begins + size, pieces)) - 1
-        self.text = np.repeat(text, pieces)
+        self.first, self.last, self.text = begins[inside], last[inside], text[inside]
         self.inner = lowest[self.first]
         size = (self.last - self.first).astype(np.uint64)
         self.span = mix(self.windows[self.first] * np.uint64(3) + mix(self.windows[self.last] + size))
 
+    def sides(self) -> np.ndarray:
+        """For each run, 32 bits of the names of the double strings that end and begin with its inner one.
 
-PACKED = "bucket int, groups binary, names binary, ids binary"
+        Every window holds one of the two whole, so runs with a window in common
+        agree in one. A double string that no window of the run holds counts for
+        nothing: the span stands in its place.
+        """
+        at, open_ = self.last.copy(), np.arange(len(self.last))
+        while len(open_):
+            open_ = open_[self.strings[at[open_]] != self.inner[open_]]
+            at[open_] += 1
+        before = np.where(self.first <= at - INNER, self.doubles[np.maximum(at - INNER, 0)], self.span)
+        after = np.where(self.last + LENGTH >= at + 2 * INNER, self.doubles[np.minimum(at, len(self.doubles) - 1)], self.span)
+        return (np.column_stack([before, after]) >> np.uint64(32)).astype(np.uint32)
+
+
+PACKED = "bucket int, sides binary, names binary, ids binary"
 FOUND = "id bigint, name bigint, settled boolean"
 
 
@@ -114,7 +124,7 @@ def _side_by_side(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Rows of names for the exchange, one for each bucket, from arrays of groups, names and ids.
+    """Rows of names for the exchange, one for each bucket, from arrays of groups, names, ids and sides.
 
     Of equal names only the smallest id competes with other tasks' (a name
     that very many documents share stays small); the others are already
@@ -122,28 +132,25 @@ def _pack(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pa.Reco
     """
     if not parts:
         return
-    groups, names, ids = (np.concatenate(column) for column in zip(*parts, strict=True))
+    groups, names, ids, sides = (np.concatenate(column) for column in zip(*parts, strict=True))
     order = _side_by_side(ids, names)
-    groups, names, ids = groups[order], names[order], ids[order]
+    groups, names, ids, sides = groups[order], names[order], ids[order], sides[order]
     first = np.concatenate([[True], names[1:] != names[:-1]])
     later = ids > np.minimum.reduceat(ids, np.flatnonzero(first))[np.cumsum(first) - 1]
     kept = np.flatnonzero(first | np.concatenate([[True], ids[1:] != ids[:-1]]))
-    groups, names, ids, later = groups[kept], names[kept], ids[kept], later[kept]
+    groups, names, ids, sides, later = groups[kept], names[kept], ids[kept], sides[kept], later[kept]
     target = (groups % np.uint64(buckets)).astype(np.int64)
     target[later] = -1 - target[later]
     order = _side_by_side(ids, target)
-    target, names, ids = target[order], names[order], ids[order]
-    # Within a bucket 32 more bits tell groups apart; names that are their own group need none.
-    rest = (groups[order] // np.uint64(buckets)).astype(np.uint32)
-    alone = np.array_equal(groups[order], names.view(np.uint64))
+    target, names, ids, sides = target[order], names[order], ids[order], sides[order]
     edges = np.append(np.flatnonzero(np.concatenate([[True], target[1:] != target[:-1]])), len(target))
     rows = [
-        (int(target[a]), b"" if alone else rest[a:b].tobytes(), names[a:b].tobytes(), ids[a:b].tobytes())
+        (int(target[a]), b"" if target[a] < 0 else sides[a:b].tobytes(), names[a:b].tobytes(), ids[a:b].tobytes())
         for a, b in zip(edges[:-1], edges[1:], strict=True)
     ]
     kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
     yield pa.RecordBatch.from_arrays(
-        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["bucket", "groups", "names", "ids"]
+        [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["bucket", "sides", "names", "ids"]
     )
 
 
@@ -158,31 +165,37 @@ def _packed(parts: Iterator[tuple[np.ndarray, ...]], buckets: int) -> Iterator[p
     yield from _pack(held, buckets)
 
 
+def _contested(side: np.ndarray, names: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether others that agree in ``side`` have another name and another id."""
+    order = np.argsort(side, kind="stable")
+    first = np.concatenate([[True], np.diff(side[order]) != 0])
+    begins, mixed = np.flatnonzero(first), True
+    for values in (names[order], ids[order]):
+        mixed &= np.minimum.reduceat(values, begins) < np.maximum.reduceat(values, begins)
+    found = np.zeros(len(order), bool)
+    found[order] = mixed[np.cumsum(first) - 1]
+    return found
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Names of one bucket: which ids repeat a name of a smaller id, and which must look closer.
 
     ``settled`` is true where a smaller id has the same name. It is false for
-    the first holder of a name if its group has other names from other ids:
-    parts of what is under the name may still be found there.
+    the first holder of a name if other names from other ids agree with it in
+    one of its sides: parts of what is under the name may still be found there.
     """
-    groups, names, ids = (
-        np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("groups", np.uint32), ("names", np.int64), ("ids", np.int64))
+    sides, names, ids = (
+        np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("sides", np.uint32), ("names", np.int64), ("ids", np.int64))
     )
     if table["bucket"][0].as_py() < 0:
         return pa.table({"id": ids, "name": names, "settled": np.ones(len(ids), bool)})
-    order = np.lexsort((ids, names, groups) if len(groups) else (ids, names))
-    names, ids = names[order], ids[order]
-    new_name = np.concatenate([[True], names[1:] != names[:-1]])
-    if len(groups):
-        groups = groups[order]
-        new_group = np.concatenate([[True], groups[1:] != groups[:-1]])
-        new_name |= new_group
-    else:
-        new_group = new_name
-    settled = ids > ids[np.flatnonzero(new_name)[np.cumsum(new_name) - 1]]
-    begins = np.flatnonzero(new_group)
-    mixed = (np.add.reduceat(new_name.astype(np.int64), begins) > 1) & (np.minimum.reduceat(ids, begins) < np.maximum.reduceat(ids, begins))
-    told = settled | mixed[np.cumsum(new_group) - 1]
+    order = np.lexsort((ids, names))
+    sides, names, ids = sides.reshape(len(ids), -1)[order], names[order], ids[order]
+    first = np.concatenate([[True], names[1:] != names[:-1]])
+    settled = ids > ids[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    told = settled.copy()
+    for side in sides.T:
+        told |= _contested(side, names, ids)
     return pa.table({"id": ids[told], "name": names[told], "settled": settled[told]})
 
 
@@ -196,7 +209,7 @@ def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Runs]]:
 
 def _all_runs(buckets: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((r.inner, r.span.view(np.int64), ids[r.text]) for batch in batches for _, ids, r in _groups(batch) if len(r.first))
+        parts = ((r.inner, r.span.view(np.int64), ids[r.text], r.sides()) for batch in batches for _, ids, r in _groups(batch) if len(r.first))
         return _packed(parts, buckets)
 
     return runs
@@ -211,7 +224,7 @@ def _open_windows(buckets: int):
                 at = np.repeat(found.first[pick] - (np.cumsum(size) - size), size) + np.arange(size.sum())
                 if len(at):
                     names = found.windows[at]
-                    yield names, names.view(np.int64), np.repeat(ids[found.text[pick]], size)
+                    yield names, names.view(np.int64), np.repeat(ids[found.text[pick]], size), np.zeros((len(names), 0), np.uint32)
 
     return lambda batches: _packed(parts(batches), buckets)
 
@@ -300,9 +313,9 @@ def remove_repeats(
     Each position gets a name (its rank among strings of one length) for 1, 2,
     4 ... 50 bytes, made from two names at a growing offset. Rather than one row for
     every position and length, Spark compares runs of neighbouring windows that share
-    their lowest 16-byte name. A run no other document shares is unique and
-    drops out. A run that a smaller document holds as a whole is settled. Only
-    the rest compares its windows one by one.
+    their lowest 16-byte name. A run that a smaller document holds as a whole is
+    settled. A run that agrees with no other document in 32 bytes around that name has no
+    window in common with any and drops out. Only the rest compares its windows one by one.
     """
     rows = documents.select(
         F.col(id_col).cast("bigint").alias("id"),

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,7 +203,8 @@ def test_host_rates_shrink_towards_the_mean(spark):
     assert hosts["new"].rate < 1
 
 
-def test_repeated_passages_equal_brute_force(documents, texts):
+def without_repeated_strings(texts: dict[int, str]) -> dict[int, tuple[bytes, int]]:
+    """What remains of each text and the number of stretches removed, string by string."""
     seen: set[bytes] = set()
     expected = {}
     for doc in sorted(texts):
@@ -214,8 +216,37 @@ def test_repeated_passages_equal_brute_force(documents, texts):
                 covered[k : k + 50] = b"\1" * 50
         seen.update(own)
         expected[doc] = (bytes(b for b, c in zip(data, covered, strict=True) if not c), len(re.findall(b"\1+", bytes(covered))))
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(documents, texts):
     got = {r.id: (bytes(r.kept), len(r.spans)) for r in repeats.remove_repeats(documents, "doc_id", "text").collect()}
-    assert got == expected
+    assert got == without_repeated_strings(texts)
+
+
+def test_repeated_passages_of_periodic_texts_equal_brute_force(spark):
+    # Made up for this test: pieces of a few periodic and random strings, cut anywhere.
+    rng = random.Random(5)
+    sources = ["a" * 300, "ab" * 150, "0123456789abcdefg" * 20, "-" * 70 + "x" + "-" * 90, *("".join(rng.choices("abcdef ", k=300)) for _ in range(6))]
+    texts = {}
+    for doc in range(300):
+        cuts = ((rng.choice(sources), rng.randrange(250), rng.randrange(20, 120)) for _ in range(rng.randrange(1, 5)))
+        texts[doc] = "".join(source[start : start + size] for source, start, size in cuts)
+    found = repeats.remove_repeats(spark.createDataFrame(list(texts.items()), "id bigint, text string"), "id", "text")
+    assert {r.id: (bytes(r.kept), len(r.spans)) for r in found.collect()} == without_repeated_strings(texts)
+
+
+def test_only_texts_with_long_strings_in_common_are_looked_at_closer():
+    def told(shared: str) -> int:
+        # Made up for this test: random texts around one string that all have.
+        rng = random.Random(3)
+        texts = ["".join(rng.choices("abcdefghijklmnop", k=200)) + shared + "".join(rng.choices("abcdefghijklmnop", k=200)) for _ in range(20)]
+        batch = pa.RecordBatch.from_pydict({"id": list(range(20)), "text": [t.encode() for t in texts]})
+        packed = pa.Table.from_batches(repeats._all_runs(1)([batch]))
+        return sum(len(repeats._compare(packed.slice(k, 1))) for k in range(len(packed)))
+
+    assert told("one common phrase of words") == 0
+    assert told("a sentence that is long enough to be removed from all texts but one") >= 20
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 50_000])
