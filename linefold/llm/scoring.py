@@ -161,16 +161,16 @@ class StringValues:
     """
 
     def __init__(self, codes: np.ndarray, values: np.ndarray):
-        self.values, self.tables = values, []
+        self.kind, self.tables = values.dtype, []
         left = np.arange(len(codes))
         while len(left):
             bits = len(left).bit_length() + 1
             # Another odd factor for each table.
             factor = np.uint64(0x9E3779B97F4A7C15 * (2 * len(self.tables) + 1) % 2**64)
             slots = self._slots(codes[left], factor, bits)
-            held, at = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.int64)
-            held[slots], at[slots] = codes[left], left
-            self.tables.append((factor, bits, held, values[at]))
+            held, found = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, values.dtype)
+            held[slots], found[slots] = codes[left], values[left]
+            self.tables.append((factor, bits, held, found))
             left = left[held[slots] != codes[left]]
 
     @staticmethod
@@ -178,7 +178,7 @@ class StringValues:
         return ((codes.view(np.uint64) * factor) >> np.uint64(64 - bits)).view(np.int64)
 
     def of(self, codes: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(codes), self.values.dtype)
+        found = np.zeros(len(codes), self.kind)
         open_ = np.arange(len(codes))
         for factor, bits, held, values in self.tables:
             asked = codes[open_]
@@ -265,10 +265,10 @@ def score_texts(texts: DataFrame) -> DataFrame:
     end_score = math.log10(ends + 0.5) - smooth
 
     def score(table: pa.Table, facts: pa.Table) -> pa.Table:
-        vocabulary, strings = facts.filter(pc.is_valid(facts["word"])), facts.filter(pc.is_valid(facts["code"]))
-        chances = StringValues(strings["code"].to_numpy(), strings["chance"].to_numpy())
-        totals = vocabulary["total"].to_numpy()
-        places = dict(zip(vocabulary["word"].to_pylist(), range(len(totals)), strict=True))
+        # Column by column: a copy of all facts would take as much memory again.
+        chances = StringValues(facts["code"].drop_null().to_numpy(), facts["chance"].drop_null().to_numpy())
+        totals = facts["total"].drop_null().to_numpy()
+        places = dict(zip(facts["word"].drop_null().to_pylist(), range(len(totals)), strict=True))
         logs = np.log10(totals + 0.5) - smooth
         out = {"id": table["id"], "n_tokens": [], "n_known": [], "base_score": [], "score": []}
         for group in byte_groups(table["text"], STRING_BYTES):

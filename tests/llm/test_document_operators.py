@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -260,6 +261,15 @@ def test_values_of_byte_strings(count):
     assert (found.of(codes[asked]) == values[asked]).all() and len(found.tables) < 12
 
 
+def test_values_of_byte_strings_take_little_memory():
+    codes = np.arange(200_000) * 1_000_003
+    tracemalloc.start()
+    scoring.StringValues(codes, np.zeros(len(codes), np.float32))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 75 * len(codes)
+
+
 def byte_chances(train: list[bytes], order: int = scoring.ORDER):
     """Probability of a byte after ``order`` others: escapes through shorter contexts, leaving out bytes seen in longer ones."""
     seen: dict[bytes, Counter] = {}
