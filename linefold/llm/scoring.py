@@ -8,7 +8,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +24,10 @@ GROUP_BYTES = 4_000_000
 BLOCK_BYTES = 24_000_000
 #: Bytes of text whose strings are held at a time.
 STRING_BYTES = 1_000_000
+#: Bytes of text scored at a time. Their strings take many times as much memory.
+SCORED_BYTES = 250_000
 #: Strings of single parts kept before their counts are added up.
-HELD_STRINGS = 1_000_000
+HELD_STRINGS = 500_000
 #: Groups of contexts that are predicted together.
 GROUPS = 256
 
@@ -41,15 +42,16 @@ def string_codes(data: bytes) -> np.ndarray:
     return found
 
 
-def byte_strings(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def byte_strings(texts: list[bytes], limit: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every byte and end of the texts with the bytes before it, as one number, and the text of each.
 
-    Long texts come in several parts.
+    A text alone comes in parts of at most ``limit`` bytes (default STRING_BYTES).
     """
+    limit = limit or STRING_BYTES
     if len(texts) == 1:
         whole = EDGE * ORDER + texts[0] + EDGE
-        for start in range(0, len(texts[0]) + 1, STRING_BYTES):
-            codes = string_codes(whole[start : start + STRING_BYTES + ORDER])
+        for start in range(0, len(texts[0]) + 1, limit):
+            codes = string_codes(whole[start : start + limit + ORDER])
             yield codes, np.zeros(len(codes), np.int64)
         return
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
@@ -164,7 +166,7 @@ class StringValues:
         self.kind, self.tables = values.dtype, []
         left = np.arange(len(codes))
         while len(left):
-            bits = len(left).bit_length() + 1
+            bits = len(left).bit_length()
             # Another odd factor for each table.
             factor = np.uint64(0x9E3779B97F4A7C15 * (2 * len(self.tables) + 1) % 2**64)
             slots = self._slots(codes[left], factor, bits)
@@ -190,34 +192,82 @@ class StringValues:
         return found
 
 
+def string_scores(texts: pa.ChunkedArray, facts: pa.Table) -> np.ndarray:
+    """Log10 probability of each text: those of its byte strings, which ``facts`` holds as ``code`` and ``chance``, added up."""
+    # Column by column: a copy of all facts would take as much memory again.
+    chances = StringValues(facts["code"].drop_null().to_numpy(), facts["chance"].drop_null().to_numpy())
+    found = [np.zeros(0)]
+    for group in byte_groups(texts, SCORED_BYTES):
+        scores = np.zeros(len(group))
+        for codes, owners in byte_strings(group, SCORED_BYTES):
+            scores += np.bincount(owners, chances.of(codes), len(group))
+        found.append(scores)
+    return np.concatenate(found)
+
+
+def word_scores(texts: pa.ChunkedArray, facts: pa.Table, smooth: float) -> tuple[list[int], list[int], list[float]]:
+    """For each text its words, those seen in training, and the sum of their smoothed log10 frequencies.
+
+    ``facts`` holds each ``word`` with its ``total`` in training.
+    """
+    totals = facts["total"].drop_null().to_numpy()
+    places = dict(zip(facts["word"].drop_null().to_pylist(), range(len(totals)), strict=True))
+    logs = np.log10(totals + 0.5) - smooth
+    n_words, n_known, scores = [], [], []
+    for group in byte_groups(texts, SCORED_BYTES):
+        for text in group:
+            at = np.fromiter(map(places.__getitem__, words(text)), np.int64)
+            n_words.append(len(at))
+            n_known.append(int((totals[at] > 0).sum()))
+            scores.append(float(logs[at].sum()))
+    return n_words, n_known, scores
+
+
 FACTS = "block bigint, word binary, code bigint, n bigint"
 
 
+def _word_counts(texts: pa.ChunkedArray, trains: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Distinct words of the texts, and how often those that train have each."""
+    found: Counter[bytes] = Counter()
+    row = 0
+    for group in byte_groups(texts, SCORED_BYTES):
+        for text in group:
+            own = words(text)
+            found.update(own if trains[row] else dict.fromkeys(own, 0))
+            row += 1
+    return pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())
+
+
+def _string_counts(texts: pa.ChunkedArray, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct byte strings of the texts, and how often those that train have each."""
+    codes, counts, held, row = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0, 0
+    for group in byte_groups(texts, STRING_BYTES):
+        for strings, owners in byte_strings(group):
+            # The lowest bit says whether the text trains, so one sort serves both kinds.
+            strings = strings << 1 | trains[row + owners]
+            strings.sort()
+            first = np.flatnonzero(np.diff(strings >> 1, prepend=-1))
+            codes.append(strings[first] >> 1)
+            counts.append(np.add.reduceat(strings & 1, first))
+            held += len(first)
+            if held > HELD_STRINGS:
+                code, n = _summed(np.concatenate(codes), np.concatenate(counts))
+                codes, counts, held = [code], [n], 0
+        row += len(group)
+    return _summed(np.concatenate(codes), np.concatenate(counts))
+
+
 def _block_facts(table: pa.Table) -> pa.Table:
     """Distinct words and byte strings of one block with their counts in its training texts."""
-    found: Counter[bytes] = Counter()
-    codes, counts, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    for trains in (True, False):
-        for group in byte_groups(table.filter(pc.equal(table["trains"], trains))["text"], STRING_BYTES):
-            for text in group:
-                own = words(text)
-                found.update(own if trains else dict.fromkeys((w for w in own if w not in found), 0))
-            for strings, _ in byte_strings(group):
-                strings.sort()
-                first = np.flatnonzero(np.diff(strings, prepend=-1))
-                codes.append(strings[first])
-                counts.append(np.diff(np.append(first, len(strings))) * trains)
-                held += len(first)
-                if held > HELD_STRINGS:
-                    code, n = _summed(np.concatenate(codes), np.concatenate(counts))
-                    codes, counts, held = [code], [n], 0
-    code, n = _summed(np.concatenate(codes), np.concatenate(counts))
-    block = table["block"][0].as_py()
+    # One after the other, so that the objects of all words are gone before strings are counted.
+    trains = table["trains"].to_numpy()
+    word, n_word = _word_counts(table["text"], trains)
+    code, n_code = _string_counts(table["text"], trains)
     return pa.table({
-        "block": pa.array([block] * (len(found) + len(code)), pa.int64()),
-        "word": pa.chunked_array([pa.array(list(found), pa.binary()), pa.nulls(len(code), pa.binary())]),
-        "code": pa.chunked_array([pa.nulls(len(found), pa.int64()), pa.array(code)]),
-        "n": pa.chunked_array([pa.array(list(found.values()), pa.int64()), pa.array(n)]),
+        "block": pa.array(np.full(len(word) + len(code), table["block"][0].as_py(), np.int64)),
+        "word": pa.chunked_array([word, pa.nulls(len(code), pa.binary())]),
+        "code": pa.chunked_array([pa.nulls(len(word), pa.int64()), pa.array(code)]),
+        "n": pa.chunked_array([n_word, pa.array(n_code)]),
     })
 
 
@@ -265,25 +315,16 @@ def score_texts(texts: DataFrame) -> DataFrame:
     end_score = math.log10(ends + 0.5) - smooth
 
     def score(table: pa.Table, facts: pa.Table) -> pa.Table:
-        # Column by column: a copy of all facts would take as much memory again.
-        chances = StringValues(facts["code"].drop_null().to_numpy(), facts["chance"].drop_null().to_numpy())
-        totals = facts["total"].drop_null().to_numpy()
-        places = dict(zip(facts["word"].drop_null().to_pylist(), range(len(totals)), strict=True))
-        logs = np.log10(totals + 0.5) - smooth
-        out = {"id": table["id"], "n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for group in byte_groups(table["text"], STRING_BYTES):
-            for text in group:
-                at = np.fromiter(map(places.__getitem__, words(text)), np.int64)
-                out["n_tokens"].append(len(at) + 1)
-                out["n_known"].append(int((totals[at] > 0).sum()) + (ends > 0))
-                out["base_score"].append(float(logs[at].sum()) + end_score)
-            scores = np.zeros(len(group))
-            for codes, owners in byte_strings(group):
-                scores += np.bincount(owners, chances.of(codes), len(group))
-            out["score"] += scores.tolist()
-        return pa.table(out).cast(pa.schema([
-            ("id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())
-        ]))
+        # One after the other, so that the look-up tables of words and strings are never held together.
+        n_words, n_known, base_scores = word_scores(table["text"], facts, smooth)
+        scores = string_scores(table["text"], facts)
+        return pa.table({
+            "id": table["id"],
+            "n_tokens": pa.array(n_words, pa.int64()),
+            "n_known": pa.array(n_known, pa.int64()),
+            "base_score": pa.array(base_scores, pa.float64()),
+            "score": pa.array(scores),
+        })
 
     # Stored, so that the joins' shuffle files are gone before the texts are dealt out again.
     facts = written(local_words.join(totals, "word").select("block", "word", "total").unionByName(
@@ -292,7 +333,15 @@ def score_texts(texts: DataFrame) -> DataFrame:
     scored = dealt.groupBy("block").cogroup(facts.groupBy("block")).applyInArrow(
         score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     )
-    return scored.withColumn("train_tokens", F.lit(tokens).cast("bigint"))
+    # Each text has one end besides its words.
+    return scored.select(
+        "id",
+        (F.col("n_tokens") + 1).alias("n_tokens"),
+        (F.col("n_known") + int(ends > 0)).alias("n_known"),
+        (F.col("base_score") + end_score).alias("base_score"),
+        "score",
+        F.lit(tokens).cast("bigint").alias("train_tokens"),
+    )
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -270,6 +270,18 @@ def test_values_of_byte_strings_take_little_memory():
     assert peak < 75 * len(codes)
 
 
+def test_scoring_many_texts_takes_memory_for_a_few():
+    texts = pa.chunked_array([pa.array([b"ab " * 20_000] * 50, pa.binary())])
+    codes = np.unique(np.concatenate([codes for codes, _ in scoring.byte_strings([b"ab " * 20_000])]))
+    facts = pa.table({"code": codes, "chance": np.full(len(codes), -1, np.float32)})
+    tracemalloc.start()
+    scores = scoring.string_scores(texts, facts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scores.tolist() == [-60_001] * 50
+    assert peak < 20_000_000
+
+
 def byte_chances(train: list[bytes], order: int = scoring.ORDER):
     """Probability of a byte after ``order`` others: escapes through shorter contexts, leaving out bytes seen in longer ones."""
     seen: dict[bytes, Counter] = {}
